@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,18 +30,23 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder), so that written tables and checkpoints live on storage every
-    executor can reach. Raises when neither is set.
+    folder), so that written tables and stream checkpoints live on storage
+    every executor can reach. In local mode with neither set, a fresh
+    temporary folder is made and set as the checkpoint folder; on a cluster
+    an unset folder is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder; written tables and "
             "stream checkpoints are kept under it"
         )
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="mailsift-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

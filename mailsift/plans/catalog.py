@@ -19,9 +19,11 @@ from mailsift.operators import approx, audit, splits
 from mailsift.operators import count_model as cm
 from mailsift.operators import hashed_model as hm
 from mailsift.operators import subjects as sj
-from mailsift.operators.metrics import accuracy, accuracy_by, confusion_matrix, evaluation_summary
+from mailsift.operators import metrics
+from mailsift.operators.metrics import accuracy, accuracy_by, evaluation_summary
 from mailsift.plans import count_jobs, hashed_jobs
 from mailsift.sources import corpus, hashed_store, model_text, sinks
+from mailsift.streaming import jobs as streams
 
 # ---------------------------------------------------------------- inputs
 
@@ -153,8 +155,8 @@ def score_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _corpus_model(spark, tables_dir).scores
 
 
-def confusion_matrix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return confusion_matrix(_corpus_model(spark, tables_dir).scores)
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.confusion_matrix(_corpus_model(spark, tables_dir).scores)
 
 
 def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,3 +473,42 @@ def rescore_predictions_merge(spark: SparkSession, tables_dir: str) -> DataFrame
         version += 1
         merged.write.mode("errorifexists").parquet(f"{table}/v={version}")
     return spark.read.parquet(f"{table}/v={version}").select(*count_jobs.PREDICTION_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def incremental_corpus_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the corpus listing into a messages table until drained; return the table."""
+    run = new_run_folder(spark, "corpus_ingest")
+    listing = streams.stream_parquet_table(spark, tables_dir, "mail_files")
+    query = streams.ingest_corpus(listing, tables.corpus_dirs(spark, tables_dir), f"{run}/messages", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streams.read_messages_table(spark, f"{run}/messages")
+
+
+def merge_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the corpus listing into a stored term-count table by upserts; return the current table."""
+    run = new_run_folder(spark, "term_store")
+    listing = streams.stream_parquet_table(spark, tables_dir, "mail_files")
+    query = streams.merge_term_counts(listing, tables.corpus_dirs(spark, tables_dir), f"{run}/store", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streams.read_current_model(spark, f"{run}/store").terms
+
+
+def classify_incoming_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify the stream of deliveries once each with the legacy count model; return the verdicts."""
+    run = new_run_folder(spark, "verdict_stream")
+    incoming = streams.stream_parquet_table(spark, tables_dir, "incoming_mail")
+    query = streams.classify_incoming(incoming, legacy_count_model(spark, tables_dir), f"{run}/verdicts", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streams.read_verdicts(spark, f"{run}/verdicts")
+
+
+def windowed_spam_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly delivery and verdict counts from the stream of deliveries."""
+    run = new_run_folder(spark, "hourly_counts")
+    incoming = streams.stream_parquet_table(spark, tables_dir, "incoming_mail")
+    query = streams.windowed_spam_counts(incoming, legacy_count_model(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streams.read_windowed_counts(spark, f"{run}/counts")
