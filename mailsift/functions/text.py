@@ -67,6 +67,24 @@ def trim_control(text: Column | str) -> Column:
     return F.btrim(col(text), F.lit(CONTROL_AND_SPACE))
 
 
+# The first line containing the marker, as a regular expression over the whole
+# text: a line starts at the beginning of the text or after CRLF, CR or LF.
+FIRST_MARKED_LINE = r"(?:\A|\r\n|\r|\n)([^\r\n]*Subject:[^\r\n]*)"
+# The first line whose first space-delimited word contains 'subject' in any case.
+FIRST_LEADING_LINE = r"(?:\A|\r\n|\r|\n)([^ \r\n]*(?i:subject)[^\r\n]*)"
+
+
+def first_line_matching(text: Column | str, pattern: str) -> Column:
+    """The first line a line pattern finds, or null.
+
+    The search stops at the first match, so a long body or attachment after
+    the headers is never split into lines. The captured line is never empty,
+    so an empty capture means no match.
+    """
+    found = F.regexp_extract(col(text), pattern, 1)
+    return F.when(found != F.lit(""), found)
+
+
 def has_marker(line: Column) -> Column:
     return line.contains(SUBJECT_MARKER)
 

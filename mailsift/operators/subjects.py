@@ -4,8 +4,8 @@ The count classifier reads *marked* subjects: every line containing
 'Subject:' with its first eight characters dropped. The hashed classifier
 reads *leading* subjects: every line whose first space-delimited word contains
 'subject' in any case. Both work line by line inside each message row with
-array functions, so only the matching lines are exploded into rows and the
-raw text never reaches a shuffle.
+a generator followed by a filter, so only matching lines survive as rows
+and the raw text never reaches a shuffle.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ KEY = ("msg_id", "line_no")
 
 
 def _explode_lines(messages: DataFrame, predicate, key: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    matching = F.filter(T.numbered_lines("raw"), lambda x: predicate(x["line"]))
-    return messages.select(*key, *keep, F.inline(matching))
+    """Matching lines with their 0-based number; the generator and filter run in generated code."""
+    lines = messages.select(*key, *keep, F.posexplode(T.split_lines("raw")).alias("line_no", "line"))
+    return lines.where(predicate(F.col("line")))
 
 
 def extract_marked_subjects(messages: DataFrame, key: Sequence[str] = ("msg_id",), keep: Sequence[str] = ("label",)) -> DataFrame:

@@ -21,7 +21,7 @@ from mailsift.operators.count_model import (
     verdict,
 )
 from mailsift.operators.splits import assign_folds, split_by_percent
-from mailsift.operators.subjects import KEY, first_marked_line, tokenize, training_subjects
+from mailsift.operators.subjects import KEY, tokenize, training_subjects
 from mailsift.sources.corpus import drop_redeliveries, incoming_columns
 from mailsift.sources.model_text import (
     load_count_model_tables,
@@ -100,8 +100,8 @@ def build_count_model(
 
 def classification_subject(raw: str = "raw") -> Column:
     """The count classifier's subject: first 'Subject:' line, de-noised, lower-cased, trimmed."""
-    first = first_marked_line(raw)
-    return T.trim_control(T.strip_noise_text(T.marked_subject_text(first["line"])))
+    line = T.first_line_matching(raw, T.FIRST_MARKED_LINE)
+    return T.trim_control(T.strip_noise_text(T.marked_subject_text(line)))
 
 
 def score_classification_subjects(

@@ -21,7 +21,7 @@ from mailsift.operators.hashed_model import (
     word_buckets,
 )
 from mailsift.operators.splits import split_by_weights
-from mailsift.operators.subjects import dedup_subjects, first_leading_line, hashed_subjects
+from mailsift.operators.subjects import dedup_subjects, hashed_subjects
 from mailsift.sources.corpus import drop_redeliveries, incoming_columns
 from mailsift.sources.hashed_store import save_hashed_model
 from mailsift.sources.sinks import write_subjects
@@ -114,8 +114,8 @@ def folder_file_counts(entries: DataFrame) -> DataFrame:
 
 def hashed_classification_subject(raw: str = "raw") -> Column:
     """The hashed classifier's subject: first matching line, 'Subject: ' deleted, alphanumeric only."""
-    first = first_leading_line(raw)
-    return T.alphanumeric_only(T.leading_subject_text(first["line"]))
+    line = T.first_line_matching(raw, T.FIRST_LEADING_LINE)
+    return T.alphanumeric_only(T.leading_subject_text(line))
 
 
 def classify_rows_with_hashes(rows: DataFrame, model: HashedModel) -> DataFrame:
