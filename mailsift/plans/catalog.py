@@ -512,3 +512,41 @@ def windowed_spam_counts_stream(spark: SparkSession, tables_dir: str) -> DataFra
     query = streams.windowed_spam_counts(incoming, legacy_count_model(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint")
     query.awaitTermination()
     return streams.read_windowed_counts(spark, f"{run}/counts")
+
+
+# ---------------------------------------------------------------- job reports
+
+
+def kfold_fold_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fold of the five-fold cross-validation: rows, correct rows, accuracy and the mean accuracy."""
+    _, per_fold = count_jobs.kfold_accuracy_counts(_training_subjects(spark, tables_dir), k=5, seed=42)
+    return per_fold.select(
+        "fold", "n", "accuracy", F.avg("accuracy").over(Window.partitionBy()).alias("mean_accuracy")
+    )
+
+
+def holdout_accuracy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy of the count model trained on a seeded exact 70%."""
+    _, report = count_jobs.holdout_eval_counts(_training_subjects(spark, tables_dir), percent=70, seed=42)
+    return report
+
+
+def hashed_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy of the hashed build, for whole-subject and for word features."""
+    messages = labeled_messages(spark, tables_dir)
+    reports = [
+        hashed_jobs.build_hashed_model(messages, unit=unit).report.select(F.lit(unit).alias("unit"), "n_test", "holdout_accuracy")
+        for unit in ("subject", "word")
+    ]
+    return reports[0].unionByName(reports[1])
+
+
+def corpus_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus folder: entries listed and files read as messages, as the hashed build reports."""
+    entries = corpus.corpus_entries(tables.mail_files(spark, tables_dir), tables.corpus_dirs(spark, tables_dir))
+    return hashed_jobs.folder_file_counts(entries)
+
+
+def duplicate_message_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per message that has byte-identical copies, with its group's smallest msg_id."""
+    return audit.duplicate_members(_messages_with_content(spark, tables_dir))

@@ -645,6 +645,32 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
 FROM w GROUP BY window_start"""
 
 
+KFOLD_FOLD_ACCURACY_SQL = f"""SELECT fold, CAST(count(*) AS BIGINT) AS n, count(*) FILTER (WHERE prediction = label)::DOUBLE / count(*) AS accuracy,
+       avg(count(*) FILTER (WHERE prediction = label)::DOUBLE / count(*)) OVER () AS mean_accuracy
+FROM ({KFOLD_ACCURACY_COUNTS_SQL}) GROUP BY fold"""
+
+HOLDOUT_ACCURACY_COUNTS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS n_test,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label)::DOUBLE / count(*) END AS holdout_accuracy
+FROM ({HOLDOUT_EVAL_COUNTS_SQL}) WHERE NOT in_train"""
+
+HASHED_HOLDOUT_ACCURACY_SQL = f"""SELECT 'subject' AS unit, CAST(count(*) AS BIGINT) AS n_test,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label)::DOUBLE / count(*) END AS holdout_accuracy
+FROM ({BUILD_HASHED_MODEL_SQL}) WHERE NOT in_train
+UNION ALL
+SELECT 'word', CAST(count(*) AS BIGINT),
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label)::DOUBLE / count(*) END
+FROM ({BUILD_HASHED_MODEL_WORD_UNIT_SQL}) WHERE NOT in_train"""
+
+CORPUS_FILE_COUNTS_SQL = f"""WITH {_ENTRIES.lstrip()}
+SELECT path, mail_class, CAST(count(*) AS BIGINT) AS n_entries, CAST(count(*) FILTER (WHERE kind = 'message') AS BIGINT) AS n_files_read
+FROM entries GROUP BY path, mail_class"""
+
+DUPLICATE_MESSAGE_MEMBERS_SQL = f"""WITH {_ENTRIES.lstrip()},
+m AS (SELECT msg_id, CAST(label AS INTEGER) AS label, content FROM entries WHERE kind = 'message'),
+g AS (SELECT content, min(msg_id) AS group_id, CAST(count(*) AS BIGINT) AS n_copies FROM m GROUP BY content HAVING count(*) >= 2)
+SELECT g.group_id, m.msg_id, m.label, g.n_copies FROM m JOIN g USING (content)"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result is exactly determined."""
     out = {}
