@@ -22,8 +22,8 @@ RANK_BUCKET_BITS = 16
 def shuffle_rows(df: DataFrame, key: Sequence[str], seed: int = 42) -> DataFrame:
     """Add ``rank``: a seeded permutation of 1..n that ignores label and input order.
 
-    Adds ``n`` (the row count) too. Reads the input twice (bucket counts and
-    numbering); persist it first when it is expensive to recompute.
+    Adds ``n`` (the row count) too. The input is read twice (bucket counts,
+    then numbering); callers persist it first when its lineage is expensive.
     """
     digest = seeded_digest(seed, key)
     keyed = df.withColumn("_digest", digest).withColumn(
