@@ -17,7 +17,7 @@ row: prediction needs no join and no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,22 +93,26 @@ class HashedModel:
 
     table: DataFrame
     num_features: int = DEFAULT_NUM_FEATURES
+    _arrays: tuple[dict[int, float], dict[int, list[float]]] | None = field(default=None, repr=False, compare=False)
 
     def arrays(self) -> tuple[dict[int, float], dict[int, list[float]]]:
-        """Priors and per-label theta arrays (bucket 0 first), collected once.
+        """Priors and per-label theta arrays (bucket 0 first), collected once and kept.
 
-        The table has at most labels x num_features rows; larger models are
-        refused rather than pulled to the driver.
+        The table has at most labels x num_features rows; a table with more
+        than MAX_MODEL_CELLS rows is refused rather than pulled to the driver.
         """
-        n = self.table.count()
-        if n > MAX_MODEL_CELLS:
-            raise ValueError(f"hashed model has {n} cells, more than {MAX_MODEL_CELLS}")
+        if self._arrays is not None:
+            return self._arrays
+        rows = self.table.select(*MODEL_COLUMNS).limit(MAX_MODEL_CELLS + 1).collect()
+        if len(rows) > MAX_MODEL_CELLS:
+            raise ValueError(f"hashed model has more than {MAX_MODEL_CELLS} cells")
         priors: dict[int, float] = {}
         theta: dict[int, list[float]] = {}
-        for row in self.table.select(*MODEL_COLUMNS).collect():
+        for row in rows:
             priors[int(row["label"])] = float(row["log_prior"])
             theta.setdefault(int(row["label"]), [float("nan")] * self.num_features)[int(row["bucket"])] = float(row["log_theta"])
-        return priors, theta
+        self._arrays = (priors, theta)
+        return self._arrays
 
 
 def _class_score(prior: float | None, theta: list[float] | None, buckets: Column, tfs: Column | None) -> Column:

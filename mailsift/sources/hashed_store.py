@@ -19,23 +19,19 @@ MODEL_CLASS = "org.apache.spark.mllib.classification.NaiveBayesModel"
 LAYOUT_VERSION = "2.0"
 
 
+MODEL_ROW_SCHEMA = "labels array<double>, pi array<double>, theta array<array<double>>, modelType string"
+
+
 def model_row(model: HashedModel) -> DataFrame:
     """The one-row library layout of a fitted model: labels ascending, bucket 0 first.
 
-    Both collections are bounded by labels x num_features.
+    Built from the model's collected arrays, which are bounded by labels x
+    num_features cells and already held for scoring.
     """
-    per_label = model.table.groupBy("label").agg(
-        F.first("log_prior").alias("pi"),
-        F.array_sort(F.collect_list(F.struct("bucket", "log_theta"))).alias("_cells"),
-    )
-    per_label = per_label.select("label", "pi", F.transform("_cells", lambda c: c["log_theta"]).alias("theta"))
-    packed = per_label.agg(F.array_sort(F.collect_list(F.struct("label", "pi", "theta"))).alias("_m"))
-    return packed.select(
-        F.transform("_m", lambda x: x["label"].cast("double")).alias("labels"),
-        F.transform("_m", lambda x: x["pi"]).alias("pi"),
-        F.transform("_m", lambda x: x["theta"]).alias("theta"),
-        F.lit("multinomial").alias("modelType"),
-    )
+    priors, theta = model.arrays()
+    labels = sorted(priors)
+    row = ([float(label) for label in labels], [priors[label] for label in labels], [theta[label] for label in labels], "multinomial")
+    return model.table.sparkSession.createDataFrame([row], MODEL_ROW_SCHEMA)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,7 +49,7 @@ def save_hashed_model(model: HashedModel, path: str) -> None:
         raise FileExistsError(f"model target already exists: {path}")
     row = model_row(model)
     row.write.mode("errorifexists").parquet(f"{path}/data")
-    n_classes = row.select(F.size("labels")).first()[0]
+    n_classes = len(model.arrays()[0])
     meta = json.dumps({
         "class": MODEL_CLASS,
         "version": LAYOUT_VERSION,
