@@ -33,6 +33,22 @@ def entry_kind(is_dir: Column, name: Column, content: Column) -> Column:
     )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer partitions than the cluster has cores.
+
+    Mail files are few, large rows whose line parsing is CPU-bound; a small
+    listing stored as one Parquet row group is otherwise parsed by a single
+    task. A large listing already has at least one split per core and is left
+    as it is, so at scale this adds no shuffle. Streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _folder_label(path: Column, mail_class: Column, ham_paths, spam_paths) -> Column:
     if ham_paths is None and spam_paths is None:
         return F.when(mail_class == "spam", F.lit(SPAM)).when(mail_class == "ham", F.lit(HAM))
@@ -63,7 +79,7 @@ def corpus_entries(
         "dir_id", "path", "mail_class",
         _folder_label(F.col("path"), F.col("mail_class"), ham_paths, spam_paths).cast("int").alias("label"),
     ).where(F.col("label").isNotNull())
-    files = mail_files.select("file_id", "dir_id", "name", "is_dir", "content", "modified_at", "owner")
+    files = spread_small_scan(mail_files.select("file_id", "dir_id", "name", "is_dir", "content", "modified_at", "owner"))
     joined = files.join(dirs, "dir_id")
     return joined.select(
         "file_id", "path", "mail_class", "name",
