@@ -123,3 +123,16 @@ def test_confusion_counts_with_standard_names(spark):
     row = accuracy(preds).first()
     assert (row.n, row.n_correct) == (5, 3) and row.accuracy == pytest.approx(0.6)
     assert accuracy(preds.where(F.lit(False))).first().accuracy is None
+
+
+def test_build_with_a_training_share(spark, data_dir, scratch):
+    from mailsift.plans import catalog
+
+    messages = catalog.labeled_messages(spark, f"{data_dir}/sf0.001")
+    full = count_jobs.build_count_model(messages).report.first()
+    part = count_jobs.build_count_model(messages, model_path=f"{scratch}/m70", percent=70, seed=42).report.first()
+    assert part.n_train == (full.n_train * 70) // 100
+    assert part.vocab_size == full.vocab_size
+    assert part.tp + part.fn + part.fp + part.tn == part.n_train
+    stored = model_text.load_count_model_tables(spark, f"{scratch}/m70").header_values()
+    assert (stored.spam_types, stored.ham_types) == (part.spam_types, part.ham_types)
