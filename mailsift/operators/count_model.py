@@ -253,3 +253,13 @@ def score_subjects(subjects: DataFrame, model: CountModel, header: CountHeader |
 
 def verdict(prediction: Column) -> Column:
     return F.when(prediction == 1, F.lit("spam")).when(prediction == 0, F.lit("ham"))
+
+
+def classify(scores: DataFrame) -> DataFrame:
+    """Add prediction (spam only when log_spam is strictly greater, so ties are ham) and verdict.
+
+    Rows with null scores keep a null prediction and verdict.
+    """
+    unscored = F.col("log_spam").isNull() | F.col("log_ham").isNull()
+    prediction = F.when(unscored, F.lit(None)).when(F.col("log_spam") > F.col("log_ham"), 1).otherwise(0).cast("int")
+    return scores.withColumn("prediction", prediction).withColumn("verdict", verdict(F.col("prediction")))

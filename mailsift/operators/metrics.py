@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def count_messages(messages: DataFrame) -> DataFrame:
+    """Messages read per label: (label, n_messages), one row per label present."""
+    return messages.groupBy("label").agg(F.count("*").alias("n_messages"))
+
+
 def _outcomes():
     label, pred = F.col("label"), F.col("prediction")
     return (

@@ -52,13 +52,15 @@ def training_subjects(messages: DataFrame) -> DataFrame:
     return strip_noise(cut_subjects(extract_marked_subjects(messages)))
 
 
-def tokenize(subjects: DataFrame, key: Sequence[str] = KEY, keep: Sequence[str] = ("label",)) -> DataFrame:
-    """One row per word position, empty words kept, words untrimmed.
+def tokenize(subjects: DataFrame, key: Sequence[str] = KEY, keep: Sequence[str] = ("label",), keep_empty: bool = True) -> DataFrame:
+    """One row per word position, words untrimmed.
 
     Columns: key, pos, token, then the kept columns. Subjects without words
-    give no rows.
+    give no rows. With ``keep_empty=False`` the words are trimmed, empty ones
+    are dropped and ``pos`` counts the kept words, as classification reads them.
     """
-    return subjects.select(*key, F.posexplode(T.words("subject")).alias("pos", "token"), *keep)
+    words = T.words("subject") if keep_empty else T.classification_words("subject")
+    return subjects.select(*key, F.posexplode(words).alias("pos", "token"), *keep)
 
 
 def extract_leading_subjects(messages: DataFrame, key: Sequence[str] = ("msg_id",), keep: Sequence[str] = ("label",)) -> DataFrame:

@@ -76,7 +76,7 @@ def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages read per label."""
-    return labeled_messages(spark, tables_dir).groupBy("label").agg(F.count("*").alias("n_messages"))
+    return metrics.count_messages(labeled_messages(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- subjects

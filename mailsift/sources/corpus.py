@@ -119,6 +119,13 @@ def scan_labeled_mail(
     )
 
 
+def union_classes(spam: DataFrame, ham: DataFrame) -> DataFrame:
+    """Tag each side with its label (spam 1, ham 0) and concatenate, keeping duplicates."""
+    return spam.withColumn("label", F.lit(SPAM).cast("int")).unionByName(
+        ham.withColumn("label", F.lit(HAM).cast("int")), allowMissingColumns=True
+    )
+
+
 def scan_corpus_folders(spark: SparkSession, ham_dirs: Iterable[str], spam_dirs: Iterable[str]) -> DataFrame:
     """Messages read straight from class folders on any Hadoop-compatible store.
 
@@ -126,29 +133,30 @@ def scan_corpus_folders(spark: SparkSession, ham_dirs: Iterable[str], spam_dirs:
     listing skips names starting with '.' or '_', sub-folder contents are left
     out and empty files are dropped. ``msg_id`` is the file's full path.
     """
-    frames = []
-    for label, folders in ((HAM, ham_dirs), (SPAM, spam_dirs)):
-        for folder in folders:
-            frames.append(_read_folder(spark, folder.rstrip("/"), label))
-    if not frames:
+    sides = []
+    for folders in (spam_dirs, ham_dirs):
+        frames = [_read_folder(spark, folder.rstrip("/")) for folder in folders]
+        side = frames[0] if frames else None
+        for frame in frames[1:]:
+            side = side.unionByName(frame)
+        sides.append(side)
+    spam, ham = sides
+    if spam is None and ham is None:
         raise ValueError("no corpus folders given")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    if spam is None:
+        return ham.withColumn("label", F.lit(HAM).cast("int"))
+    if ham is None:
+        return spam.withColumn("label", F.lit(SPAM).cast("int"))
+    return union_classes(spam, ham)
 
 
-def _read_folder(spark: SparkSession, folder: str, label: int) -> DataFrame:
+def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder + "/*")
     name = F.substring_index(F.col("path"), "/", -1)
     parent = F.expr("substring(path, 1, length(path) - length(substring_index(path, '/', -1)) - 1)")
     return (
         files.where(parent.endswith(folder) & (F.col("length") > 0) & ~name.startswith(".") & ~name.startswith("_"))
-        .select(
-            F.col("path").alias("msg_id"),
-            decode_utf8("content").alias("raw"),
-            F.lit(label).cast("int").alias("label"),
-        )
+        .select(F.col("path").alias("msg_id"), decode_utf8("content").alias("raw"))
     )
 
 

@@ -136,3 +136,27 @@ def test_build_with_a_training_share(spark, data_dir, scratch):
     assert part.tp + part.fn + part.fp + part.tn == part.n_train
     stored = model_text.load_count_model_tables(spark, f"{scratch}/m70").header_values()
     assert (stored.spam_types, stored.ham_types) == (part.spam_types, part.ham_types)
+
+
+def test_classify_ties_are_ham_and_nulls_stay_null(spark):
+    scores = spark.createDataFrame([(1, -1.0, -2.0), (2, -2.0, -2.0), (3, -3.0, -1.0), (4, None, None)],
+                                   "k int, log_spam double, log_ham double")
+    got = {r.k: (r.prediction, r.verdict) for r in cm.classify(scores).collect()}
+    assert got == {1: (1, "spam"), 2: (0, "ham"), 3: (0, "ham"), 4: (None, None)}
+
+
+def test_tokenize_without_empty_words(spark):
+    subjects = spark.createDataFrame([("m", 0, " a  b\t ", 1)], "msg_id string, line_no int, subject string, label int")
+    assert [r.token for r in sj.tokenize(subjects).orderBy("pos").collect()] == ["", "a", "", "b\t"]
+    assert [(r.pos, r.token) for r in sj.tokenize(subjects, keep_empty=False).orderBy("pos").collect()] == [(0, "a"), (1, "b")]
+
+
+def test_union_classes_and_message_counts(spark):
+    from mailsift.operators.metrics import count_messages
+    from mailsift.sources.corpus import union_classes
+
+    spam = spark.createDataFrame([("s1", "x"), ("s2", "x")], "msg_id string, raw string")
+    ham = spark.createDataFrame([("h1", "x"), ("h1", "x")], "msg_id string, raw string")
+    both = union_classes(spam, ham)
+    assert both.count() == 4
+    assert sorted(map(tuple, count_messages(both).collect())) == [(0, 2), (1, 2)]
