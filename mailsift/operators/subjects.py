@@ -84,28 +84,19 @@ def hashed_subjects(messages: DataFrame) -> DataFrame:
     return keep_alphanumeric(extract_leading_subjects(messages))
 
 
-def first_marked_line(raw: str = "raw"):
-    """``struct(line_no, line)`` of the first line containing 'Subject:', or null."""
-    return F.get(F.filter(T.numbered_lines(raw), lambda x: T.has_marker(x["line"])), 0)
-
-
-def first_leading_line(raw: str = "raw"):
-    """``struct(line_no, line)`` of the first line the hashed rule matches, or null."""
-    return F.get(F.filter(T.numbered_lines(raw), lambda x: T.is_leading_subject_line(x["line"])), 0)
-
-
 def first_subject(messages: DataFrame, key: Sequence[str] = ("delivery_id",)) -> DataFrame:
     """Per message, its first 'Subject:' line as the count classifier reads it.
 
     Messages without such a line, or with null raw text, get null line_no and
-    subject. Computed inside each row: no shuffle.
+    subject. One regex search finds the line without splitting the message;
+    the line's text cannot occur earlier in the message (that earlier line
+    would contain 'Subject:' too), so its first occurrence is where it starts,
+    and its number is the count of line ends before it. No shuffle.
     """
-    first = first_marked_line()
-    return messages.select(
-        *key,
-        first["line_no"].alias("line_no"),
-        T.marked_subject_text(first["line"]).alias("subject"),
-    )
+    line = T.first_line_matching("raw", T.FIRST_MARKED_LINE)
+    prefix = F.substring(F.col("raw"), F.lit(1), F.instr(F.col("raw"), line) - F.lit(1))
+    line_no = F.when(line.isNotNull(), F.regexp_count(prefix, F.lit(T.LINE_END))).cast("int")
+    return messages.select(*key, line_no.alias("line_no"), T.marked_subject_text(line).alias("subject"))
 
 
 def dedup_subjects(subjects: DataFrame) -> DataFrame:

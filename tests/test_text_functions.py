@@ -109,6 +109,14 @@ def test_first_subject_takes_lowest_line(spark):
     assert rows == {"a": (1, "first"), "b": (None, None)}
 
 
+def test_first_subject_line_numbers_count_code_points_and_line_ends(spark):
+    # Made-up headers: wide characters and mixed line ends before the subject line.
+    raw = "From: 😀😀 <a@example.test>\r\nX-Note: \u00e9t\u00e9\rReply-To: b@example.test\n\nSubject: hello\nSubject: later"
+    msgs = messages(spark, [("m", raw, None)])
+    row = sj.first_subject(msgs, key=("msg_id",)).first()
+    assert (row.line_no, row.subject) == (4, "hello")
+
+
 def test_dedup_ham_wins_and_conflicts(spark):
     df = spark.createDataFrame([("x", 1), ("x", 1), ("x", 0), ("y", 1), ("", 0)], "subject string, label int")
     assert {(r.subject, r.label) for r in sj.dedup_subjects(df).collect()} == {("x", 0), ("y", 1), ("", 0)}
