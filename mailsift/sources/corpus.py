@@ -7,6 +7,7 @@ spam = 1 and ham = 0. Incoming mail has a null label.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,12 +151,23 @@ def scan_corpus_folders(spark: SparkSession, ham_dirs: Iterable[str], spam_dirs:
     return union_classes(spam, ham)
 
 
+_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:"
+
+
+def _path_part(path: str) -> str:
+    """A path without its scheme and with one leading slash: 'file:///a/b' -> '/a/b'."""
+    bare = re.sub(_SCHEME, "", path)
+    return "/" + bare.lstrip("/") if bare.startswith("/") else bare
+
+
 def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files directly inside one folder; entries of its sub-folders are left out."""
     files = spark.read.format("binaryFile").load(folder + "/*")
     name = F.substring_index(F.col("path"), "/", -1)
     parent = F.expr("substring(path, 1, length(path) - length(substring_index(path, '/', -1)) - 1)")
+    parent_part = F.regexp_replace(F.regexp_replace(parent, _SCHEME, ""), r"\A/+", "/")
     return (
-        files.where(parent.endswith(folder) & (F.col("length") > 0) & ~name.startswith(".") & ~name.startswith("_"))
+        files.where((parent_part == F.lit(_path_part(folder))) & (F.col("length") > 0) & ~name.startswith(".") & ~name.startswith("_"))
         .select(F.col("path").alias("msg_id"), decode_utf8("content").alias("raw"))
     )
 

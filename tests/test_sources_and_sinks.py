@@ -29,6 +29,8 @@ def test_class_folders_skip_hidden_empty_and_subfolders(spark, scratch):
     _write(f"{ham}/nested/3.eml", b"Subject: nested")
     _write(f"{spam}/9.eml", b"Subject: win money")
     rows = {os.path.basename(r.msg_id): (r.raw, r.label) for r in corpus.scan_corpus_folders(spark, [ham], [spam]).collect()}
+    qualified = {os.path.basename(r.msg_id) for r in corpus.scan_corpus_folders(spark, [f"file://{ham}/"], [spam]).collect()}
+    assert qualified == set(rows)
     assert rows == {
         "1.eml": ("Subject: lunch\n\nhi", 0),
         "2.eml": ("Subject: caf�\r\n\r\nlatin-1 bytes", 0),
