@@ -49,12 +49,6 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the configured folder if not already done."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(storage_root(spark) + "/rdd-checkpoints")
-
-
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of a job, under the storage root."""
     return f"{storage_root(spark)}/mailsift/{job}/{uuid.uuid4().hex}"

@@ -55,13 +55,6 @@ def split_lines(text: Column | str) -> Column:
     return F.split(col(text), LINE_END, -1)
 
 
-def numbered_lines(text: Column | str) -> Column:
-    """Array of ``struct(line_no int, line string)``, numbered from 0."""
-    return F.transform(
-        split_lines(text), lambda line, i: F.struct(i.alias("line_no"), line.alias("line"))
-    )
-
-
 def trim_control(text: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 at both ends (Spark's ``trim`` keeps tabs)."""
     return F.btrim(col(text), F.lit(CONTROL_AND_SPACE))

@@ -228,8 +228,3 @@ def kfold_accuracy_counts(subjects: DataFrame, k: int = 5, seed: int = 42) -> tu
         F.try_divide(F.count_if(F.col("prediction") == F.col("label")).cast("double"), F.count("*")).alias("accuracy"),
     )
     return rows, per
-
-
-def kfold_mean_accuracy(per_fold: DataFrame) -> DataFrame:
-    """The mean of the fold accuracies, one row."""
-    return per_fold.agg(F.avg("accuracy").alias("mean_accuracy"), F.count("*").alias("folds"))

@@ -169,8 +169,11 @@ def classify_incoming(
 
     Each micro-batch is scored with the batch plan of the count predict job
     and written to its own ``batch_id=`` folder, replaced on replay, so a
-    restart neither repeats nor loses verdicts.
+    restart neither repeats nor loses verdicts. The model's term table is
+    kept in memory and disk for the life of the stream instead of being
+    rebuilt from its source in every micro-batch.
     """
+    model = cm.persist_model(model)
     header = model.header_values()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -195,6 +198,7 @@ def windowed_spam_counts(
     ``batch_id=`` folder (replaced on replay); ``read_windowed_counts`` adds
     them up. Late rows land in their own hour whatever batch brings them.
     """
+    model = cm.persist_model(model)
     header = model.header_values()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
