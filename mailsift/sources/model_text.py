@@ -189,3 +189,22 @@ def save_count_model_tables(model: CountModel, path: str) -> None:
 
 def load_count_model_tables(spark: SparkSession, path: str) -> CountModel:
     return CountModel(spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/header"))
+
+
+def save_count_model(model: CountModel, path: str, format: str = "parquet", header: CountHeader | None = None) -> None:
+    """Store a count model, replacing an earlier one: ``parquet`` tables or the ``text`` layout."""
+    if format == "parquet":
+        save_count_model_tables(model, path)
+    elif format == "text":
+        save_count_model_text(model, path, header)
+    else:
+        raise ValueError("format must be 'parquet' or 'text'")
+
+
+def load_count_model(spark: SparkSession, path: str, format: str = "parquet") -> CountModel:
+    """Restore a count model stored by ``save_count_model``; in text form the last line for a word wins."""
+    if format == "parquet":
+        return load_count_model_tables(spark, path)
+    if format == "text":
+        return load_count_model_text(spark, path)
+    raise ValueError("format must be 'parquet' or 'text'")

@@ -160,3 +160,12 @@ def test_union_classes_and_message_counts(spark):
     both = union_classes(spam, ham)
     assert both.count() == 4
     assert sorted(map(tuple, count_messages(both).collect())) == [(0, 2), (1, 2)]
+
+
+def test_save_and_load_in_both_formats(spark, five_model, scratch):
+    for fmt in ("parquet", "text"):
+        model_text.save_count_model(five_model, f"{scratch}/{fmt}", format=fmt)
+        loaded = model_text.load_count_model(spark, f"{scratch}/{fmt}", format=fmt)
+        got = sorted(map(tuple, loaded.terms.where("token != ''").collect()))
+        assert got == sorted(map(tuple, five_model.terms.where("token != ''").collect()))
+        assert loaded.header_values().vocab_size == 11

@@ -119,3 +119,24 @@ def test_windowed_counts_equal_batch_counts(spark, data_dir, scratch):
     assert tuple(total) == (
         preds.count(), preds.where("prediction = 1").count(), preds.where("prediction IS NULL").count()
     )
+
+
+def test_classification_stream_on_the_rocksdb_state_store(spark, data_dir, scratch):
+    from mailsift.config import RECOMMENDED_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        tables_dir = f"{data_dir}/odd"
+        model = catalog.legacy_count_model(spark, tables_dir)
+        stream = jobs.stream_parquet_table(spark, tables_dir, "incoming_mail")
+        jobs.classify_incoming(stream, model, f"{scratch}/verdicts", f"{scratch}/ckpt").awaitTermination()
+        got = jobs.read_verdicts(spark, f"{scratch}/verdicts")
+        want = count_jobs.predict_with_counts(tables.incoming_mail(spark, tables_dir), model)
+        assert got.count() == want.count() == got.select("delivery_id").distinct().count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
