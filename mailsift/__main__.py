@@ -84,6 +84,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         build = hashed_jobs.build_hashed_model(
             messages, model_path=args.model, subjects_path=args.subjects, unit=args.unit, seed=args.seed
         )
+        _print_rows(build.folder_counts)
         _print_rows(build.report)
     elif args.command == "hashed-predict":
         model = hashed_store.load_hashed_model_dir(spark, args.model)

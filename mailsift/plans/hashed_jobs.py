@@ -59,6 +59,7 @@ class HashedBuild:
     model: HashedModel
     rows: DataFrame
     report: DataFrame
+    folder_counts: DataFrame
 
 
 def build_hashed_model(
@@ -102,7 +103,13 @@ def build_hashed_model(
         F.count("*").alias("n_test"),
         F.try_divide(F.count_if(F.col("prediction") == F.col("label")).cast("double"), F.count("*")).alias("holdout_accuracy"),
     )
-    return HashedBuild(model, rows, report)
+    return HashedBuild(model, rows, report, messages_per_folder(messages))
+
+
+def messages_per_folder(messages: DataFrame) -> DataFrame:
+    """Messages read per folder (the part of msg_id before its last '/') and label."""
+    folder = F.regexp_extract("msg_id", r"\A(.*)/[^/]*\z", 1)
+    return messages.groupBy(folder.alias("folder"), "label").agg(F.count("*").alias("n_files"))
 
 
 def folder_file_counts(entries: DataFrame) -> DataFrame:

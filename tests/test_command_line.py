@@ -44,7 +44,10 @@ def test_hashed_build_and_predict(spark, scratch):
     mail = _folder(scratch, "mail", ["free money", "meeting today"])
     report = _run(spark, ["hashed-build", "--ham", ham, "--spam", spam, "--model", f"{scratch}/hashed", "--unit", "word",
                           "--subjects", f"{scratch}/subjects"])
-    assert len(report) == 1 and "holdout_accuracy" in report[0]
+    counts = {os.path.basename(r["folder"]): r["n_files"] for r in report if "folder" in r}
+    assert counts == {"ham": 3, "spam": 2}
+    report = [r for r in report if "holdout_accuracy" in r]
+    assert len(report) == 1
     assert os.path.isdir(f"{scratch}/subjects/class=ham") and os.path.isdir(f"{scratch}/hashed/data")
     rows = _run(spark, ["hashed-predict", "--model", f"{scratch}/hashed", "--input", mail])
     assert len(rows) == 2 and all(r["verdict"] in ("spam", "ham") for r in rows)
