@@ -27,6 +27,22 @@ def corpus_listing_audit(entries: DataFrame) -> DataFrame:
     )
 
 
+def owner_report(entries: DataFrame) -> DataFrame:
+    """Per owner of corpus entries: messages read per class and the spam share.
+
+    Feed accounts can drop a large, skewed share of the corpus into one class;
+    partial aggregation keeps such an owner to one row per map task.
+    """
+    message = F.col("kind") == "message"
+    per_owner = entries.groupBy("owner").agg(
+        F.count("*").alias("n_entries"),
+        F.count_if(message).alias("n_messages"),
+        F.count_if(message & (F.col("label") == 1)).alias("n_spam"),
+        F.count_if(message & (F.col("label") == 0)).alias("n_ham"),
+    )
+    return per_owner.withColumn("spam_share", F.try_divide(F.col("n_spam").cast("double"), F.col("n_messages")))
+
+
 def duplicate_groups(messages: DataFrame) -> DataFrame:
     """Sets of two or more messages with identical bytes.
 

@@ -550,3 +550,9 @@ def corpus_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_message_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message that has byte-identical copies, with its group's smallest msg_id."""
     return audit.duplicate_members(_messages_with_content(spark, tables_dir))
+
+
+def corpus_owner_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner of corpus entries: entries, messages read per class and the spam share."""
+    entries = corpus.corpus_entries(tables.mail_files(spark, tables_dir), tables.corpus_dirs(spark, tables_dir))
+    return audit.owner_report(entries)

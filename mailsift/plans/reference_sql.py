@@ -56,7 +56,7 @@ def _class_words(x: str) -> str:
 
 _ENTRIES = f"""
 entries AS (
-  SELECT d.path, d.mail_class, f.name, f.is_dir, f.content, d.path || '/' || f.name AS msg_id,
+  SELECT d.path, d.mail_class, f.name, f.is_dir, f.content, f.owner, d.path || '/' || f.name AS msg_id,
          CASE d.mail_class WHEN 'spam' THEN 1 WHEN 'ham' THEN 0 END AS label,
          CASE WHEN f.is_dir THEN 'subfolder'
               WHEN starts_with(f.name, '.') OR starts_with(f.name, '_') THEN 'hidden'
@@ -671,6 +671,15 @@ g AS (SELECT content, min(msg_id) AS group_id, CAST(count(*) AS BIGINT) AS n_cop
 SELECT g.group_id, m.msg_id, m.label, g.n_copies FROM m JOIN g USING (content)"""
 
 
+CORPUS_OWNER_REPORT_SQL = f"""WITH {_ENTRIES.lstrip()}
+SELECT owner, CAST(count(*) AS BIGINT) AS n_entries, CAST(count(*) FILTER (WHERE kind = 'message') AS BIGINT) AS n_messages,
+       CAST(count(*) FILTER (WHERE kind = 'message' AND label = 1) AS BIGINT) AS n_spam,
+       CAST(count(*) FILTER (WHERE kind = 'message' AND label = 0) AS BIGINT) AS n_ham,
+       CASE WHEN count(*) FILTER (WHERE kind = 'message') > 0
+            THEN count(*) FILTER (WHERE kind = 'message' AND label = 1)::DOUBLE / count(*) FILTER (WHERE kind = 'message') END AS spam_share
+FROM entries GROUP BY owner"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result is exactly determined."""
     out = {}
