@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.hashed_model import DEFAULT_NUM_FEATURES, HashedModel
+from mailsift.sources.storage import path_exists
 
 MODEL_CLASS = "org.apache.spark.mllib.classification.NaiveBayesModel"
 LAYOUT_VERSION = "2.0"
@@ -34,14 +35,6 @@ def model_row(model: HashedModel) -> DataFrame:
     return model.table.sparkSession.createDataFrame([row], MODEL_ROW_SCHEMA)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever Hadoop-compatible store it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def save_hashed_model(model: HashedModel, path: str) -> None:
     """Write the model folder; fails, leaving it unchanged, if the target exists."""
     spark = model.table.sparkSession

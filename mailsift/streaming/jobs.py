@@ -28,6 +28,7 @@ from mailsift.operators.subjects import tokenize, training_subjects
 from mailsift.plans.count_jobs import PREDICTION_COLUMNS, classification_subject, score_classification_subjects
 from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_columns
 from mailsift.sources.model_text import HEADER_COLUMNS, TERM_COLUMNS
+from mailsift.sources.storage import is_directory
 
 # Event-time slack kept by the de-duplication: the promised lateness bound
 # (3 days) plus a day, so a row exactly at the bound is never taken as late.
@@ -35,13 +36,22 @@ DEFAULT_LATENESS = "4 days"
 
 
 def stream_parquet_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder's ``<name>*.parquet`` files read as a stream, with the schema of the files."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A table under ``folder`` read as a stream, with the schema of its files.
+
+    A table stored as a folder (``<name>.parquet/part-*.parquet``) is streamed
+    file by file from that folder; otherwise the ``<name>*.parquet`` files
+    directly in ``folder`` are, so new slices dropped beside it are picked up.
+    """
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, table):
+        source, options = table, {}
+    else:
+        source, options = folder, {"pathGlobFilter": f"{name}*.parquet"}
+    schema = spark.read.options(**options).parquet(source).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

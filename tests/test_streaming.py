@@ -140,3 +140,15 @@ def test_classification_stream_on_the_rocksdb_state_store(spark, data_dir, scrat
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch):
+    tables_dir = f"{data_dir}/odd"
+    incoming = tables.incoming_mail(spark, tables_dir)
+    incoming.repartition(3).write.parquet(f"{scratch}/tables/incoming_mail.parquet")
+    model = catalog.legacy_count_model(spark, tables_dir)
+    stream = jobs.stream_parquet_table(spark, f"{scratch}/tables", "incoming_mail", max_files_per_trigger=1)
+    jobs.classify_incoming(stream, model, f"{scratch}/verdicts", f"{scratch}/ckpt").awaitTermination()
+    got = jobs.read_verdicts(spark, f"{scratch}/verdicts")
+    want = count_jobs.predict_with_counts(incoming, model)
+    assert got.count() == want.count() == got.select("delivery_id").distinct().count()
