@@ -12,9 +12,13 @@ job resumes where it left off:
 * ``classify_incoming``: deliveries -> verdicts table, each delivery once.
 * ``windowed_spam_counts``: deliveries -> hourly counts.
 
-Redeliveries carry the same ``arrived_at``, so de-duplicating on
-(delivery_id, arrived_at) behind a watermark drops every repeat while the
-state only holds the keys of the last ``lateness`` of event time.
+Deliveries are de-duplicated on delivery_id with the ids kept in the state
+store (RocksDB at scale, see ``config.RECOMMENDED_CONF``), so a repeat is
+dropped however late it comes and no first delivery is ever dropped,
+whatever the order in which files arrive. With ``lateness`` given, the state
+is bounded instead: redeliveries repeat their ``arrived_at``, so
+de-duplicating on (delivery_id, arrived_at) behind a watermark keeps only
+the last ``lateness`` of event time, and rows later than that are dropped.
 """
 
 from __future__ import annotations
@@ -30,9 +34,9 @@ from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_co
 from mailsift.sources.model_text import HEADER_COLUMNS, TERM_COLUMNS
 from mailsift.sources.storage import is_directory
 
-# Event-time slack kept by the de-duplication: the promised lateness bound
-# (3 days) plus a day, so a row exactly at the bound is never taken as late.
-DEFAULT_LATENESS = "4 days"
+# A bounded-state choice for ``lateness``: a 3-day lateness bound plus a day of
+# slack, so a row exactly at the bound is never taken as late.
+BOUNDED_LATENESS = "4 days"
 
 
 def stream_parquet_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -159,21 +163,25 @@ def read_current_model(spark: SparkSession, store: str) -> cm.CountModel:
 # ---------------------------------------------------------------- incoming mail
 
 
-def distinct_deliveries(incoming: DataFrame, lateness: str = DEFAULT_LATENESS, carry: tuple[str, ...] = ()) -> DataFrame:
+def distinct_deliveries(incoming: DataFrame, lateness: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Streaming deliveries with their classification subject, each delivery once.
 
     The subject is cut from the raw message before the stateful step, so the
-    state store keeps keys, not messages.
+    state store keeps keys, not messages. Without ``lateness`` every id is
+    remembered; with it, state older than the watermark is dropped (see the
+    module notes).
     """
     rows = incoming_columns(incoming).select(
         "delivery_id", "arrived_at", classification_subject().alias("subject"), *carry
     )
+    if lateness is None:
+        return rows.dropDuplicates(["delivery_id"])
     return rows.withWatermark("arrived_at", lateness).dropDuplicates(["delivery_id", "arrived_at"])
 
 
 def classify_incoming(
     incoming: DataFrame, model: cm.CountModel, table_path: str, checkpoint: str,
-    lateness: str = DEFAULT_LATENESS, available_now: bool = True,
+    lateness: str | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Classify each delivery once and append its verdict to a table.
 
@@ -200,7 +208,7 @@ def read_verdicts(spark: SparkSession, table_path: str) -> DataFrame:
 
 def windowed_spam_counts(
     incoming: DataFrame, model: cm.CountModel, table_path: str, checkpoint: str,
-    lateness: str = DEFAULT_LATENESS, available_now: bool = True,
+    lateness: str | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly counts of distinct deliveries and verdicts, kept per micro-batch.
 

@@ -152,3 +152,13 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch):
     got = jobs.read_verdicts(spark, f"{scratch}/verdicts")
     want = count_jobs.predict_with_counts(incoming, model)
     assert got.count() == want.count() == got.select("delivery_id").distinct().count()
+
+
+def test_bounded_state_mode_still_counts_each_delivery_once(spark, data_dir, scratch):
+    tables_dir = f"{data_dir}/odd"
+    model = catalog.legacy_count_model(spark, tables_dir)
+    stream = jobs.stream_parquet_table(spark, tables_dir, "incoming_mail")
+    jobs.classify_incoming(stream, model, f"{scratch}/verdicts", f"{scratch}/ckpt", lateness=jobs.BOUNDED_LATENESS).awaitTermination()
+    got = jobs.read_verdicts(spark, f"{scratch}/verdicts")
+    want = count_jobs.predict_with_counts(tables.incoming_mail(spark, tables_dir), model)
+    assert got.count() == want.count() == got.select("delivery_id").distinct().count()
