@@ -152,9 +152,11 @@ def holdout_eval_counts(subjects: DataFrame, percent: int = 70, seed: int = 42)
     """Train on a seeded exact share of the training subjects and score every row.
 
     Term counts and the header sizes come from the training rows; the
-    vocabulary size still counts every row. Returns (rows, report), the
-    report holding the hold-out accuracy as a fraction.
+    vocabulary size still counts every row. The subjects are persisted first,
+    as the exact split reads them twice. Returns (rows, report), the report
+    holding the hold-out accuracy as a fraction.
     """
+    subjects = subjects.persist(StorageLevel.MEMORY_AND_DISK)
     split = split_by_percent(subjects, KEY, percent, seed).persist(StorageLevel.MEMORY_AND_DISK)
     model = persist_model(train_count_model(split, F.col("in_train")))
     header = model.header_values()
@@ -177,6 +179,7 @@ def kfold_accuracy_counts(subjects: DataFrame, k: int = 5, seed: int = 42) -> tu
     on (word, fold). Each fold's header is a k-row table, collected.
     Returns (rows, report); the report has each fold's accuracy and the mean.
     """
+    subjects = subjects.persist(StorageLevel.MEMORY_AND_DISK)
     folded = assign_folds(subjects, KEY, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     tokens = tokenize(folded, keep=("label", "fold"))
     vocab_size = tokens.select("token").distinct().count()
