@@ -9,6 +9,7 @@ the session's ``spark.checkpoint.dir`` and return what was written, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,12 +215,14 @@ def diff_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranked = splits.shuffle_rows(_training_subjects(spark, tables_dir), sj.KEY, seed=42)
+    subjects = _training_subjects(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = splits.shuffle_rows(subjects, sj.KEY, seed=42)
     return ranked.select("msg_id", "line_no", "label", "rank")
 
 
 def split_by_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = splits.split_by_percent(_training_subjects(spark, tables_dir), sj.KEY, percent=70, seed=42)
+    subjects = _training_subjects(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    split = splits.split_by_percent(subjects, sj.KEY, percent=70, seed=42)
     return split.select("msg_id", "line_no", "label", "in_train")
 
 
