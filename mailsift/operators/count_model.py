@@ -120,8 +120,10 @@ def train_count_model(subjects: DataFrame, in_train: Column | None = None) -> Co
     """Build a count model from training subjects.
 
     ``in_train`` selects the rows whose words are counted; the vocabulary
-    always uses every row, whatever share trains.
+    always uses every row, whatever share trains. The subjects feed both the
+    counts and the vocabulary, so they are persisted and computed once.
     """
+    subjects = subjects.persist(StorageLevel.MEMORY_AND_DISK)
     tokens = tokenize(subjects)
     train_tokens = tokens if in_train is None else tokenize(subjects.where(in_train))
     terms = count_terms(train_tokens)

@@ -38,7 +38,8 @@ def _messages_with_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.training_subjects(labeled_messages(spark, tables_dir))
+    """Training subjects, persisted: several queries read them more than once."""
+    return sj.training_subjects(labeled_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def _count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hashed_jobs.deduplicated_subjects(labeled_messages(spark, tables_dir))
+    """De-duplicated subjects, persisted: fits and features read them more than once."""
+    return hashed_jobs.deduplicated_subjects(labeled_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def legacy_count_model(spark: SparkSession, tables_dir: str) -> cm.CountModel:
@@ -215,14 +217,12 @@ def diff_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    subjects = _training_subjects(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    ranked = splits.shuffle_rows(subjects, sj.KEY, seed=42)
+    ranked = splits.shuffle_rows(_training_subjects(spark, tables_dir), sj.KEY, seed=42)
     return ranked.select("msg_id", "line_no", "label", "rank")
 
 
 def split_by_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    subjects = _training_subjects(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    split = splits.split_by_percent(subjects, sj.KEY, percent=70, seed=42)
+    split = splits.split_by_percent(_training_subjects(spark, tables_dir), sj.KEY, percent=70, seed=42)
     return split.select("msg_id", "line_no", "label", "in_train")
 
 

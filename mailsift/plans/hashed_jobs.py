@@ -37,9 +37,11 @@ def deduplicated_subjects(messages: DataFrame) -> DataFrame:
 def fit_word_model(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, smoothing: float = 1.0) -> HashedModel:
     """Multinomial model over the hashed words of the given (subject, label) rows.
 
-    The fitted table (labels x num_features rows) is kept in memory, as it is
-    read for scoring and for saving.
+    The subjects feed both the features and the per-label row counts, so
+    they are persisted; the fitted table (labels x num_features rows) is kept
+    too, as it is read for scoring and for saving.
     """
+    subjects = subjects.persist(StorageLevel.MEMORY_AND_DISK)
     features = hash_tokens(subjects, num_features)
     table = fit_multinomial(features, subjects, smoothing, num_features)
     return HashedModel(table.persist(StorageLevel.MEMORY_AND_DISK), num_features)
@@ -47,6 +49,7 @@ def fit_word_model(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES
 
 def fit_subject_model(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, smoothing: float = 1.0) -> HashedModel:
     """Multinomial model with each whole subject as one hashed term (tf 1)."""
+    subjects = subjects.persist(StorageLevel.MEMORY_AND_DISK)
     features = hash_subjects(subjects, num_features)
     table = fit_multinomial(features, subjects, smoothing, num_features)
     return HashedModel(table.persist(StorageLevel.MEMORY_AND_DISK), num_features)
