@@ -44,8 +44,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's partitions (remote clients) keep the scan as it is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
