@@ -30,6 +30,7 @@ from mailsift.streaming import jobs as streams
 
 
 def labeled_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of every ham and spam folder of the corpus listing."""
     return corpus.scan_labeled_mail(tables.mail_files(spark, tables_dir), tables.corpus_dirs(spark, tables_dir))
 
 
@@ -52,10 +53,12 @@ def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_count_model(spark: SparkSession, tables_dir: str) -> cm.CountModel:
+    """The stored word-count model, read from the lines of its text file."""
     return model_text.load_count_model_lines(tables.legacy_count_model_lines(spark, tables_dir))
 
 
 def legacy_hashed_model(spark: SparkSession, tables_dir: str) -> hm.HashedModel:
+    """The stored hashed model, read from its one-row library layout."""
     return hashed_store.load_hashed_model(tables.legacy_hashed_model(spark, tables_dir))
 
 
@@ -86,39 +89,48 @@ def count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_marked_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line containing 'Subject:' of each labelled message, without its first eight characters."""
     return sj.extract_marked_subjects(labeled_messages(spark, tables_dir))
 
 
 def cut_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marked subjects cut to their first non-empty pipe-delimited field, as the count build trains on them."""
     return sj.cut_subjects(sj.extract_marked_subjects(labeled_messages(spark, tables_dir)))
 
 
 def strip_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut subjects without the seventeen noise characters, lower-cased: the count build's training subjects."""
     return _training_subjects(spark, tables_dir)
 
 
 def tokenize_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word position of each training subject, empty words kept."""
     return _count_tokens(spark, tables_dir).select("msg_id", "line_no", "pos", "token", "label")
 
 
 def extract_leading_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line whose first word contains 'subject' in any case, with 'Subject: ' deleted."""
     return sj.extract_leading_subjects(labeled_messages(spark, tables_dir))
 
 
 def keep_alphanumeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading subjects reduced to ASCII letters, digits and spaces, as the hashed build cleans them."""
     return sj.hashed_subjects(labeled_messages(spark, tables_dir))
 
 
 def first_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incoming delivery's first 'Subject:' line, as the count classifier reads it."""
     msgs = corpus.incoming_columns(tables.incoming_mail(spark, tables_dir))
     return corpus.drop_redeliveries(sj.first_subject(msgs.select("delivery_id", "raw")))
 
 
 def dedup_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct cleaned subject of the hashed build; ham wins a label conflict."""
     return _dedup(spark, tables_dir)
 
 
 def label_conflict_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned subjects found under both labels, with how often each label carries them."""
     return sj.label_conflict_subjects(sj.hashed_subjects(labeled_messages(spark, tables_dir)))
 
 
@@ -126,27 +138,33 @@ def label_conflict_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each trimmed word in spam and in ham training subjects."""
     return cm.count_terms(_count_tokens(spark, tables_dir))
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct untrimmed words over all training subjects."""
     return cm.build_vocabulary(_count_tokens(spark, tables_dir))
 
 
 def vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct spam words, ham words and vocabulary entries of the count model."""
     tokens = _count_tokens(spark, tables_dir)
     return cm.vocabulary_sizes(cm.count_terms(tokens), cm.build_vocabulary(tokens))
 
 
 def class_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count model's header: priors from distinct-word counts, with the three sizes."""
     return cm.class_priors(vocabulary_sizes(spark, tables_dir))
 
 
 def term_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed per-class weight of each word of the stored count model."""
     return cm.term_likelihoods(legacy_count_model(spark, tables_dir))
 
 
 def lookup_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored-model counts of every classification word of each incoming delivery, zero when unknown."""
     msgs = corpus.incoming_columns(tables.incoming_mail(spark, tables_dir))
     msgs = corpus.drop_redeliveries(msgs.select("delivery_id", count_jobs.classification_subject().alias("subject")))
     words = msgs.select("delivery_id", F.posexplode(T.classification_words("subject")).alias("pos", "token"))
@@ -155,14 +173,17 @@ def lookup_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training subject scored by the count model built from the whole corpus."""
     return _corpus_model(spark, tables_dir).scores
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts of the count model on its own training subjects, spam positive."""
     return metrics.confusion_matrix(_corpus_model(spark, tables_dir).scores)
 
 
 def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of training subjects the count model classifies correctly."""
     return accuracy(_corpus_model(spark, tables_dir).scores)
 
 
@@ -217,27 +238,32 @@ def diff_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded exact permutation of the training subjects."""
     ranked = splits.shuffle_rows(_training_subjects(spark, tables_dir), sj.KEY, seed=42)
     return ranked.select("msg_id", "line_no", "label", "rank")
 
 
 def split_by_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An exact seeded 70/30 split of the training subjects."""
     split = splits.split_by_percent(_training_subjects(spark, tables_dir), sj.KEY, percent=70, seed=42)
     return split.select("msg_id", "line_no", "label", "in_train")
 
 
 def split_by_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded per-row 60/40 split of the de-duplicated subjects."""
     return splits.split_by_weights(_dedup(spark, tables_dir), ["subject"], (0.6, 0.4), seed=42).select(
         "subject", "label", "in_train"
     )
 
 
 def holdout_eval_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count model trained on a seeded 70% of training subjects, scoring every row."""
     rows, _ = count_jobs.holdout_eval_counts(_training_subjects(spark, tables_dir), percent=70, seed=42)
     return rows
 
 
 def kfold_accuracy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the count model: each row scored by the model of the other folds."""
     rows, _ = count_jobs.kfold_accuracy_counts(_training_subjects(spark, tables_dir), k=5, seed=42)
     return rows
 
@@ -246,32 +272,39 @@ def kfold_accuracy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hash_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each de-duplicated subject hashed whole into one of 100 buckets."""
     return hm.hash_subjects(_dedup(spark, tables_dir))
 
 
 def hash_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed word frequencies of each de-duplicated subject over 100 buckets."""
     return hm.hash_tokens(_dedup(spark, tables_dir)).select("subject", "label", "bucket", "tf")
 
 
 def fit_multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multinomial naive Bayes over hashed words of all de-duplicated subjects."""
     dedup = _dedup(spark, tables_dir)
     return hm.fit_multinomial(hm.hash_tokens(dedup), dedup)
 
 
 def fit_multinomial_subject_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multinomial naive Bayes with each whole de-duplicated subject as one hashed term."""
     dedup = _dedup(spark, tables_dir)
     return hm.fit_multinomial(hm.hash_subjects(dedup), dedup)
 
 
 def predict_multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated subjects scored by the stored hashed model from their word buckets."""
     return hm.predict_multinomial(_dedup(spark, tables_dir), legacy_hashed_model(spark, tables_dir))
 
 
 def bucket_collision_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words and spam and ham occurrences per hash bucket."""
     return hm.bucket_collision_census(_dedup(spark, tables_dir))
 
 
 def load_hashed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hashed model as one row per class and bucket."""
     return legacy_hashed_model(spark, tables_dir).table
 
 
@@ -287,10 +320,12 @@ def save_hashed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_count_model_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored count model's header: priors and sizes."""
     return model_text.load_count_model_stats(tables.legacy_count_model_lines(spark, tables_dir))
 
 
 def load_count_model_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored count model's words with their counts; the last line for a word wins."""
     return model_text.load_count_model_terms(tables.legacy_count_model_lines(spark, tables_dir))
 
 
@@ -320,15 +355,18 @@ def build_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_with_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every incoming delivery classified once by the stored count model."""
     return count_jobs.predict_with_counts(tables.incoming_mail(spark, tables_dir), legacy_count_model(spark, tables_dir))
 
 
 def train_and_predict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count model built from the whole corpus, stored, then used on every incoming delivery."""
     build = _corpus_model(spark, tables_dir)
     return count_jobs.predict_with_counts(tables.incoming_mail(spark, tables_dir), build.model, build.header)
 
 
 def build_hashed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hashed build: subjects exported, whole-subject model fitted on ~60% and saved, every subject scored."""
     build = hashed_jobs.build_hashed_model(
         labeled_messages(spark, tables_dir),
         model_path=new_run_folder(spark, "hashed_model"),
@@ -339,6 +377,7 @@ def build_hashed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_hashed_model_word_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hashed build with word features in training and scoring, on the same seeded split."""
     build = hashed_jobs.build_hashed_model(
         labeled_messages(spark, tables_dir), model_path=new_run_folder(spark, "hashed_model"), unit="word"
     )
@@ -346,21 +385,25 @@ def build_hashed_model_word_unit(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def predict_with_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every incoming delivery classified once by the stored hashed model."""
     return hashed_jobs.predict_with_hashes(tables.incoming_mail(spark, tables_dir), legacy_hashed_model(spark, tables_dir))
 
 
 def train_and_predict_hashed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed-word model fitted on all de-duplicated subjects, used on every incoming delivery."""
     model = hashed_jobs.fit_word_model(_dedup(spark, tables_dir))
     return hashed_jobs.predict_with_hashes(tables.incoming_mail(spark, tables_dir), model)
 
 
 def write_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated subjects written as text in one folder per class, read back."""
     target = new_run_folder(spark, "subjects")
     sinks.write_subjects(_dedup(spark, tables_dir), target)
     return sinks.read_subjects(spark, target)
 
 
 def write_predictions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count verdicts written to a table partitioned by arrival day, read back."""
     preds = count_jobs.predict_with_counts(
         tables.incoming_mail(spark, tables_dir), legacy_count_model(spark, tables_dir), carry=("arrived_at",)
     )
@@ -373,16 +416,19 @@ def write_predictions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_legacy_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored count model measured on the labelled corpus, one verdict per message."""
     scored = count_jobs.classify_messages_with_counts(labeled_messages(spark, tables_dir), legacy_count_model(spark, tables_dir))
     return evaluation_summary(scored)
 
 
 def evaluate_legacy_hashed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hashed model measured on the labelled corpus, one verdict per message."""
     scored = hashed_jobs.classify_messages_with_hashes(labeled_messages(spark, tables_dir), legacy_hashed_model(spark, tables_dir))
     return evaluation_summary(scored)
 
 
 def compare_classifier_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-tabulation of count and hashed verdicts on incoming deliveries."""
     incoming = tables.incoming_mail(spark, tables_dir)
     counts = count_jobs.predict_with_counts(incoming, legacy_count_model(spark, tables_dir)).select(
         "delivery_id", F.col("prediction").alias("count_prediction")
@@ -395,6 +441,7 @@ def compare_classifier_verdicts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def spam_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily deliveries and how many the stored count model flags as spam."""
     preds = count_jobs.predict_with_counts(
         tables.incoming_mail(spark, tables_dir), legacy_count_model(spark, tables_dir), carry=("arrived_at",)
     )
@@ -409,6 +456,7 @@ def spam_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spam_rate_by_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mailbox, deliveries and the share the stored count model flags as spam."""
     preds = count_jobs.predict_with_counts(
         tables.incoming_mail(spark, tables_dir), legacy_count_model(spark, tables_dir), carry=("mailbox",)
     )
@@ -421,10 +469,12 @@ def spam_rate_by_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of corpus messages with identical bytes, with their labels."""
     return audit.duplicate_groups(_messages_with_content(spark, tables_dir))
 
 
 def corpus_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus folder, entries read as messages and entries skipped, by reason."""
     entries = corpus.corpus_entries(tables.mail_files(spark, tables_dir), tables.corpus_dirs(spark, tables_dir))
     return audit.corpus_listing_audit(entries)
 
@@ -441,14 +491,17 @@ def quarantine_unparseable_messages(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimates of the count model's three sizes."""
     return approx.approx_vocabulary_sizes(_count_tokens(spark, tables_dir))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent trimmed words of the training subjects with their counts."""
     return approx.frequent_terms(_count_tokens(spark, tables_dir))
 
 
 def approx_distinct_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct cleaned subjects per label."""
     return approx.approx_distinct_subjects(sj.hashed_subjects(labeled_messages(spark, tables_dir)))
 
 
