@@ -28,6 +28,11 @@ from mailsift.functions import text as T
 from mailsift.operators.subjects import KEY, tokenize
 
 HEADER_COLUMNS = ("p_ham", "p_spam", "spam_types", "ham_types", "vocab_size")
+# Above this many words a model is scored with hot words split off (see
+# ``split_hot_words``); below it Spark may broadcast the whole model.
+LARGE_MODEL_WORDS = 2_000_000
+# Words making up at least this share of all scored words count as hot.
+HOT_WORD_SHARE = 0.01
 TERM_COLUMNS = ("token", "spam_count", "ham_count")
 
 
@@ -161,6 +166,35 @@ def lookup_term_counts(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def hot_word_share_for(header: CountHeader) -> float | None:
+    """The hot-word share to split off when scoring with a model, or None for a plain join.
+
+    The header's vocabulary size bounds the number of model words and is
+    already on the driver, so the decision costs no job.
+    """
+    large = header.vocab_size is not None and header.vocab_size > LARGE_MODEL_WORDS
+    return HOT_WORD_SHARE if large else None
+
+
+def _join_splitting_hot_words(words: DataFrame, model: DataFrame, model_key: Sequence[str], share: float) -> DataFrame:
+    """Left join of words onto a large model, with frequent words split off.
+
+    ``freqItems`` finds, in one pass with bounded memory, every word making up
+    at least ``share`` of the rows; there are at most 1/share of them, so
+    their model rows are a bounded table and are broadcast. The rows of those
+    words never enter the shuffle, so no single task receives a word that
+    carries a large share of all rows; every other word joins by shuffle.
+    """
+    found = words.stat.freqItems(["token"], share).first()
+    hot = [w for w in (found[0] if found else []) if w is not None]
+    if not hot:
+        return words.join(model, ["token", *model_key], "left")
+    is_hot = F.col("token").isin(hot)
+    hot_rows = words.where(is_hot).join(F.broadcast(model.where(is_hot)), ["token", *model_key], "left")
+    cold_rows = words.where(F.col("token").isNull() | ~is_hot).join(model.where(~is_hot), ["token", *model_key], "left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def _lit_double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
@@ -198,6 +232,7 @@ def score_word_lists(
     trim_lookup: bool = True,
     null_when: Column | None = None,
     model_key: Sequence[str] = (),
+    hot_word_share: float | None = None,
 ) -> DataFrame:
     """Score each row's list of words with a count model.
 
@@ -208,7 +243,9 @@ def score_word_lists(
     join on the (trimmed) word plus ``model_key`` columns, and summed back per
     key; carried columns travel with the words, so the rows are not joined
     back a second time. When the rows arrive partitioned by the key and the
-    model is broadcast, the sum needs no shuffle at all.
+    model is broadcast, the sum needs no shuffle at all. With
+    ``hot_word_share`` set, words above that share of all rows are split off
+    and joined by broadcast (``_join_splitting_hot_words``).
     """
     params = header if isinstance(header, ScoreTerms) else ScoreTerms.of(header)
     carry = [c for c in dict.fromkeys([*carry, *model_key]) if c not in key]
@@ -217,7 +254,10 @@ def score_word_lists(
     lookup = T.trim_control("_word") if trim_lookup else F.col("_word")
     exploded = exploded.withColumn("token", lookup)
     model = terms.select("token", *model_key, F.col("spam_count").alias("_s"), F.col("ham_count").alias("_h"))
-    joined = exploded.join(model, ["token", *model_key], "left")
+    if hot_word_share is None:
+        joined = exploded.join(model, ["token", *model_key], "left")
+    else:
+        joined = _join_splitting_hot_words(exploded, model, model_key, hot_word_share)
     aggs = [F.any_value(c).alias(c) for c in carry] + [F.any_value(c).alias(c) for c in (["_unscored"] if flag else [])]
     summed = joined.groupBy(*key).agg(
         *aggs,
@@ -249,7 +289,9 @@ def score_word_lists(
 def score_subjects(subjects: DataFrame, model: CountModel, header: CountHeader | None = None, key: Sequence[str] = KEY) -> DataFrame:
     """Score training subjects: every word counts, empty ones included, looked up trimmed."""
     h = header or model.header_values()
-    scored = score_word_lists(subjects, key, T.words("subject"), model.terms, h, carry=("label",))
+    scored = score_word_lists(
+        subjects, key, T.words("subject"), model.terms, h, carry=("label",), hot_word_share=hot_word_share_for(h)
+    )
     return scored.select(*key, "label", "n_tokens", "log_spam", "log_ham", "prediction")
 
 

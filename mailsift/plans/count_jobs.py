@@ -14,6 +14,7 @@ from mailsift.operators.count_model import (
     CountHeader,
     CountModel,
     ScoreTerms,
+    hot_word_share_for,
     persist_model,
     score_subjects,
     score_word_lists,
@@ -116,6 +117,7 @@ def score_classification_subjects(
     scored = score_word_lists(
         rows, key, T.classification_words("subject"), model.terms, h,
         carry=("subject", *carry), trim_lookup=False, null_when=F.col("subject").isNull(),
+        hot_word_share=hot_word_share_for(h),
     )
     return scored.withColumn("verdict", verdict(F.col("prediction")))
 
