@@ -191,7 +191,10 @@ def training_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training subjects the count model gets wrong, with their text and scores."""
     build = _corpus_model(spark, tables_dir)
     subjects = sj.training_subjects(labeled_messages(spark, tables_dir))
-    scored = cm.score_word_lists(subjects, sj.KEY, T.words("subject"), build.model.terms, build.header, carry=("label", "subject"))
+    scored = cm.score_word_lists(
+        subjects, sj.KEY, T.words("subject"), build.model.terms, build.header, carry=("label", "subject"),
+        hot_word_share=cm.hot_word_share_for(build.header),
+    )
     wrong = scored.where(F.col("prediction") != F.col("label"))
     return wrong.select("msg_id", "line_no", "label", "subject", "log_spam", "log_ham", "prediction")
 

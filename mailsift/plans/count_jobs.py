@@ -162,7 +162,10 @@ def holdout_eval_counts(subjects: DataFrame, percent: int = 70, seed: int = 42)
     split = split_by_percent(subjects, KEY, percent, seed).persist(StorageLevel.MEMORY_AND_DISK)
     model = persist_model(train_count_model(split, F.col("in_train")))
     header = model.header_values()
-    scored = score_word_lists(split, KEY, T.words("subject"), model.terms, header, carry=("label", "in_train"))
+    scored = score_word_lists(
+        split, KEY, T.words("subject"), model.terms, header, carry=("label", "in_train"),
+        hot_word_share=hot_word_share_for(header),
+    )
     rows = scored.select(*KEY, "label", "in_train", "log_spam", "log_ham", "prediction")
     test = rows.where(~F.col("in_train"))
     report = test.agg(
@@ -226,7 +229,10 @@ def kfold_accuracy_counts(subjects: DataFrame, k: int = 5, seed: int = 42) -> tu
         per_fold(lambda h: h.log_prior(True)), per_fold(lambda h: h.log_prior(False)),
         per_fold(lambda h: h.log_denominator(True)), per_fold(lambda h: h.log_denominator(False)),
     )
-    scored = score_word_lists(folded, KEY, T.words("subject"), fold_terms, params, carry=("label",), model_key=("fold",))
+    scored = score_word_lists(
+        folded, KEY, T.words("subject"), fold_terms, params, carry=("label",), model_key=("fold",),
+        hot_word_share=hot_word_share_for(CountHeader(None, None, None, None, vocab_size)),
+    )
     rows = scored.select(*KEY, "fold", "label", "log_spam", "log_ham", "prediction")
     per = rows.groupBy("fold").agg(
         F.count("*").alias("n"),
