@@ -34,3 +34,12 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = catalog.predict_with_counts(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<delivery_id:bigint,content:binary>" in plan
+
+
+def test_message_scan_prunes_columns_and_pushes_filters(spark, data_dir):
+    df = catalog.count_terms(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "content" in line]
+    assert pushed and "IsNotNull(content)" in pushed[0] and "EqualTo(is_dir,true)" in pushed[0]
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "content" in line]
+    assert schemas and all("owner" not in line and "modified_at" not in line for line in schemas)
