@@ -96,19 +96,23 @@ def corpus_entries(
     )
 
 
+def message_candidates(mail_files: DataFrame) -> DataFrame:
+    """Listing rows that can be messages: not sub-folders, with content.
+
+    Applied before anything else, so the Parquet reader (batch or stream)
+    gets both conditions as pushed filters and can skip the other entries.
+    """
+    return mail_files.where(~F.col("is_dir") & F.col("content").isNotNull())
+
+
 def labeled_messages_with_content(
     mail_files: DataFrame,
     corpus_dirs: DataFrame,
     ham_paths: Iterable[str] | None = None,
     spam_paths: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Messages with their folder path and original bytes kept alongside.
-
-    Sub-folders and entries without content can never be messages, so they are
-    filtered first, where the Parquet reader can skip them.
-    """
-    files = mail_files.where(~F.col("is_dir") & F.col("content").isNotNull())
-    entries = corpus_entries(files, corpus_dirs, ham_paths, spam_paths)
+    """Messages with their folder path and original bytes kept alongside."""
+    entries = corpus_entries(message_candidates(mail_files), corpus_dirs, ham_paths, spam_paths)
     return entries.where(F.col("kind") == "message").select(
         "msg_id", decode_utf8("content").alias("raw"), "label", "path", "content", "file_id"
     )

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailsift.operators import count_model as cm
 from mailsift.operators.subjects import tokenize, training_subjects
 from mailsift.plans.count_jobs import PREDICTION_COLUMNS, classification_subject, score_classification_subjects
-from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_columns
+from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_columns, message_candidates
 from mailsift.sources.model_text import HEADER_COLUMNS, TERM_COLUMNS
 from mailsift.sources.storage import is_directory
 
@@ -76,7 +76,7 @@ def ingest_corpus(
     each committed batch in its log, and the checkpoint records the source
     offsets, so after a stop the job neither repeats nor loses files.
     """
-    entries = corpus_entries(listing, corpus_dirs)
+    entries = corpus_entries(message_candidates(listing), corpus_dirs)
     messages = entries.where(F.col("kind") == "message").select(
         "msg_id", F.make_valid_utf8(F.col("content").cast("string")).alias("raw"), "label"
     )
@@ -114,7 +114,7 @@ def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str
     adds nothing twice.
     """
     spark = batch.sparkSession
-    entries = corpus_entries(batch, corpus_dirs).where(F.col("kind") == "message")
+    entries = corpus_entries(message_candidates(batch), corpus_dirs).where(F.col("kind") == "message")
     messages = entries.select("msg_id", F.make_valid_utf8(F.col("content").cast("string")).alias("raw"), "label")
     tokens = tokenize(training_subjects(messages))
     delta_terms = cm.count_terms(tokens)
