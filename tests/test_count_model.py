@@ -210,3 +210,28 @@ def test_hot_word_split_turns_on_for_large_models():
     large = cm.CountHeader(0.5, 0.5, 10, 10, cm.LARGE_MODEL_WORDS + 1)
     assert cm.hot_word_share_for(small) is None
     assert cm.hot_word_share_for(large) == cm.HOT_WORD_SHARE
+
+
+def test_line_numbers_are_exact_across_file_splits(spark, scratch):
+    folder = f"{scratch}/lines"
+    import os
+
+    os.makedirs(folder)
+    expected = []
+    for f in range(2):
+        with open(f"{folder}/part-{f}.txt", "w", encoding="utf-8") as fh:
+            for i in range(3000):
+                text = f"w{f}_{i};{i % 7};{i % 5}"
+                fh.write(text + ("\r\n" if i % 3 == 0 else "\n"))
+                expected.append(text)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        lines = model_text.read_numbered_lines(spark, folder)
+        got = sorted((r.line_no, r.line) for r in lines.collect())
+        splits = lines.rdd.getNumPartitions()
+    finally:
+        spark.conf.set(key, before)
+    assert splits > 4
+    assert got == list(enumerate(expected))
