@@ -51,3 +51,14 @@ def test_hashed_build_and_predict(spark, scratch):
     assert os.path.isdir(f"{scratch}/subjects/class=ham") and os.path.isdir(f"{scratch}/hashed/data")
     rows = _run(spark, ["hashed-predict", "--model", f"{scratch}/hashed", "--input", mail])
     assert len(rows) == 2 and all(r["verdict"] in ("spam", "ham") for r in rows)
+
+
+def test_predict_writes_verdicts_to_parquet(spark, scratch):
+    ham = _folder(scratch, "ham", [t for label, t in FIVE if label == 0])
+    spam = _folder(scratch, "spam", [t for label, t in FIVE if label == 1])
+    mail = _folder(scratch, "mail", ["free money", "no subject here"])
+    _run(spark, ["count-build", "--ham", ham, "--spam", spam, "--model", f"{scratch}/model", "--text", f"{scratch}/model.txt"])
+    printed = _run(spark, ["count-predict", "--model-text", f"{scratch}/model.txt", "--input", mail, "--out", f"{scratch}/verdicts"])
+    assert printed == []
+    rows = spark.read.parquet(f"{scratch}/verdicts").collect()
+    assert len(rows) == 2 and {r.verdict for r in rows} == {"spam"}
