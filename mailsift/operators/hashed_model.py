@@ -40,9 +40,9 @@ def hash_subjects(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES)
 def hash_tokens(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, key: Sequence[str] = ("subject",)) -> DataFrame:
     """Hashed term frequencies of a subject's words (split as the count tokenizer splits).
 
-    One row per key and bucket holding at least one word. When the input is
-    already partitioned by the key (as de-duplicated subjects are), the
-    per-bucket count needs no further shuffle.
+    One row per key and bucket holding at least one word. The count is
+    aggregated partially on each map task, so the shuffle carries one row per
+    key and bucket, not one per word.
     """
     keep = [c for c in ("label",) if c not in key]
     words = subjects.select(*key, *keep, F.explode(T.words("subject")).alias("word"))
