@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import near_duplicates
+from mailsift.llm import decontamination, near_duplicates, packing, toxicity
 from mailsift.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity with a lexicon weighted from the labelled ones."""
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how much of every document is benchmark text."""
+    return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints differ in at most two bits."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 2048 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
