@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import decontamination, near_duplicates, packing, toxicity
+from mailsift.llm import decontamination, html_text, near_duplicates, packing, personal_data, token_counts, toxicity
 from mailsift.tables import read_table
 
 
@@ -15,6 +15,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data, plain and disguised, in every document."""
+    return personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity with a lexicon weighted from the labelled ones."""
     return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
@@ -30,6 +35,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
 
 
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens under a unigram subword vocabulary."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def main_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the article text of every web page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"))

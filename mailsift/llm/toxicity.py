@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from mailsift.llm.characters import INVISIBLE, LOOKALIKE_LETTERS
+
 # Common insults. A word that the labelled documents use differently loses its place.
 INSULTS = (
     "bastard", "clown", "coward", "creep", "cretin", "degenerate", "disgusting", "dumb", "filth", "fool", "garbage",
@@ -33,14 +35,6 @@ INSULTS = (
 INSULT_WEIGHT = 3.0
 EXCEPTIONS = ("trash can", "trash bin", "garbage can", "garbage collection", "garbage collector", "class clown", "clown fish", "guinea pig")
 
-# Letters of other scripts that look like Latin ones.
-LOOKALIKES = {
-    "а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "ӏ": "l", "м": "m", "о": "o",
-    "р": "p", "ԛ": "q", "ѕ": "s", "т": "t", "ѵ": "v", "ԝ": "w", "х": "x", "у": "y", "α": "a", "β": "b", "ε": "e", "ι": "i",
-    "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "σ": "o", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ɡ": "g", "ℓ": "l",
-}
-INVISIBLE = "­​‌‍⁠﻿"
-
 
 def _letters() -> dict[int, str | None]:
     """What each non-ASCII character folds to: accents and full-width forms go by rule."""
@@ -49,9 +43,7 @@ def _letters() -> dict[int, str | None]:
         base = unicodedata.normalize("NFKD", chr(code))[0]
         if base.isascii():
             table[code] = base
-    for odd, plain in LOOKALIKES.items():
-        table[ord(odd)] = table[ord(odd.upper()[0])] = plain
-    return table
+    return table | {ord(odd): plain for odd, plain in LOOKALIKE_LETTERS.items()}
 
 
 FOLDED = _letters()
