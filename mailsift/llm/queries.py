@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import decontamination, html_text, near_duplicates, packing, personal_data, token_counts, toxicity
+from mailsift.llm import decontamination, fingerprints, html_text, near_duplicates, packing, personal_data, token_counts, toxicity
 from mailsift.tables import read_table
 
 
@@ -25,6 +25,11 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document, compare it with an edited copy and count documents like it."""
+    return fingerprints.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how much of every document is benchmark text."""
     return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
