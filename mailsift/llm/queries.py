@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.llm import decontamination, fingerprints, html_text, near_duplicates, packing, personal_data, token_counts, toxicity
+from mailsift.llm import decontamination, fingerprints, html_text, lm_scores, near_duplicates, packing, personal_data, secret_scan, token_counts, toxicity
 from mailsift.tables import read_table
 
 
@@ -25,11 +25,26 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a subword model learned from four fifths of them.
+
+    The fifth kept out is told by the CRC-32 of the id; ``held_out`` marks it.
+    """
+    held_out = toxicity.in_fold("doc_id", 1)
+    scores = lm_scores.lm_scores(read_table(spark, tables_dir, "documents"), ~held_out, tokenizer_file("piece_bpe_32k.model"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document, compare it with an edited copy and count documents like it."""
     return fingerprints.similar_documents(read_table(spark, tables_dir, "documents"))
 
 
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find possible secrets in every document and tell real ones from look-alikes."""
+    return secret_scan.find_secrets(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how much of every document is benchmark text."""
     return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
