@@ -51,15 +51,15 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed bigint) of every row of ``docs``."""
+    """``doc_id``, ``bits`` (the fingerprint as a signed bigint) and ``text_key`` of every row of ``docs``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([simhash(x.as_py(), shingle_words) for x in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64)), batch.column(2)], names=["doc_id", "bits", "text_key"])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(vote, "doc_id bigint, bits bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_key"))
+    return rows.mapInArrow(vote, "doc_id bigint, bits bigint, text_key bigint")
 
 
 def chain_budgets(max_distance: int) -> list[int]:
@@ -167,6 +167,16 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     return found.filter("bits is null").select("a", "b").union(balls.filter(hub.isNotNull()).select(hub.alias("a"), F.explode("nodes").alias("b")).filter("a <> b"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, and of each fingerprint its group (``root``) and first document."""
+    marked = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    first = marked.groupBy("bits").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("one"))
+    first = stored(first, "distinct-fingerprints")
+    found = connected_components(fingerprint_links(first.select("bits", F.col("bits").alias("node")), max_distance))
+    roots = first.join(found.withColumnRenamed("node", "bits"), "bits", "left")
+    return marked, roots.withColumn("root", F.coalesce("component", "bits")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -179,8 +189,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     id is kept; its group is named by the other members, or null if there are none. An
     empty table gives no rows. Other columns of ``docs`` are ignored.
     """
-    marked = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    first = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    component = connected_components(fingerprint_links(first.filter("node is not null"), max_distance))
-    groups = first.join(component, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    marked, roots = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    names = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    groups = roots.select("bits", "root").join(names, "root").drop("root")
     return marked.join(groups, "bits", "left").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with one row left of each group of near duplicates: that of the smallest ``doc_id``.
+
+    Of rows with the same id, one text stays, and of repeated rows, one row. All columns stay.
+    """
+    _, roots = _grouped(docs, shingle_words, max_distance, "doc_id", "text")
+    kept = roots.groupBy("root").agg(F.min("one").alias("one")).select(F.col("one.doc_id").alias("__id"), F.col("one.text_key").alias("__kept"))
+    keyed = docs.withColumn("__key", F.xxhash64("text"))
+    same = (F.col("__key") == F.col("__kept")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("__id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["__key", "doc_id"]).drop("__key")
