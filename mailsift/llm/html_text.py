@@ -138,16 +138,18 @@ def measure(nodes: list[Node]) -> None:
 
 
 def _content(nodes: list[Node]) -> tuple[Node, set[Node]]:
-    """The subtree that holds the main text, and the nodes on the way to its dense parts."""
+    """The subtree that holds the main text, and those of its children that are dense."""
     best = max(nodes, key=lambda n: n.total)  # of equals, the outer one
     while best.parent and not any(isinstance(c, Node) and c.name in BLOCKS for c in best.children):
         best = best.parent  # a lone paragraph: its heading stands beside it
-    threshold, node = best.density, best
+    threshold, node, marked = best.density, best, None
     while node:
+        marked = marked or (node if node.name in ("article", "main") else None)
         threshold, node = min(threshold, node.density), node.parent
-    dense = [n for n in nodes if n.density >= threshold and n.parent is best.parent]
-    top = best if len(dense) == 1 else best.parent or best
-    return top, set(dense)
+    if marked:  # the page itself says where the article begins and ends
+        return marked, set()
+    dense = {n for n in nodes if n.density >= threshold and n.parent is best.parent}
+    return (best if len(dense) == 1 else best.parent or best), dense
 
 
 def main_text(html: str | None) -> str:
