@@ -35,8 +35,8 @@ def storage_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
     folder), so that written tables and stream checkpoints live on storage
     every executor can reach. In local mode with neither set, a fresh
-    temporary folder is made and set as the checkpoint folder; on a cluster
-    an unset folder is an error.
+    temporary folder is made and set as the context's checkpoint folder; on a
+    cluster an unset folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -46,10 +46,8 @@ def storage_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder; written tables and "
             "stream checkpoints are kept under it"
         )
-    root = tempfile.mkdtemp(prefix="mailsift-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mailsift-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -40,9 +40,28 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Well-formed UTF-8 sequences of two, three and four bytes, each byte as the Latin-1 character of its value.
+_TWO = r"[\xC2-\xDF][\x80-\xBF]"
+_THREE = r"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+_FOUR = r"(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
+# A byte in none of them: no sequence starts at it, nor one, two or three bytes before it and reaches it.
+STRAY_BYTE = (
+    rf"(?!{_TWO}|{_THREE}|{_FOUR})[\xC0-\xFF]"
+    rf"|(?<!(?={_TWO}|{_THREE}|{_FOUR})[\xC2-\xF4])(?<!(?={_THREE}|{_FOUR})[\xE0-\xF4][\x80-\xBF])"
+    rf"(?<!(?={_FOUR})[\xF0-\xF4][\x80-\xBF]{{2}})[\x80-\xBF]"
+)
+# The three bytes of U+FFFD, likewise.
+REPLACEMENT_BYTES = "\u00ef\u00bf\u00bd"
+
+
 def decode_utf8(content: Column | str) -> Column:
-    """Decode binary content as UTF-8; invalid bytes become U+FFFD, nothing fails."""
-    return F.make_valid_utf8(col(content).cast("string"))
+    """Decode binary content as UTF-8; each byte outside a valid sequence becomes U+FFFD.
+
+    Only content that isn't valid is searched for stray bytes.
+    """
+    text = col(content).cast("string")
+    mended = F.regexp_replace(F.decode(col(content), "ISO-8859-1"), STRAY_BYTE, REPLACEMENT_BYTES)
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def is_valid_utf8(content: Column | str) -> Column:

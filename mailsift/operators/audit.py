@@ -72,7 +72,7 @@ def duplicate_members(messages: DataFrame) -> DataFrame:
     """
     keyed = messages.select(
         "msg_id", "label", F.sha2(F.col("content"), 256).alias("_digest"), F.octet_length("content").alias("_len")
-    )
+    ).persist()  # read by both sides of the join; digests are small
     sets = keyed.groupBy("_digest", "_len").agg(F.min("msg_id").alias("group_id"), F.count("*").alias("n_copies"))
     return keyed.join(sets.where(F.col("n_copies") >= 2), ["_digest", "_len"]).select("group_id", "msg_id", "label", "n_copies")
 

@@ -28,11 +28,6 @@ from mailsift.functions import text as T
 from mailsift.operators.subjects import KEY, tokenize
 
 HEADER_COLUMNS = ("p_ham", "p_spam", "spam_types", "ham_types", "vocab_size")
-# Above this many words a model is scored with hot words split off (see
-# ``split_hot_words``); below it Spark may broadcast the whole model.
-LARGE_MODEL_WORDS = 2_000_000
-# Words making up at least this share of all scored words count as hot.
-HOT_WORD_SHARE = 0.01
 TERM_COLUMNS = ("token", "spam_count", "ham_count")
 
 
@@ -64,10 +59,14 @@ class CountHeader:
 
 @dataclass
 class CountModel:
-    """Term counts (token, spam_count, ham_count) and a one-row header table."""
+    """Term counts (token, spam_count, ham_count) and a one-row header table.
+
+    A model fresh from training also has its vocabulary, from which the header follows.
+    """
 
     terms: DataFrame
     header: DataFrame
+    vocabulary: DataFrame | None = None
 
     def header_values(self) -> CountHeader:
         row = self.header.first()
@@ -132,8 +131,8 @@ def train_count_model(subjects: DataFrame, in_train: Column | None = None) -> Co
     tokens = tokenize(subjects)
     train_tokens = tokens if in_train is None else tokenize(subjects.where(in_train))
     terms = count_terms(train_tokens)
-    header = class_priors(vocabulary_sizes(terms, build_vocabulary(tokens)))
-    return CountModel(terms, header)
+    vocabulary = build_vocabulary(tokens)
+    return CountModel(terms, class_priors(vocabulary_sizes(terms, vocabulary)), vocabulary)
 
 
 def persist_model(model: CountModel) -> CountModel:
@@ -142,10 +141,10 @@ def persist_model(model: CountModel) -> CountModel:
 
 
 def term_likelihoods(model: CountModel, header: CountHeader | None = None) -> DataFrame:
-    """Smoothed weight of each model word per class."""
+    """Smoothed weight of each model word per class; null if a size it needs is missing."""
     h = header or model.header_values()
-    spam_den = F.lit(None).cast("double") if h.spam_types is None else F.lit(float(h.spam_types + h.vocab_size))
-    ham_den = F.lit(None).cast("double") if h.ham_types is None else F.lit(float(h.ham_types + h.vocab_size))
+    spam_den = (F.lit(h.spam_types) + F.lit(h.vocab_size)).cast("double")
+    ham_den = (F.lit(h.ham_types) + F.lit(h.vocab_size)).cast("double")
     return model.terms.select(
         "token",
         F.try_divide(F.col("spam_count") + 1, spam_den).alias("p_spam_term"),
@@ -166,35 +165,6 @@ def lookup_term_counts(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def hot_word_share_for(header: CountHeader) -> float | None:
-    """The hot-word share to split off when scoring with a model, or None for a plain join.
-
-    The header's vocabulary size bounds the number of model words and is
-    already on the driver, so the decision costs no job.
-    """
-    large = header.vocab_size is not None and header.vocab_size > LARGE_MODEL_WORDS
-    return HOT_WORD_SHARE if large else None
-
-
-def _join_splitting_hot_words(words: DataFrame, model: DataFrame, model_key: Sequence[str], share: float) -> DataFrame:
-    """Left join of words onto a large model, with frequent words split off.
-
-    ``freqItems`` finds, in one pass with bounded memory, every word making up
-    at least ``share`` of the rows; there are at most 1/share of them, so
-    their model rows are a bounded table and are broadcast. The rows of those
-    words never enter the shuffle, so no single task receives a word that
-    carries a large share of all rows; every other word joins by shuffle.
-    """
-    found = words.stat.freqItems(["token"], share).first()
-    hot = [w for w in (found[0] if found else []) if w is not None]
-    if not hot:
-        return words.join(model, ["token", *model_key], "left")
-    is_hot = F.col("token").isin(hot)
-    hot_rows = words.where(is_hot).join(F.broadcast(model.where(is_hot)), ["token", *model_key], "left")
-    cold_rows = words.where(F.col("token").isNull() | ~is_hot).join(model.where(~is_hot), ["token", *model_key], "left")
-    return hot_rows.unionByName(cold_rows)
-
-
 def _lit_double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
@@ -232,20 +202,19 @@ def score_word_lists(
     trim_lookup: bool = True,
     null_when: Column | None = None,
     model_key: Sequence[str] = (),
-    hot_word_share: float | None = None,
 ) -> DataFrame:
     """Score each row's list of words with a count model.
 
     One row per input row: key, carried columns, n_tokens, log_spam, log_ham,
-    prediction (1 only if log_spam > log_ham). Rows whose word list is empty
+    prediction and verdict (see ``classify``). Rows whose word list is empty
     score their log priors; ``null_when`` marks rows that get null counts,
-    scores and prediction. The words are exploded, looked up with one left
+    scores and prediction. A header value that is missing makes the scores null. The words are exploded, looked up with one left
     join on the (trimmed) word plus ``model_key`` columns, and summed back per
     key; carried columns travel with the words, so the rows are not joined
-    back a second time. When the rows arrive partitioned by the key and the
-    model is broadcast, the sum needs no shuffle at all. With
-    ``hot_word_share`` set, words above that share of all rows are split off
-    and joined by broadcast (``_join_splitting_hot_words``).
+    back a second time. They depend on the key, and grouping by them too keeps
+    text out of the aggregation buffer. When the rows arrive partitioned by the
+    key and the model is broadcast, the sum needs no shuffle at all. Otherwise
+    adaptive execution splits the partitions of very frequent words.
     """
     params = header if isinstance(header, ScoreTerms) else ScoreTerms.of(header)
     carry = [c for c in dict.fromkeys([*carry, *model_key]) if c not in key]
@@ -254,13 +223,8 @@ def score_word_lists(
     lookup = T.trim_control("_word") if trim_lookup else F.col("_word")
     exploded = exploded.withColumn("token", lookup)
     model = terms.select("token", *model_key, F.col("spam_count").alias("_s"), F.col("ham_count").alias("_h"))
-    if hot_word_share is None:
-        joined = exploded.join(model, ["token", *model_key], "left")
-    else:
-        joined = _join_splitting_hot_words(exploded, model, model_key, hot_word_share)
-    aggs = [F.any_value(c).alias(c) for c in carry] + [F.any_value(c).alias(c) for c in (["_unscored"] if flag else [])]
-    summed = joined.groupBy(*key).agg(
-        *aggs,
+    joined = exploded.join(model, ["token", *model_key], "left")
+    summed = joined.groupBy(*key, *carry, *(["_unscored"] if flag else [])).agg(
         F.count("_word").cast("int").alias("n_tokens"),
         F.coalesce(F.sum(F.log1p(F.coalesce("_s", F.lit(0)))), F.lit(0.0)).alias("_ls"),
         F.coalesce(F.sum(F.log1p(F.coalesce("_h", F.lit(0)))), F.lit(0.0)).alias("_lh"),
@@ -268,30 +232,18 @@ def score_word_lists(
     n = F.col("n_tokens")
     log_spam = params.log_prior_spam + F.col("_ls") - n * params.log_den_spam
     log_ham = params.log_prior_ham + F.col("_lh") - n * params.log_den_ham
-    prediction = F.when(log_spam > log_ham, 1).otherwise(0)
     if flag:
-        unscored = F.col("_unscored")
-        n_out = F.when(unscored, F.lit(None)).otherwise(n)
-        log_spam = F.when(unscored, F.lit(None)).otherwise(log_spam)
-        log_ham = F.when(unscored, F.lit(None)).otherwise(log_ham)
-        prediction = F.when(unscored, F.lit(None)).otherwise(prediction)
-    else:
-        n_out = n
-    return summed.select(
-        *key, *carry,
-        n_out.cast("int").alias("n_tokens"),
-        log_spam.cast("double").alias("log_spam"),
-        log_ham.cast("double").alias("log_ham"),
-        prediction.cast("int").alias("prediction"),
-    )
+        scored = ~F.col("_unscored")
+        n, log_spam, log_ham = F.when(scored, n), F.when(scored, log_spam), F.when(scored, log_ham)
+    return classify(summed.select(
+        *key, *carry, n.cast("int").alias("n_tokens"), log_spam.cast("double").alias("log_spam"), log_ham.cast("double").alias("log_ham")
+    ))
 
 
 def score_subjects(subjects: DataFrame, model: CountModel, header: CountHeader | None = None, key: Sequence[str] = KEY) -> DataFrame:
     """Score training subjects: every word counts, empty ones included, looked up trimmed."""
     h = header or model.header_values()
-    scored = score_word_lists(
-        subjects, key, T.words("subject"), model.terms, h, carry=("label",), hot_word_share=hot_word_share_for(h)
-    )
+    scored = score_word_lists(subjects, key, T.words("subject"), model.terms, h, carry=("label",))
     return scored.select(*key, "label", "n_tokens", "log_spam", "log_ham", "prediction")
 
 

@@ -26,8 +26,6 @@ from mailsift.functions import text as T
 
 DEFAULT_NUM_FEATURES = 100
 MODEL_COLUMNS = ("label", "bucket", "log_prior", "log_theta")
-# Largest model, in label x bucket cells, that is held on the driver for scoring.
-MAX_MODEL_CELLS = 1 << 20
 
 
 def hash_subjects(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
@@ -98,14 +96,17 @@ class HashedModel:
     def arrays(self) -> tuple[dict[int, float], dict[int, list[float]]]:
         """Priors and per-label theta arrays (bucket 0 first), collected once and kept.
 
-        The table has at most labels x num_features rows; a table with more
-        than MAX_MODEL_CELLS rows is refused rather than pulled to the driver.
+        A model has a row for each label and bucket, so its size is set by the
+        number of features. A table that differs from that is refused before
+        anything is collected.
         """
         if self._arrays is not None:
             return self._arrays
-        rows = self.table.select(*MODEL_COLUMNS).limit(MAX_MODEL_CELLS + 1).collect()
-        if len(rows) > MAX_MODEL_CELLS:
-            raise ValueError(f"hashed model has more than {MAX_MODEL_CELLS} cells")
+        outside = F.col("label").isNull() | ~F.col("label").isin(0, 1) | ~F.col("bucket").between(0, self.num_features - 1)
+        n, labels, odd = self.table.agg(F.count(F.lit(1)), F.count_distinct("label"), F.count_if(outside)).first()
+        if n != labels * self.num_features or odd:
+            raise ValueError(f"a hashed model has {self.num_features} rows for each of the labels 0 and 1; this one has {n} for {labels}")
+        rows = self.table.select(*MODEL_COLUMNS).collect()
         priors: dict[int, float] = {}
         theta: dict[int, list[float]] = {}
         for row in rows:

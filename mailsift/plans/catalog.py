@@ -39,8 +39,7 @@ def _messages_with_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training subjects, persisted: several queries read them more than once."""
-    return sj.training_subjects(labeled_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return sj.training_subjects(labeled_messages(spark, tables_dir))
 
 
 def _count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +47,12 @@ def _count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """De-duplicated subjects, persisted: fits and features read them more than once."""
-    return hashed_jobs.deduplicated_subjects(labeled_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return hashed_jobs.deduplicated_subjects(labeled_messages(spark, tables_dir))
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """Rows that a query's plan reads more than once, kept until the session clears its cache."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def legacy_count_model(spark: SparkSession, tables_dir: str) -> cm.CountModel:
@@ -149,7 +152,7 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct spam words, ham words and vocabulary entries of the count model."""
-    tokens = _count_tokens(spark, tables_dir)
+    tokens = sj.tokenize(_kept(_training_subjects(spark, tables_dir)))
     return cm.vocabulary_sizes(cm.count_terms(tokens), cm.build_vocabulary(tokens))
 
 
@@ -193,7 +196,6 @@ def training_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     subjects = sj.training_subjects(labeled_messages(spark, tables_dir))
     scored = cm.score_word_lists(
         subjects, sj.KEY, T.words("subject"), build.model.terms, build.header, carry=("label", "subject"),
-        hot_word_share=cm.hot_word_share_for(build.header),
     )
     wrong = scored.where(F.col("prediction") != F.col("label"))
     return wrong.select("msg_id", "line_no", "label", "subject", "log_spam", "log_ham", "prediction")
@@ -242,13 +244,13 @@ def diff_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded exact permutation of the training subjects."""
-    ranked = splits.shuffle_rows(_training_subjects(spark, tables_dir), sj.KEY, seed=42)
+    ranked = splits.shuffle_rows(_kept(_training_subjects(spark, tables_dir)), sj.KEY, seed=42)
     return ranked.select("msg_id", "line_no", "label", "rank")
 
 
 def split_by_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An exact seeded 70/30 split of the training subjects."""
-    split = splits.split_by_percent(_training_subjects(spark, tables_dir), sj.KEY, percent=70, seed=42)
+    split = splits.split_by_percent(_kept(_training_subjects(spark, tables_dir)), sj.KEY, percent=70, seed=42)
     return split.select("msg_id", "line_no", "label", "in_train")
 
 
@@ -286,13 +288,13 @@ def hash_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial naive Bayes over hashed words of all de-duplicated subjects."""
-    dedup = _dedup(spark, tables_dir)
+    dedup = _kept(_dedup(spark, tables_dir))
     return hm.fit_multinomial(hm.hash_tokens(dedup), dedup)
 
 
 def fit_multinomial_subject_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial naive Bayes with each whole de-duplicated subject as one hashed term."""
-    dedup = _dedup(spark, tables_dir)
+    dedup = _kept(_dedup(spark, tables_dir))
     return hm.fit_multinomial(hm.hash_subjects(dedup), dedup)
 
 
@@ -401,7 +403,9 @@ def train_and_predict_hashed_words(spark: SparkSession, tables_dir: str) -> Data
 def write_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicated subjects written as text in one folder per class, read back."""
     target = new_run_folder(spark, "subjects")
-    sinks.write_subjects(_dedup(spark, tables_dir), target)
+    subjects = _kept(_dedup(spark, tables_dir))
+    sinks.write_subjects(subjects, target)
+    subjects.unpersist()
     return sinks.read_subjects(spark, target)
 
 
@@ -495,12 +499,12 @@ def quarantine_unparseable_messages(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimates of the count model's three sizes."""
-    return approx.approx_vocabulary_sizes(_count_tokens(spark, tables_dir))
+    return approx.approx_vocabulary_sizes(sj.tokenize(_kept(_training_subjects(spark, tables_dir))))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent trimmed words of the training subjects with their counts."""
-    return approx.frequent_terms(_count_tokens(spark, tables_dir))
+    return approx.frequent_terms(sj.tokenize(_kept(_training_subjects(spark, tables_dir))))
 
 
 def approx_distinct_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -577,11 +581,9 @@ def windowed_spam_counts_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def kfold_fold_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per fold of the five-fold cross-validation: rows, correct rows, accuracy and the mean accuracy."""
+    """Per fold of the five-fold cross-validation: rows, accuracy and the mean accuracy of all folds."""
     _, per_fold = count_jobs.kfold_accuracy_counts(_training_subjects(spark, tables_dir), k=5, seed=42)
-    return per_fold.select(
-        "fold", "n", "accuracy", F.avg("accuracy").over(Window.partitionBy()).alias("mean_accuracy")
-    )
+    return per_fold
 
 
 def holdout_accuracy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

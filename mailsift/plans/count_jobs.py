@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
@@ -14,12 +14,10 @@ from mailsift.operators.count_model import (
     CountHeader,
     CountModel,
     ScoreTerms,
-    hot_word_share_for,
     persist_model,
     score_subjects,
     score_word_lists,
     train_count_model,
-    verdict,
 )
 from mailsift.operators.splits import assign_folds, split_by_percent
 from mailsift.operators.subjects import KEY, tokenize, training_subjects
@@ -117,9 +115,8 @@ def score_classification_subjects(
     scored = score_word_lists(
         rows, key, T.classification_words("subject"), model.terms, h,
         carry=("subject", *carry), trim_lookup=False, null_when=F.col("subject").isNull(),
-        hot_word_share=hot_word_share_for(h),
     )
-    return scored.withColumn("verdict", verdict(F.col("prediction")))
+    return scored
 
 
 def predict_with_counts(
@@ -164,7 +161,6 @@ def holdout_eval_counts(subjects: DataFrame, percent: int = 70, seed: int = 42)
     header = model.header_values()
     scored = score_word_lists(
         split, KEY, T.words("subject"), model.terms, header, carry=("label", "in_train"),
-        hot_word_share=hot_word_share_for(header),
     )
     rows = scored.select(*KEY, "label", "in_train", "log_spam", "log_ham", "prediction")
     test = rows.where(~F.col("in_train"))
@@ -231,11 +227,10 @@ def kfold_accuracy_counts(subjects: DataFrame, k: int = 5, seed: int = 42) -> tu
     )
     scored = score_word_lists(
         folded, KEY, T.words("subject"), fold_terms, params, carry=("label",), model_key=("fold",),
-        hot_word_share=hot_word_share_for(CountHeader(None, None, None, None, vocab_size)),
     )
     rows = scored.select(*KEY, "fold", "label", "log_spam", "log_ham", "prediction")
     per = rows.groupBy("fold").agg(
         F.count("*").alias("n"),
         F.try_divide(F.count_if(F.col("prediction") == F.col("label")).cast("double"), F.count("*")).alias("accuracy"),
     )
-    return rows, per
+    return rows, per.withColumn("mean_accuracy", F.avg("accuracy").over(Window.partitionBy()))  # k rows

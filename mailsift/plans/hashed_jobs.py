@@ -16,7 +16,6 @@ from mailsift.operators.hashed_model import (
     HashedModel,
     fit_multinomial,
     hash_subjects,
-    hash_tokens,
     predict_from_buckets,
     word_buckets,
 )
@@ -42,7 +41,8 @@ def fit_word_model(subjects: DataFrame, num_features: int = DEFAULT_NUM_FEATURES
     too, as it is read for scoring and for saving.
     """
     subjects = subjects.persist(StorageLevel.MEMORY_AND_DISK)
-    features = hash_tokens(subjects, num_features)
+    # The fit adds up frequencies per label and bucket; adding them up per subject first would only cost a shuffle.
+    features = subjects.select("label", F.explode(word_buckets("subject", num_features)).alias("bucket"), F.lit(1).alias("tf"))
     table = fit_multinomial(features, subjects, smoothing, num_features)
     return HashedModel(table.persist(StorageLevel.MEMORY_AND_DISK), num_features)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import decode_utf8
+from mailsift.sources.storage import empty_files
 
 SPAM, HAM = 1, 0
 MESSAGE_COLUMNS = ("msg_id", "raw", "label")
@@ -34,27 +35,6 @@ def entry_kind(is_dir: Column, name: Column, content: Column) -> Column:
     )
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that yields fewer partitions than the cluster has cores.
-
-    Mail files are few, large rows whose line parsing is CPU-bound; a small
-    listing stored as one Parquet row group is otherwise parsed by a single
-    task. A large listing already has at least one split per core and is left
-    as it is, so at scale this adds no shuffle. Streams are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the scan's partitions (remote clients) keep the scan as it is.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _folder_label(path: Column, mail_class: Column, ham_paths, spam_paths) -> Column:
     if ham_paths is None and spam_paths is None:
         return F.when(mail_class == "spam", F.lit(SPAM)).when(mail_class == "ham", F.lit(HAM))
@@ -85,7 +65,7 @@ def corpus_entries(
         "dir_id", "path", "mail_class",
         _folder_label(F.col("path"), F.col("mail_class"), ham_paths, spam_paths).cast("int").alias("label"),
     ).where(F.col("label").isNotNull())
-    files = spread_small_scan(mail_files.select("file_id", "dir_id", "name", "is_dir", "content", "modified_at", "owner"))
+    files = mail_files.select("file_id", "dir_id", "name", "is_dir", "content", "modified_at", "owner")
     joined = files.join(dirs, "dir_id")
     return joined.select(
         "file_id", "path", "mail_class", "name",
@@ -146,7 +126,8 @@ def scan_corpus_folders(spark: SparkSession, ham_dirs: Iterable[str], spam_dirs:
 
     Each folder is read non-recursively with the ``binaryFile`` source; Spark's
     listing skips names starting with '.' or '_', sub-folder contents are left
-    out and empty files are dropped. ``msg_id`` is the file's full path.
+    out and empty files are dropped. ``msg_id`` is the file's full path. A folder
+    without files gives no messages; one that doesn't exist is an error.
     """
     sides = []
     for folders in (spam_dirs, ham_dirs):
@@ -176,7 +157,7 @@ def _path_part(path: str) -> str:
 
 def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Files directly inside one folder; entries of its sub-folders are left out."""
-    files = spark.read.format("binaryFile").load(folder + "/*")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     name = F.substring_index(F.col("path"), "/", -1)
     parent = F.expr("substring(path, 1, length(path) - length(substring_index(path, '/', -1)) - 1)")
     parent_part = F.regexp_replace(F.regexp_replace(parent, _SCHEME, ""), r"\A/+", "/")
@@ -204,22 +185,26 @@ def incoming_columns(incoming_mail: DataFrame) -> DataFrame:
 def drop_redeliveries(df: DataFrame) -> DataFrame:
     """One row per delivery_id; rows sharing a delivery_id are identical copies.
 
-    Implemented as an aggregation, so each map task drops its local repeats
-    before the shuffle on delivery_id.
+    Equal rows are dropped as a whole, so all columns are grouping keys and the
+    aggregation hashes them. Each map task drops its local repeats first.
     """
-    return df.dropDuplicates(["delivery_id"])
+    return df.distinct()
 
 
 def scan_messages(incoming_mail: DataFrame) -> DataFrame:
-    """Incoming deliveries to classify, one row per distinct delivery."""
-    return drop_redeliveries(incoming_columns(incoming_mail))
+    """Incoming deliveries to classify, one row per distinct delivery.
+
+    Rows carry whole messages, so they are dealt by delivery_id first: one
+    shuffle and one sort, and no message is a grouping key.
+    """
+    return incoming_columns(incoming_mail).repartition("delivery_id").dropDuplicates(["delivery_id"])
 
 
 def scan_message_files(spark: SparkSession, path: str) -> DataFrame:
-    """Mail to classify from a file, folder or glob; ``msg_id`` is the file path."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.where(F.col("length") > 0).select(
-        F.col("path").alias("msg_id"),
-        decode_utf8("content").alias("raw"),
-        F.lit(None).cast("int").alias("label"),
-    )
+    """Mail to classify from a file, folder or glob; ``msg_id`` is the file path.
+
+    Empty files keep their row: they are mail without a subject.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", decode_utf8("content").alias("raw"))
+    empty = spark.createDataFrame([(name, "") for name in empty_files(spark, path)], "path string, raw string")
+    return files.unionByName(empty).select(F.col("path").alias("msg_id"), "raw", F.lit(None).cast("int").alias("label"))

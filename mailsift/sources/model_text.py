@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as St
 
 from mailsift.functions.text import trim_control
-from mailsift.operators.count_model import HEADER_COLUMNS, TERM_COLUMNS, CountHeader, CountModel
+from mailsift.operators.count_model import HEADER_COLUMNS, TERM_COLUMNS, CountHeader, CountModel, class_priors, vocabulary_sizes
+from mailsift.sources.storage import write_single_file
 
 HEADER_LINES = 5
 DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -41,7 +42,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("_file", "_start").agg(F.min("_id").alias("_first_id"), F.count("*").alias("_n"))
     before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_start", "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = raw.join(F.broadcast(offsets), ["_file", "_start"])
+    numbered = raw.join(offsets, ["_file", "_start"])
     return numbered.select(
         (F.col("_offset") + F.col("_id") - F.col("_first_id")).cast("long").alias("line_no"), "line"
     )
@@ -108,7 +109,7 @@ def load_count_model_lines(lines: DataFrame) -> CountModel:
 
 
 def load_count_model_text(spark: SparkSession, path: str) -> CountModel:
-    """A count model from a text file (or a folder holding its one part file)."""
+    """A count model from a text file."""
     return load_count_model_lines(read_numbered_lines(spark, path))
 
 
@@ -167,24 +168,25 @@ def model_text_lines(model: CountModel, header: CountHeader | None = None) -> Da
 
 
 def save_count_model_text(model: CountModel, path: str, header: CountHeader | None = None) -> None:
-    """Write the model as one text file under ``path``, replacing an earlier one.
+    """Write the model as the one text file ``path``, replacing an earlier one.
 
-    The layout is a single file, so one task sorts and writes all lines.
+    The layout is a single ordered file, so one task sorts and writes all lines.
     """
     lines = model_text_lines(model, header)
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("_section", "_pos", "_token")
-        .select("line")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    write_single_file(lines.repartition(1).sortWithinPartitions("_section", "_pos", "_token").select("line"), path)
 
 
 def save_count_model_tables(model: CountModel, path: str) -> None:
-    """Store term counts and header as Parquet tables, replacing an earlier model."""
+    """Store term counts and header as Parquet tables, replacing an earlier model.
+
+    The header of a freshly trained model is derived from the stored terms, which spares
+    counting the words again.
+    """
     model.terms.select(*TERM_COLUMNS).write.mode("overwrite").parquet(f"{path}/terms")
-    model.header.select(*HEADER_COLUMNS).write.mode("overwrite").parquet(f"{path}/header")
+    header = model.header
+    if model.vocabulary is not None:
+        header = class_priors(vocabulary_sizes(model.terms.sparkSession.read.parquet(f"{path}/terms"), model.vocabulary))
+    header.select(*HEADER_COLUMNS).write.mode("overwrite").parquet(f"{path}/header")
 
 
 def load_count_model_tables(spark: SparkSession, path: str) -> CountModel:

@@ -10,27 +10,23 @@ from pyspark.sql import functions as F
 from mailsift.functions.text import utc_day
 
 
-def class_name(label):
-    return F.when(label == 1, F.lit("spam")).when(label == 0, F.lit("ham"))
+CLASS_FOLDERS = {"ham": 0, "spam": 1}
 
 
 def write_subjects(subjects: DataFrame, path: str) -> None:
-    """One text line per subject, in one sub-folder per class, replacing earlier output.
+    """One text line per subject, in the sub-folders ``ham`` and ``spam``, replacing earlier output.
 
-    Sub-folders are ``class=ham`` and ``class=spam``, so reading the folder
-    back yields a ``class`` column. Each task writes its own files; there is
-    no single-writer step.
+    Both are always written, so a class without subjects leaves an empty folder.
+    Each task writes its own files; there is no single-writer step.
     """
-    (
-        subjects.select("subject", class_name(F.col("label")).alias("class"))
-        .write.mode("overwrite")
-        .partitionBy("class")
-        .text(path)
-    )
+    for name, label in CLASS_FOLDERS.items():
+        subjects.where(F.col("label") == label).select("subject").write.mode("overwrite").text(f"{path}/{name}")
 
 
 def read_subjects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("value").alias("subject"), "class")
+    """The subjects written by :func:`write_subjects`, with their ``class``."""
+    ham, spam = (spark.read.text(f"{path}/{name}").select(F.col("value").alias("subject"), F.lit(name).alias("class")) for name in CLASS_FOLDERS)
+    return ham.unionByName(spam)
 
 
 def write_predictions_by_day(predictions: DataFrame, path: str) -> None:

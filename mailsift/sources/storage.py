@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _status(spark: SparkSession, path: str):
@@ -12,6 +14,44 @@ def _status(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def write_single_file(lines: DataFrame, path: str) -> None:
+    """Write a one-column DataFrame of one partition as one text file at ``path``.
+
+    An earlier file there is replaced in one step, so readers see the old or the new one.
+    """
+    fs, target = _status(lines.sparkSession, path)
+    jvm = lines.sparkSession.sparkContext._jvm
+    parts = f"{path}.parts-{uuid.uuid4().hex}"
+    lines.write.text(parts)
+    (part,) = [s.getPath() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{parts}/part-*"))]
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = lines.sparkSession.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), lines.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    context.rename(context.makeQualified(part), context.makeQualified(target), options)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)  # made above
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers n for which ``path`` has a completely written folder ``<prefix><n>``, rising."""
+    fs, pattern = _status(spark, f"{path}/{prefix}*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return sorted(int(s.getPath().getParent().getName().removeprefix(prefix)) for s in found)
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Files without content that ``path`` (a file, folder or glob) names, which Spark's readers skip."""
+    fs, pattern = _status(spark, path)
+    found = [f for s in fs.globStatus(pattern) or [] for f in (fs.listStatus(s.getPath()) if s.isDirectory() else [s])]
+    return [f.getPath().toString() for f in found if not f.getLen() and f.isFile() and f.getPath().getName()[0] not in "._"]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself."""
+    fs, folder = _status(spark, path)
+    fs.delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath))

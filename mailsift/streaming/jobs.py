@@ -27,30 +27,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailsift.functions.text import decode_utf8
 from mailsift.operators import count_model as cm
 from mailsift.operators.subjects import tokenize, training_subjects
 from mailsift.plans.count_jobs import PREDICTION_COLUMNS, classification_subject, score_classification_subjects
 from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_columns, message_candidates
 from mailsift.sources.model_text import HEADER_COLUMNS, TERM_COLUMNS
-from mailsift.sources.storage import is_directory
+from mailsift.sources.storage import delete_folder, is_directory, numbered_folders
 
 # A bounded-state choice for ``lateness``: a 3-day lateness bound plus a day of
 # slack, so a row exactly at the bound is never taken as late.
 BOUNDED_LATENESS = "4 days"
+KEPT_SNAPSHOTS = 3
 
 
 def stream_parquet_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table under ``folder`` read as a stream, with the schema of its files.
 
     A table stored as a folder (``<name>.parquet/part-*.parquet``) is streamed
-    file by file from that folder; otherwise the ``<name>*.parquet`` files
-    directly in ``folder`` are, so new slices dropped beside it are picked up.
+    file by file from that folder. Otherwise ``<name>.parquet`` is streamed, and with
+    it slices dropped beside it as ``<name>-<anything>.parquet``.
     """
     table = f"{folder.rstrip('/')}/{name}.parquet"
     if is_directory(spark, table):
         source, options = table, {}
     else:
-        source, options = folder, {"pathGlobFilter": f"{name}*.parquet"}
+        source, options = folder, {"pathGlobFilter": f"{name}{{,-*}}.parquet"}
     schema = spark.read.options(**options).parquet(source).schema
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
@@ -78,7 +80,7 @@ def ingest_corpus(
     """
     entries = corpus_entries(message_candidates(listing), corpus_dirs)
     messages = entries.where(F.col("kind") == "message").select(
-        "msg_id", F.make_valid_utf8(F.col("content").cast("string")).alias("raw"), "label"
+        "msg_id", decode_utf8("content").alias("raw"), "label"
     )
     writer = messages.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint).outputMode("append")
     return _run(writer, available_now)
@@ -91,15 +93,9 @@ def read_messages_table(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- term-count upserts
 
 
-def _latest_version(spark: SparkSession, path: str, below: int) -> int | None:
-    try:
-        versions = spark.read.parquet(path).select("version").where(F.col("version") < below)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    row = versions.agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+def _latest_version(spark: SparkSession, store: str, below: int = 1 << 62) -> int | None:
+    """The newest complete snapshot before ``below``. The header is written last, so it marks a snapshot as complete."""
+    return max((v for v in numbered_folders(spark, f"{store}/header", "version=") if v < below), default=None)
 
 
 def _version(spark: SparkSession, path: str, version: int) -> DataFrame:
@@ -111,15 +107,16 @@ def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str
 
     Snapshot ``version=batch_id`` is built from the newest snapshot before
     it, so replaying a batch after a failure rewrites the same snapshot and
-    adds nothing twice.
+    adds nothing twice. The batch's words are kept while both tables are written,
+    so its mail is parsed once.
     """
     spark = batch.sparkSession
     entries = corpus_entries(message_candidates(batch), corpus_dirs).where(F.col("kind") == "message")
-    messages = entries.select("msg_id", F.make_valid_utf8(F.col("content").cast("string")).alias("raw"), "label")
-    tokens = tokenize(training_subjects(messages))
+    messages = entries.select("msg_id", decode_utf8("content").alias("raw"), "label")
+    tokens = tokenize(training_subjects(messages)).persist()
     delta_terms = cm.count_terms(tokens)
     delta_vocab = cm.build_vocabulary(tokens)
-    previous = _latest_version(spark, f"{store}/terms", batch_id)
+    previous = _latest_version(spark, store, batch_id)
     if previous is None:
         terms, vocab = delta_terms, delta_vocab
     else:
@@ -133,6 +130,7 @@ def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str
         vocab = old_vocab.unionByName(delta_vocab).distinct()
     terms.write.mode("overwrite").parquet(f"{store}/terms/version={batch_id}")
     vocab.write.mode("overwrite").parquet(f"{store}/vocabulary/version={batch_id}")
+    tokens.unpersist()
     stored_terms = _version(spark, f"{store}/terms", batch_id)
     stored_vocab = _version(spark, f"{store}/vocabulary", batch_id)
     header = cm.class_priors(cm.vocabulary_sizes(stored_terms, stored_vocab))
@@ -142,16 +140,27 @@ def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str
 def merge_term_counts(
     listing: DataFrame, corpus_dirs: DataFrame, store: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep a stored count model current from a stream of corpus listing rows."""
-    writer = listing.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_batch_term_counts(batch, corpus_dirs, store, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    """Keep a stored count model current from a stream of corpus listing rows.
+
+    Of the snapshots that this run writes, the last KEPT_SNAPSHOTS stay, so that readers
+    of a recent one can finish. Snapshots of earlier runs are left as they are.
+    """
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch_term_counts(batch, corpus_dirs, store, batch_id)
+        written.append(batch_id)
+        if len(written) > KEPT_SNAPSHOTS:
+            old = written.pop(0)
+            for part in ("header", "terms", "vocabulary"):  # the header first: without it, the snapshot isn't chosen
+                delete_folder(batch.sparkSession, f"{store}/{part}/version={old}")
+
+    return _run(listing.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_current_model(spark: SparkSession, store: str) -> cm.CountModel:
     """The newest snapshot of a store kept by ``merge_term_counts``."""
-    latest = _latest_version(spark, f"{store}/terms", 1 << 62)
+    latest = _latest_version(spark, store)
     if latest is None:
         raise FileNotFoundError(f"no term-count snapshot under {store}")
     return cm.CountModel(

@@ -48,7 +48,7 @@ def test_hashed_build_and_predict(spark, scratch):
     assert counts == {"ham": 3, "spam": 2}
     report = [r for r in report if "holdout_accuracy" in r]
     assert len(report) == 1
-    assert os.path.isdir(f"{scratch}/subjects/class=ham") and os.path.isdir(f"{scratch}/hashed/data")
+    assert os.path.isdir(f"{scratch}/subjects/ham") and os.path.isdir(f"{scratch}/hashed/data")
     rows = _run(spark, ["hashed-predict", "--model", f"{scratch}/hashed", "--input", mail])
     assert len(rows) == 2 and all(r["verdict"] in ("spam", "ham") for r in rows)
 

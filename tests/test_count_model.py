@@ -171,47 +171,6 @@ def test_save_and_load_in_both_formats(spark, five_model, scratch):
         assert loaded.header_values().vocab_size == 11
 
 
-def test_hot_word_split_gives_the_same_scores(spark, data_dir):
-    from mailsift import tables
-    from mailsift.plans import catalog
-
-    tables_dir = f"{data_dir}/sf0.01"
-    model = catalog.legacy_count_model(spark, tables_dir)
-    header = model.header_values()
-    msgs = catalog.corpus.incoming_columns(tables.incoming_mail(spark, tables_dir))
-    rows = catalog.corpus.drop_redeliveries(msgs.select("delivery_id", count_jobs.classification_subject().alias("subject")))
-    words = F.col("subject")
-    from mailsift.functions import text as T
-
-    plain = cm.score_word_lists(rows, ["delivery_id"], T.classification_words(words), model.terms, header,
-                                trim_lookup=False, null_when=words.isNull())
-    split = cm.score_word_lists(rows, ["delivery_id"], T.classification_words(words), model.terms, header,
-                                trim_lookup=False, null_when=words.isNull(), hot_word_share=0.02)
-    a = {r.delivery_id: (r.n_tokens, r.prediction, r.log_spam) for r in plain.collect()}
-    b = {r.delivery_id: (r.n_tokens, r.prediction, r.log_spam) for r in split.collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k][:2] == b[k][:2]
-        assert (a[k][2] is None and b[k][2] is None) or abs(a[k][2] - b[k][2]) < 1e-9
-    training = sj.training_subjects(catalog.labeled_messages(spark, tables_dir))
-    built = cm.persist_model(cm.train_count_model(training))
-    h = built.header_values()
-    s1 = cm.score_word_lists(training, sj.KEY, T.words("subject"), built.terms, h, carry=("label",))
-    s2 = cm.score_word_lists(training, sj.KEY, T.words("subject"), built.terms, h, carry=("label",), hot_word_share=0.02)
-    x = sorted((r.msg_id, r.line_no, r.n_tokens, r.prediction) for r in s1.collect())
-    y = sorted((r.msg_id, r.line_no, r.n_tokens, r.prediction) for r in s2.collect())
-    assert x == y
-    plan = s2._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-
-
-def test_hot_word_split_turns_on_for_large_models():
-    small = cm.CountHeader(0.5, 0.5, 10, 10, 100)
-    large = cm.CountHeader(0.5, 0.5, 10, 10, cm.LARGE_MODEL_WORDS + 1)
-    assert cm.hot_word_share_for(small) is None
-    assert cm.hot_word_share_for(large) == cm.HOT_WORD_SHARE
-
-
 def test_line_numbers_are_exact_across_file_splits(spark, scratch):
     folder = f"{scratch}/lines"
     import os
