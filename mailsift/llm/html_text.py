@@ -34,7 +34,7 @@ ENDS |= {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tbody", "thead", "tfoot"}, {"table"}), "tfoot": ({"tbody", "thead", "tfoot"}, {"table"}), "body": ({"head"}, frozenset()),
-}
+}
 # Elements, and names in class, id or role, that never hold the article's own text.
 ASIDE = frozenset("head script style noscript template iframe svg canvas object nav aside footer form button select textarea input dialog menu".split())
 ASIDE_NAMES = re.compile(

@@ -31,7 +31,7 @@ INSULTS = (
     "bastard", "clown", "coward", "creep", "cretin", "degenerate", "disgusting", "dumb", "filth", "fool", "garbage",
     "idiot", "imbecile", "jerk", "loser", "lunatic", "moron", "pathetic", "pervert", "pig", "scum", "shameful", "stupid",
     "trash", "ugly", "vermin", "vile", "worthless",
-)
+)
 INSULT_WEIGHT = 3.0
 EXCEPTIONS = ("trash can", "trash bin", "garbage can", "garbage collection", "garbage collector", "class clown", "clown fish", "guinea pig")
 
