@@ -116,7 +116,7 @@ def test_very_frequent_words_are_split_among_tasks(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+    }
     texts = [f"Subject: claim claim claim reward w{i}\n\n" for i in range(4000)]
     model = cm.CountModel(
         spark.createDataFrame([("claim", 9, 1), ("w7", 0, 5)], "token string, spam_count bigint, ham_count bigint"),
