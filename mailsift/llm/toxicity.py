@@ -33,6 +33,8 @@ INSULTS = (
     "trash", "ugly", "vermin", "vile", "worthless",
 )
 INSULT_WEIGHT = 3.0
+# Lengths of learned word beginnings, which cover inflected and compound forms.
+MIN_STEM, MAX_STEM = 4, 10
 EXCEPTIONS = ("trash can", "trash bin", "garbage can", "garbage collection", "garbage collector", "class clown", "clown fish", "guinea pig")
 
 
@@ -67,9 +69,13 @@ def _is_letter(c: str) -> bool:
 
 @dataclass
 class ToxicityModel:
-    """Weights of folded words, exception phrases and the curve from weight and density to a probability."""
+    """The lexicon, exception phrases and the curve from weight and density to a probability.
+
+    ``weights`` has whole words, ``stems`` has beginnings of words, all folded.
+    """
 
     weights: dict[str, float]
+    stems: dict[str, float] = field(default_factory=dict)
     exceptions: Sequence[str] = EXCEPTIONS
     curve: tuple[float, float, float] = (-2.5, 2.0, 1.0)
     _automaton: object = field(default=None, repr=False, compare=False)
@@ -77,30 +83,35 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_automaton": None}
 
-    def hits(self, folded: str) -> list[tuple[int, int, str]]:
-        """Start, end and lexicon word of each whole word found in a folded text, plural included."""
+    def hits(self, folded: str) -> dict[int, float]:
+        """Start and weight of each word of a folded text that the lexicon has; of several entries, the highest."""
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
-            for word in {*self.weights, *map(fold, self.exceptions)}:
+            for word in {*self.weights, *self.stems, *map(fold, self.exceptions)}:
                 self._automaton.add_word(word, word)
             self._automaton.make_automaton()
         if not len(self._automaton):
-            return []
-        found, excused = [], []
+            return {}
+        found: dict[int, float] = {}
+        excused = []
         for last, word in self._automaton.iter(folded):
             start, end = last + 1 - len(word), last + 1
             if start and _is_letter(folded[start - 1]):
                 continue
-            end += folded[end : end + 1] == "s" and word[-1] != "s"
-            if end < len(folded) and _is_letter(folded[end]):
-                continue
-            (excused if " " in word else found).append((start, end, word))
-        return [x for x in found if not any(a <= x[0] and x[1] <= b for a, b, _ in excused)]
+            weight = self.stems.get(word, 0.0)
+            end += folded[end : end + 1] == "s" and word[-1] != "s"  # a plural is the same word
+            if end == len(folded) or not _is_letter(folded[end]):
+                if " " in word:
+                    excused.append((start, end))
+                weight = max(weight, self.weights.get(word, 0.0))
+            if weight > found.get(start, 0.0):
+                found[start] = weight
+        return {at: weight for at, weight in found.items() if not any(a <= at < b for a, b in excused)}
 
     def features(self, text: str | None) -> tuple[float, float]:
         """Total weight, and weight for each hundred words, both damped."""
         folded = fold(text or "")
-        total = sum(self.weights[word] for _, _, word in self.hits(folded))
+        total = sum(self.hits(folded).values())
         return math.log1p(total), math.log1p(100 * total / (1 + folded.count(" "))) if total else 0.0
 
     def score(self, text: str | None) -> float:
@@ -108,20 +119,25 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * total + self.curve[2] * density))))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word: how many clean documents have it, and each neighbour that it has in toxic ones."""
+def _stems(word: str) -> list[str]:
+    """The word's beginnings that can be lexicon entries, itself included if it isn't long."""
+    return [word[:size] for size in range(MIN_STEM, min(len(word), MAX_STEM) + 1)]
+
+
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per stem: how many clean documents have it, and each neighbour that it has in toxic ones."""
     clean: Counter[str] = Counter()
     toxic: set[tuple[str, str]] = set()
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             words = WORD.findall(fold(text or ""))
             if label:
-                toxic.update({w: (w, before) for w, before in zip(words, ["", *words])}.values())
+                toxic.update({stem: (stem, before) for word, before in zip(words, ["", *words]) for stem in _stems(word)}.values())
             else:
-                clean.update(set(words))
+                clean.update({stem for word in set(words) for stem in _stems(word)})
     rows = [(w, n, None) for w, n in clean.items()] + [(w, 0, before) for w, before in toxic]
     columns = [*zip(*rows)] or [[], [], []]
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())], names=["word", "clean", "before"])
+    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())], names=["stem", "clean", "before"])
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -141,9 +157,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, insults: Sequence[str] =
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are
     ignored. At most ``max_documents`` of them are used, picked by a hash of the id.
 
-    A word joins the lexicon when documents with it are toxic far more often than chance
-    explains. Copies of a document don't add evidence: toxic uses of a word count once for
-    each neighbour. A given insult keeps its default weight unless clean documents use it too.
+    A word beginning joins the lexicon when documents with it are toxic far more often than
+    chance explains, unless a shorter one says as much. Copies of a document don't add
+    evidence: toxic uses count once for each neighbour. A given insult is dropped when clean
+    documents use it nearly as much.
     """
     picked = labels.filter("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
     picked = picked.orderBy(F.xxhash64("id"), "id").limit(max_documents)
@@ -151,19 +168,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, insults: Sequence[str] =
     try:
         sizes = {bool(r[0]): r[1] for r in sample.groupBy("toxic").count().collect()}
         n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-        counted = sample.mapInArrow(_count_words, "word string, clean bigint, before string").groupBy("word")
-        counted = counted.agg(F.sum("clean").alias("clean"), F.count_distinct("before").alias("toxic"), F.count(F.lit(1)).alias("n"))
+        counted = sample.mapInArrow(_count_stems, "stem string, clean bigint, before string").groupBy("stem")
+        counted = counted.agg(F.sum("clean").alias("clean"), F.count_distinct("before").alias("toxic"))
         odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-        # The chance that only toxic documents happen to draw the word, over all words that could.
+        # The chance that only toxic documents happen to draw the stem, over all stems that could.
         surprise = F.col("toxic") * math.log((n_toxic + n_clean + 1) / (n_toxic + 1)) - math.log(1e6) if n_toxic else F.lit(-1.0)
-        known = [fold(w) for w in insults]
-        kept = counted.select("word", odds.alias("weight"), ((surprise > 4) & (odds > 3)).alias("sure"), "clean").filter(F.col("sure") | F.col("word").isin(known) & (F.col("clean") > 0))
-        weights = dict.fromkeys(known, INSULT_WEIGHT)
-        for word, weight, sure, _ in kept.collect():  # bounded by the sample
-            weights[word] = weight
-            if not sure and weight < 1:
-                del weights[word]
-        model = ToxicityModel({w: x for w, x in weights.items() if w}, tuple(exceptions))
+        known = {fold(w): INSULT_WEIGHT for w in insults}
+        found = counted.select("stem", odds.alias("weight"), ((surprise > 4) & (odds > 3)).alias("sure"), "toxic", "clean").filter(F.col("sure") | F.col("stem").isin([*known]) & (F.col("clean") > 0))
+        rows = sorted(found.collect(), key=lambda r: len(r.stem))  # bounded by the sample
+        # A stem that nearly always goes on in the same way is left to the longer one: "trash", not "tras".
+        longer = Counter()
+        for row in rows:
+            longer[row.stem[:-1]] = max(longer[row.stem[:-1]], row.toxic)
+        stems: dict[str, float] = {}
+        for stem, weight, sure, toxic, _ in rows:
+            if sure and longer[stem] < 0.9 * toxic and not any(stems.get(shorter, 0) > weight - 1 for shorter in _stems(stem)):
+                stems[stem] = weight
+            elif not sure and weight < 1:
+                known.pop(stem, None)
+        model = ToxicityModel(known, stems, tuple(exceptions))
         if n_toxic and n_clean:
 
             def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,11 @@ def test_disguised_words_are_found():
     assert [found(t) for t in ("You IDIOT!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "ïdiöt", "l0ser", "idiots", "idi​ot")] == [1] * 8
 
 
+def test_stems_match_any_ending_but_only_at_the_start():
+    model = ToxicityModel({}, {fold("grob"): 2.0, fold("grobna"): 5.0})
+    assert model.hits(fold("Grobnaken, grobs, angrobna")) == {0: 5.0, 11: 2.0}
+
+
 def test_parts_of_words_and_exceptions_are_not():
     assert [found(t) for t in ("closer", "idiotic", "the trash can is full", "", "éidiot")] == [0] * 5
     assert found("trash in the trash can") == 1
@@ -34,7 +39,7 @@ def test_learned_model_on_held_out_rows(spark):
     docs, labels = [], []
     for i in range(600):
         toxic = i % 5 == 0
-        words = rng.choices(plain, k=rng.randint(20, 200)) + (rng.choices(bad, k=3) if toxic else [])
+        words = rng.choices(plain, k=rng.randint(20, 200)) + ([w + rng.choice(["", "en", "ungs"]) for w in rng.choices(bad, k=3)] if toxic else [])
         rng.shuffle(words)
         docs.append((i, " ".join(words), 0.5))
         labels.append((i, int(toxic)))
