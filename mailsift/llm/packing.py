@@ -26,7 +26,9 @@ CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for a tokenizer that treats each white-space separated word on its own.
+    """Token ids of whole texts, for a tokenizer that ignores case and treats each word on its own.
+
+    Words are separated by white space.
 
     Each distinct word is tokenized once; its ids are kept as little-endian 32-bit integers.
     """
@@ -40,7 +42,8 @@ class WordTokenizer:
         (self.mark_id,) = self._encode(self.mark)
 
     def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return encoded.ids
 
     def _learn(self, words: list[bytes]) -> None:
         plain = [w for w in words if b"\x00" not in w and b"<|" not in w]
@@ -59,9 +62,21 @@ class WordTokenizer:
         """The ids of each UTF-8 text, as little-endian 32-bit integers."""
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        split = [text.split() for text in texts]
-        self._learn(list(set().union(*split).difference(self.ids)))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        # The tokenizer ignores case, but for the names of special tokens such as <|endoftext|>.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        found = [list(map(self.ids.get, words)) for words in split]
+        gaps: list[list[int]] = []
+        for ids in found:
+            own, at = [], -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                own.append(at)
+            gaps.append(own)
+        self._learn(list({words[i] for words, own in zip(split, gaps) for i in own}))
+        for words, ids, own in zip(split, found, gaps):
+            for i in own:
+                ids[i] = self.ids[words[i]]
+        return list(map(b"".join, found))
 
 
 def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
