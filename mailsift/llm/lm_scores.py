@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.sampling import most_frequent
 from mailsift.llm.storage import stored
 from mailsift.llm.subwords import WORD_START, load_subwords
 
@@ -159,7 +160,7 @@ def lm_scores(docs: DataFrame, training: Column, vocabulary_path: str, id_col: s
     counts = stored(count_words(rows), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
     subwords, byte_score = load_subwords(vocabulary_path)
-    frequent = counts.filter((F.col("trained") > 1) & (F.col("word") != END)).orderBy(F.desc("trained"), "word").limit(WHOLE_WORDS)
+    frequent = most_frequent(counts.filter((F.col("trained") > 1) & (F.col("word") != END)), "trained", WHOLE_WORDS)
     whole = {WORD_START + r.word: math.log(r.trained / tokens) for r in frequent.collect()}
     pieces, byte_score, end_score = learn_pieces(counts, subwords | whole, byte_score)
 
@@ -173,7 +174,7 @@ def lm_scores(docs: DataFrame, training: Column, vocabulary_path: str, id_col: s
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lm), pa.array(base)], names=[*batch.schema.names, "lm", "base"])
 
     scored = stored(counts.mapInArrow(word_scores, "word string, trained bigint, total bigint, lm double, base double"), "word-scores")
-    common = scored.orderBy(F.desc("total"), "word").limit(COMMON_WORDS).collect()
+    common = most_frequent(scored, "total", COMMON_WORDS).collect()
     place = {r.word.encode(): i for i, r in enumerate(common)}
     known = np.array([r.trained > 0 for r in common] + [False])  # the last entry stands for all other words
     lm, base = np.array([r.lm for r in common] + [0.0]), np.array([r.base for r in common] + [0.0])

@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.sampling import part_of
 from mailsift.llm.storage import stored
 from mailsift.llm.subwords import WORD_START, load_subwords
 
@@ -119,11 +120,11 @@ def find_candidates(docs: DataFrame, vocabulary_path: str, path_col: str | None
 def train_forest(findings: DataFrame, max_findings: int = 100_000, trees: int = 20) -> RandomForestClassificationModel | None:
     """A forest fitted on labelled findings; None unless there are both secrets and others.
 
-    ``findings`` has ``features`` and ``label`` (null: unknown). At most ``max_findings`` of
-    each label are used, picked by a hash.
+    ``findings`` has ``features`` and ``label`` (null: unknown). About ``max_findings`` of
+    each label are used at most, picked by a hash.
     """
     labelled = findings.filter("label is not null").select(F.col("label").cast("double").alias("label"), "features")
-    picked = [labelled.filter(F.col("label") == x).orderBy(F.xxhash64("features")).limit(max_findings) for x in (0, 1)]
+    picked = [part_of(labelled.filter(F.col("label") == x), "features", max_findings) for x in (0, 1)]
     sample = picked[0].union(picked[1]).select("label", array_to_vector("features").alias("features")).persist()
     try:
         sizes = dict(sample.groupBy("label").count().collect())

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from mailsift.llm.characters import INVISIBLE, LOOKALIKE_LETTERS
+from mailsift.llm.sampling import part_of
 
 # Common insults. A word that the labelled documents use differently loses its place.
 INSULTS = (
@@ -155,7 +156,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, insults: Sequence[str] =
     """Learn a model from the labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are
-    ignored. At most ``max_documents`` of them are used, picked by a hash of the id.
+    ignored. About ``max_documents`` of them are used at most, picked by a hash of the id.
 
     A word beginning joins the lexicon when documents with it are toxic far more often than
     chance explains, unless a shorter one says as much. Copies of a document don't add
@@ -163,7 +164,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, insults: Sequence[str] =
     documents use it nearly as much.
     """
     picked = labels.filter("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    picked = picked.orderBy(F.xxhash64("id"), "id").limit(max_documents)
+    picked = part_of(picked, "id", max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select("text", "toxic").persist()
     try:
         sizes = {bool(r[0]): r[1] for r in sample.groupBy("toxic").count().collect()}
