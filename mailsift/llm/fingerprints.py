@@ -5,9 +5,13 @@ words say more than short ones. Each term's hash votes with its weight on 128 si
 the signs are the fingerprint. The share of equal bits tells the angle between two
 documents' weighted term vectors.
 
-Search: cut the bits into more blocks than may differ. Two fingerprints in the radius then
-agree in some block entirely. There is a table per block, in which that block comes first,
-as the key; a lookup in every table finds all fingerprints in the radius.
+Near copies with some changed words differ in many bits, too many for a selective key that
+all of them share. They are counted by comparing each query with every distinct fingerprint,
+in chunks, which is exact and takes about a nanosecond a pair.
+
+Search in a small radius: cut the bits into more blocks than may differ. Two fingerprints in
+the radius then agree in some block entirely. There is a table per block, in which that block
+comes first, as the key; a lookup in every table finds all fingerprints in the radius.
 """
 
 from __future__ import annotations
@@ -26,7 +30,9 @@ from pyspark.sql import functions as F
 from mailsift.llm.storage import stored
 
 BITS = 128
-RADIUS = 3
+# Bits in which near copies may differ. Of measured pairs of different texts whose sets of
+# five-word runs are at least 80% alike, 98% or more differ in at most so many.
+RADIUS = 24
 # Documents of a range of ids, about, and ranges at most. A range is read as a stream, not held in memory.
 RANGE_DOCUMENTS = 16_384
 MAX_RANGES = 10_000
@@ -127,7 +133,12 @@ def with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return dealt.mapInArrow(compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
-def search(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def _half(name: str, first: int) -> Column:
+    """64 bits of a fingerprint, from its hexadecimal digit ``first`` (1 or 17) on."""
+    return F.conv(F.substring(name, first, 16), 16, -10).cast("bigint")
+
+
+def search(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     """All of ``fingerprints`` at most ``radius`` bits from one of ``queries``, with the distance.
 
     Both have a ``fingerprint`` column (32 hexadecimal digits). Each distinct value is looked up
@@ -142,17 +153,53 @@ def search(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) ->
         parts = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(edges, edges[1:])]
         return df.select("fingerprint").filter("fingerprint is not null").distinct().select(F.col("fingerprint").alias(name), F.posexplode(F.array(*parts)).alias("block", "bits"))
 
-    def half(name: str, first: int) -> Column:
-        return F.conv(F.substring(name, first, 16), 16, -10).cast("bigint")
-
     pairs = tables(queries, "query").join(tables(fingerprints, "found"), ["block", "bits"])
-    distance = sum(F.bit_count(half("query", i).bitwiseXOR(half("found", i))) for i in (1, 17))
+    distance = sum(F.bit_count(_half("query", i).bitwiseXOR(_half("found", i))) for i in (1, 17))
     # A pair that agrees in several blocks is taken from the first of them.
     earlier = [F.when(F.col("block") > i, F.substring("query", a + 1, b - a) == F.substring("found", a + 1, b - a)).otherwise(False) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
     once = ~F.greatest(F.lit(False), *earlier)
     return pairs.withColumn("distance", distance).filter((F.col("distance") <= radius) & once).select("query", F.col("found").alias("fingerprint"), "distance")
 
 
+def count_similar(queries: DataFrame, sizes: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """How many documents have a fingerprint at most ``radius`` bits from each distinct query.
+
+    ``queries`` has a ``fingerprint`` column, ``sizes`` each distinct ``fingerprint`` and its
+    number of documents ``n``. Returns ``fingerprint`` and ``similar`` for queries that have any.
+
+    The distinct fingerprints are dealt into chunks, and every chunk gets all queries. A task
+    holds one chunk and reads the queries as a stream. Only counts leave it, so a large group of
+    near copies doesn't turn into a row per pair.
+    """
+    chunks = min(MAX_RANGES, sizes.count() // RANGE_DOCUMENTS + 1)
+    halves = [_half("fingerprint", 1).alias("first"), _half("fingerprint", 17).alias("second")]
+    held = sizes.select(*halves, "n", F.pmod(F.xxhash64("fingerprint"), F.lit(chunks)).cast("int").alias("chunk"))
+    asked = queries.select("fingerprint").distinct().select(*halves, F.lit(0).cast("bigint").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+    # Queries have n = 0 and come after the chunk.
+    dealt = held.union(asked).repartitionById(chunks, F.col("chunk")).sortWithinPartitions(F.desc("n")).select("first", "second", "n")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, chunk = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
+        for batch in batches:
+            first, second, n = (c.to_numpy() for c in batch.columns)
+            first, second, size = first.view(np.uint64), second.view(np.uint64), np.count_nonzero(n)
+            if size:
+                parts.append((first[:size], second[:size], n[:size]))
+            if size == len(n):
+                continue
+            chunk = chunk or [np.concatenate(c) for c in zip(*parts)]
+            found = []
+            for a, b in zip(first[size:], second[size:]):
+                differ = np.bitwise_count(chunk[0] ^ a)
+                at = np.flatnonzero(differ <= radius)
+                if similar := int(chunk[2][at[differ[at] + np.bitwise_count(chunk[1][at] ^ b) <= radius]].sum()):
+                    found.append((f"{a:016x}{b:016x}", similar))
+            columns = [*zip(*found)] or [[]] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64())], names=["fingerprint", "similar"])
+
+    return dealt.mapInArrow(count, "fingerprint string, similar bigint").groupBy("fingerprint").agg(F.sum("similar").alias("similar"))
+
+
 def similar_documents(docs: DataFrame, query_every: int = 50) -> DataFrame:
     """:func:`with_edits`, and ``n_similar`` for each document whose id is divisible by ``query_every``.
 
@@ -162,5 +209,5 @@ def similar_documents(docs: DataFrame, query_every: int = 50) -> DataFrame:
     marked = stored(with_edits(docs), "document-fingerprints")
     asked = F.col("doc_id") % query_every == 0
     sizes = marked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
-    near = search(marked.filter(asked), sizes).join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg((F.sum("n") - 1).alias("similar"))
-    return marked.join(near, "fingerprint", "left").select(*marked.columns, F.when(asked, F.col("similar")).alias("n_similar"))
+    near = count_similar(marked.filter(asked), sizes)
+    return marked.join(near, "fingerprint", "left").select(*marked.columns, F.when(asked, F.col("similar") - 1).alias("n_similar"))

@@ -26,10 +26,25 @@ def test_neighbours_copies_and_search(spark, monkeypatch):
         assert row.near_next == fingerprints.likeness(bytes.fromhex(row.fingerprint), bytes.fromhex(got[after].fingerprint))
         if len(text) > 300 and text != following:
             assert row.near_edited > row.near_next
-        near = sum((int(row.fingerprint, 16) ^ int(r.fingerprint, 16)).bit_count() <= 3 for r in got.values()) - 1
+        near = sum((int(row.fingerprint, 16) ^ int(r.fingerprint, 16)).bit_count() <= fingerprints.RADIUS for r in got.values()) - 1
         assert row.n_similar == (near if doc is not None and doc % 50 == 0 else None)
 
 
+def test_near_copies_with_changed_words_are_found(spark):
+    rng = random.Random(4)
+    rows = []
+    for group in range(1, 21):
+        words = [f"w{rng.randint(0, 5000)}" for _ in range(300)]
+        rows.append((50 * group, " ".join(words)))
+        for copy in (1, 2):
+            changed = list(words)
+            for at in rng.sample(range(300), 5):
+                changed[at] = "changed"
+            rows.append((50 * group + copy, " ".join(changed)))
+    found = fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.n_similar for r in found if r.doc_id % 50 == 0} == {50 * group: 2 for group in range(1, 21)}
+
+
 def test_search_finds_all_in_the_radius(spark):
     rng = random.Random(1)
     values = {rng.getrandbits(128) for _ in range(20)}
