@@ -137,8 +137,8 @@ def measure(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
-def _content(nodes: list[Node]) -> tuple[Node, set[Node]]:
-    """The subtree that holds the main text, and those of its children that are dense."""
+def _content(nodes: list[Node]) -> tuple[Node, set[Node] | None]:
+    """The subtree that holds the main text, and those of its children that are dense; None if all belong to it."""
     best = max(nodes, key=lambda n: n.total)  # of equals, the outer one
     while best.parent and not any(isinstance(c, Node) and c.name in BLOCKS for c in best.children):
         best = best.parent  # a lone paragraph: its heading stands beside it
@@ -147,7 +147,7 @@ def _content(nodes: list[Node]) -> tuple[Node, set[Node]]:
         marked = marked or (node if node.name in ("article", "main") else None)
         threshold, node = min(threshold, node.density), node.parent
     if marked:  # the page itself says where the article begins and ends
-        return marked, set()
+        return marked, None
     dense = {n for n in nodes if n.density >= threshold and n.parent is best.parent}
     return (best if len(dense) == 1 else best.parent or best), dense
 
@@ -182,7 +182,7 @@ def main_text(html: str | None) -> str:
         elif node.name == "br" or node.name in ("td", "th"):
             words.append(" ")
             todo += reversed(node.children)
-        elif not node.aside and not (node.parent is top and node not in dense and 2 * node.link_chars > node.chars):
+        elif not node.aside and not (dense is not None and node.parent is top and node not in dense and 2 * node.link_chars > node.chars):
             if node.name in BLOCKS:
                 end_block()
                 todo.append(None)

@@ -26,6 +26,12 @@ def test_only_the_article_stays(page):
     assert main_text(page) == TEXT
 
 
+def test_links_in_an_article_stay():
+    page = "<{0}><h1><a href=/1>Linked title</a></h1><p>Some words.</p><ul><li><a href=/2>First source</a><li><a href=/3>Second source</a></ul></{0}>"
+    for name in ("article", "main"):
+        assert main_text(page.format(name)) == "Linked title\nSome words.\nFirst source\nSecond source"
+
+
 def test_odd_pages():
     texts = {None: "", "": "", "<p": "", "plain &lt;text&gt;": "plain <text>", "<p>a<br>b &am": "a b &am", "<table><tr><td>1<td>2<tr><td>3</table>": "1 2\n3", "</div></p>x": "x", "<p>cut <a hre": "cut"}
     assert {page: main_text(page) for page in texts} == texts
