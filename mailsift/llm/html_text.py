@@ -43,18 +43,24 @@ ASIDE_NAMES = re.compile(
     r"comments?|replies|disqus|contentinfo|complementary|search)(?![a-z])",
     re.I,
 )
+COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|replies|disqus)(?![a-z])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that tell where a page's text is, the surest last.
+LANDMARKS = {"h1": 1, "main": 2, "article": 3}
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
 class Node:
     """An element with its children: nodes and runs of text."""
 
-    __slots__ = ("name", "parent", "depth", "children", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "depth", "children", "aside", "wraps", "comments", "text", "landmark", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, name: str, parent: Node | None, aside: bool = False):
         self.name, self.parent, self.aside = name, parent, aside
         self.depth: int = parent.depth + 1 if parent else 0
         self.children: list[Node | str] = []
+        self.wraps = self.comments = False
+        self.text = self.landmark = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -93,6 +99,9 @@ def parse(html: str) -> Node:
                 node = node.parent
             aside = aside or node is None
         node = Node(name, here, aside)
+        if aside and (name == "form" or name not in ASIDE and name != "header"):
+            node.wraps = not HIDDEN.search(m[3])
+            node.comments = bool(COMMENT_NAMES.search(m[3]))
         here.children.append(node)
         if name in RAW_TEXT:
             end = RAW_TEXT[name].search(html, at)
@@ -114,6 +123,40 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
+def unwrap(root: Node) -> None:
+    """Keep an element that was taken for an aside if the page's own text is inside it.
+
+    A form or a layout element such as ``class="has-sidebar"`` may enclose the whole page. It
+    is one if it holds a surer landmark and more text than what lies outside all asides, or if
+    hardly any text lies there. Asides inside it stay asides.
+    """
+    nodes, wrappers = [root], []
+    for node in nodes:
+        for c in node.children:
+            if isinstance(c, Node) and (c.wraps or not c.aside):
+                nodes.append(c)
+                if c.aside:
+                    wrappers.append(c)
+    if not wrappers:
+        return
+    for node in reversed(nodes):
+        if node.name == "a" or node.name in HEADINGS:
+            node.text = 0
+        else:
+            node.text += sum(len(c) for c in node.children if isinstance(c, str) and not c.isspace())
+        if node.text or node.name == "h1":
+            node.landmark = max(node.landmark, LANDMARKS.get(node.name, 0))
+        if node.parent and not node.aside:
+            node.parent.text += node.text
+            node.parent.landmark = max(node.parent.landmark, node.landmark)
+    best = max(wrappers, key=lambda n: (n.landmark, not n.comments, n.text))
+    surer = best.landmark > root.landmark and best.text > root.text
+    if surer or root.landmark < 2 and not best.comments and best.text > 10 * root.text:
+        node = best
+        while node:
+            node.aside, node = False, node.parent
+
+
 def measure(nodes: list[Node]) -> None:
     """Set every node's density and the sum of its children's."""
     for node in reversed(nodes):
@@ -157,6 +200,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
+    unwrap(root)
     nodes = _in_order(root)
     body = next((n for n in nodes if n.name == "body"), root)
     if body is not root:

@@ -32,6 +32,20 @@ def test_links_in_an_article_stay():
         assert main_text(page.format(name)) == "Linked title\nSome words.\nFirst source\nSecond source"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='content has-sidebar'><article>{BODY}</article><div class=sidebar><p>{LONG}</p></div></div><p>Imprint</p>",
+        f"<main><div class='no-sidebar'><article>{BODY}</article><div class=comments><article>{LONG}{LONG}{LONG}</article></div></div></main>",
+        f"<body><form action=/ id=page><nav><a href=/>Home</a></nav><div class=has-menu><div>{BODY}</div></div><div class=ad>Buy!</div></form><p>Imprint</p>",
+        f"<article>{BODY}<div class=comments><article>{LONG * 20}</article></div></article>",
+        f"<div>{BODY}</div><div class=comments><p>{LONG * 40}</p></div>",
+    ],
+)
+def test_wrappers_named_like_asides_stay(page):
+    assert main_text(page) == TEXT
+
+
 def test_odd_pages():
     texts = {None: "", "": "", "<p": "", "plain &lt;text&gt;": "plain <text>", "<p>a<br>b &am": "a b &am", "<table><tr><td>1<td>2<tr><td>3</table>": "1 2\n3", "</div></p>x": "x", "<p>cut <a hre": "cut"}
     assert {page: main_text(page) for page in texts} == texts
