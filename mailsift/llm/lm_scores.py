@@ -1,12 +1,15 @@
 """Language-model scores of documents from a lattice of subwords.
 
-A word can be cut into pieces of an existing vocabulary, to which the most frequent training
-words are added whole, in many ways. The model gives each
-piece a probability, and a word the sum over all its segmentations, computed by a forward
-recursion in log space. A document's probability is the product over its words and an end.
-
-The pieces' probabilities are learned from the training documents. Everything that depends
-on a word alone is computed once for each distinct word, not for each occurrence.
+A word can be cut into pieces of an existing vocabulary in many ways. Every word that occurs
+more than once in training is also a piece of its own, and the most frequent of them may begin
+other words. The model gives each piece a
+probability, and a word the sum over all its segmentations, computed by a forward recursion
+in log space. A document's probability is the product over its words and an end.
+
+The probabilities are learned from the training documents. The first occurrence of each word
+counts for its pieces, as new words are made like it; all others count for the whole word.
+Everything that depends on a word alone is computed once for each distinct word, not for each
+occurrence. A whole word's probability follows from its own row of counts.
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ from mailsift.llm.subwords import WORD_START, load_subwords
 
 # Stands for the end of a document among words and pieces; no word is empty.
 END = ""
-# The most frequent training words, which are pieces of their own.
-WHOLE_WORDS = 50_000
+# The most frequent training words, with which other words may begin.
+BEGINNINGS = 50_000
 # The most frequent words, whose scores every task holds. The others are looked up by a join.
 COMMON_WORDS = 200_000
 # Distinct words that a task counts before it passes its counts on.
@@ -121,12 +124,15 @@ def count_words(rows: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
 
 
-def learn_pieces(counts: DataFrame, scores: dict[str, float], byte_score: float) -> tuple[dict[str, float], float, float]:
-    """Log probabilities of the pieces, of a byte and of the end, from the training words.
+def learn_pieces(counts: DataFrame, scores: dict[str, float], byte_score: float) -> tuple[dict[str, float], float, float, float]:
+    """Log probabilities of the pieces, of a byte and of the end, and the log of the total count.
 
-    Each word adds its count to the pieces of its best segmentation under the given scores.
-    Only a row per piece reaches the driver.
+    Each word adds one to the pieces of its best segmentation under the given scores. Its other
+    occurrences are those of the whole word and count in the total. Only a row per piece
+    reaches the driver.
     """
+    trained = counts.filter("trained > 0")
+    (occurrences,) = trained.filter(F.col("word") != END).agg(F.coalesce(F.sum(F.col("trained") - 1), F.lit(0))).first()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, used = Lattice(scores, byte_score), Counter()
@@ -135,14 +141,14 @@ def learn_pieces(counts: DataFrame, scores: dict[str, float], byte_score: float)
             used[END] += own.pop(END, 0)
             for word, parts in lattice.best_pieces(own):
                 for piece in parts:
-                    used[piece] += own[word]
+                    used[piece] += 1
         yield pa.RecordBatch.from_arrays([pa.array([*used], pa.string()), pa.array([*used.values()], pa.int64())], names=["piece", "n"])
 
-    found = dict(counts.filter("trained > 0").select("word", "trained").mapInArrow(pieces, "piece string, n bigint").groupBy("piece").agg(F.sum("n")).collect())
+    found = dict(trained.select("word", "trained").mapInArrow(pieces, "piece string, n bigint").groupBy("piece").agg(F.sum("n")).collect())
     # Half an occurrence is added for every piece, the end and each of 256 bytes.
-    total = math.log(sum(found.values()) + 0.5 * (len(scores) + 257))
+    total = math.log(occurrences + sum(found.values()) + 0.5 * (len(scores) + 257))
     log = lambda n: math.log(n + 0.5) - total
-    return {piece: log(found.get(piece, 0)) for piece in scores}, log(0), log(found.get(END, 0))
+    return {piece: log(found.get(piece, 0)) for piece in scores}, log(0), log(found.get(END, 0)), total
 
 
 def lm_scores(docs: DataFrame, training: Column, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,17 +166,20 @@ def lm_scores(docs: DataFrame, training: Column, vocabulary_path: str, id_col: s
     counts = stored(count_words(rows), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
     subwords, byte_score = load_subwords(vocabulary_path)
-    frequent = most_frequent(counts.filter((F.col("trained") > 1) & (F.col("word") != END)), "trained", WHOLE_WORDS)
-    whole = {WORD_START + r.word: math.log(r.trained / tokens) for r in frequent.collect()}
-    pieces, byte_score, end_score = learn_pieces(counts, subwords | whole, byte_score)
+    frequent = most_frequent(counts.filter((F.col("trained") > 1) & (F.col("word") != END)), "trained", BEGINNINGS)
+    beginnings = {WORD_START + r.word: math.log(r.trained / tokens) for r in frequent.collect()}
+    pieces, byte_score, end_score, total = learn_pieces(counts, subwords | beginnings, byte_score)
 
     def word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces, byte_score)
         for batch in batches:
             words = batch.column("word").to_pylist()
             scores = lattice.log_probabilities(words) | {END: end_score}
-            lm = np.fromiter(map(scores.__getitem__, words), float, len(words)) / math.log(10)
-            base = np.log10((batch.column("trained").to_numpy() + 0.5) / (tokens + 0.5 * (distinct + 1)))
+            lm, trained = np.fromiter(map(scores.__getitem__, words), float, len(words)), batch.column("trained").to_numpy()
+            whole = (trained > 1) & np.fromiter((w != END for w in words), bool, len(words))
+            lm[whole] = np.logaddexp(lm[whole], np.log(trained[whole] - 1) - total)
+            lm /= math.log(10)
+            base = np.log10((trained + 0.5) / (tokens + 0.5 * (distinct + 1)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lm), pa.array(base)], names=[*batch.schema.names, "lm", "base"])
 
     scored = stored(counts.mapInArrow(word_scores, "word string, trained bigint, total bigint, lm double, base double"), "word-scores")

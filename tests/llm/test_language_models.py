@@ -68,6 +68,15 @@ def test_scores_and_unigram_baseline(spark, monkeypatch):
     assert lm_scores.lm_scores(docs.limit(0), F.lit(True), PATH).count() == 0
 
 
+def test_every_repeated_word_has_its_learned_probability(spark):
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("bcdfghjklmnpqrstvwxz", k=12)) for _ in range(60_000)})
+    training = [(-1 - i, " ".join(words[i : i + 1000] * 2)) for i in range(0, len(words), 1000)]
+    docs = spark.createDataFrame([*training, *enumerate(words[::10])], "doc_id bigint, text string")
+    scores = [r.score for r in lm_scores.lm_scores(docs, F.col("doc_id") < 0, PATH).collect() if r.doc_id >= 0]
+    assert len(scores) == len(words[::10]) and max(scores) - min(scores) < 0.1
+
+
 def test_held_out_text_is_likelier_than_its_letters_shuffled(spark):
     rng = random.Random(9)
     words = [f"{a}{b}" for a in ("tele", "micro", "auto", "photo") for b in ("graph", "scope", "phone", "mat")]
