@@ -24,7 +24,8 @@ from mailsift.llm.sampling import part_of
 from mailsift.llm.storage import stored
 from mailsift.llm.subwords import WORD_START, load_subwords
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+# "=" belongs to a value only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_.~=-]))?")
 WORD = re.compile(r"[^\W_]+")
 # Characters on either side of a candidate in which neighbouring words are sought.
 CONTEXT = 60

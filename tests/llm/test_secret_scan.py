@@ -47,6 +47,12 @@ def test_several_secrets_in_a_text_and_no_labels(spark):
     assert secret_scan.find_secrets(docs.limit(0), PATH).count() == 0
 
 
+def test_a_name_is_not_part_of_its_value():
+    value = "24be" * 10  # made up for the test
+    for text in (f"API_TOKEN={value}", f"https://host.example/x?api_key={value}&b=2"):
+        assert value in [text[a:b] for a, b in secret_scan.candidates(text)]
+
+
 def test_forest_judges_by_looks_where_words_do_not_tell():
     dictionary = frozenset({"long", "ordinary", "words"})
     label, features = secret_scan.describe("see LongOrdinaryWords here", 4, 21, set(), dictionary, 8)
