@@ -1,6 +1,7 @@
 """Secrets in texts, told from look-alikes by a random forest.
 
-Long strings of mixed characters are candidates. What their surroundings settle beyond
+Long strings of mixed characters are candidates, and so is every value assigned to a word such
+as "password", whatever its length and characters. What their surroundings settle beyond
 doubt (a value assigned to a credential, the digest of a commit, a host name) makes
 labelled findings. A forest trained on these judges every candidate by its length, the
 changes between kinds of characters, how much of it dictionary words cover, where the text
@@ -31,12 +32,20 @@ WORD = re.compile(r"[^\W_]+")
 CONTEXT = 60
 
 CREDENTIALS = frozenset("access api apikey auth authorization bearer credential credentials key passphrase passwd password private pwd secret signature token".split())
+# A value after a credential word and a sign of assignment, in quotes or up to the next space.
+VALUE = re.compile(
+    rf"""(?<![^\W_])(?:\w{{0,40}}(?:password|passwd|passphrase|secret)|{"|".join(sorted(CREDENTIALS, key=len, reverse=True))})\d*["'`]?\s{{0,9}}(?:=>|:=|[=:])(?!=)[ \t]{{0,9}}"""
+    r"""(?:(?:bearer|basic|token)[ \t]+)?(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|([^\s"'`]+))""",
+    re.I,
+)
 DIGESTS = frozenset("checksum commit digest etag fingerprint guid hash id integrity md5 revision sha sha1 sha256 sha512 uuid version".split())
 SAMPLES = frozenset("changeme demo dummy example fake fixture fixtures mock placeholder sample spec test tests testdata todo xxxx your".split())
 GENERATED = frozenset("build dist lock min node packages vendor".split())
 
 ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35}|[sr]k_live_[0-9A-Za-z]{20,}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+")
-ASSIGNED = re.compile(r"""[=:]\s*["'`]?\Z""")
+ASSIGNED = re.compile(r"""(?:[=:]|=>)\s*(?:(?:bearer|basic|token)\s+)?["'`]?\Z""", re.I)
+# Code and templates that stand for a value.
+STAND_IN = re.compile(r"[$<{%(\[].*|[\w.]+[(\[].*", re.S)
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 PLAIN = re.compile(r"[0-9.:/_+-]+|(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}|(?:[\w.-]*/)+[\w.-]*")
 
@@ -62,12 +71,32 @@ def covered(value: str, dictionary: frozenset[str], longest: int) -> float:
     return inside / len(value)
 
 
+def _mixed(value: str) -> bool:
+    """Whether a value has at least two kinds of letters and digits, one inside the other."""
+    return len({_kind(c) for c in value[1:]} - {3}) > 1
+
+
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each long string with at least two kinds of letters and digits, one inside the other."""
+    """Start and end of each value assigned to a credential and each other long, mixed string, in order."""
+    found = []
+    for m in VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 4:  # without quotes: parameters of an address and closing marks end it
+            name = re.search(r"[?&][\w.-]*\Z", text[max(0, m.start() - CONTEXT) : m.start()])
+            value = re.split("[&#]", text[start:end])[0] if name or text[m.start() - 1 : m.start()] in ("?", "&") else text[start:end]
+            end = start + len(value.rstrip(".,;:)]}>"))
+        if end > start:
+            found.append((start, end))
+    at = 0
     for m in CANDIDATE.finditer(text):
-        value = m[0].rstrip(".-")
-        if len(value) >= 16 and len({_kind(c) for c in value[1:]} - {3}) > 1:
-            yield m.start(), m.start() + len(value)
+        start, value = m.start(), m[0].rstrip(".-")
+        while at < len(found) and found[at][1] <= start:
+            yield found[at]
+            at += 1
+        apart = at == len(found) or start + len(value) <= found[at][0]
+        if apart and len(value) >= 16 and _mixed(value):
+            yield start, start + len(value)
+    yield from found[at:]
 
 
 def describe(text: str, start: int, end: int, path: set[str], dictionary: frozenset[str], longest: int) -> tuple[int | None, list[float]]:
@@ -78,15 +107,18 @@ def describe(text: str, start: int, end: int, path: set[str], dictionary: frozen
     credential, digest = not CREDENTIALS.isdisjoint(last), not DIGESTS.isdisjoint(last)
     sample = not SAMPLES.isdisjoint(near) or any(w in value.lower() for w in ("example", "changeme", "xxxx"))
     assigned = bool(ASSIGNED.search(before))
+    given = credential and assigned
     label = None
-    if sample or UUID.fullmatch(value) or PLAIN.fullmatch(value) or digest and not credential:
+    if sample or UUID.fullmatch(value) or PLAIN.fullmatch(value) and not (given and value.isdigit()) or digest and not credential:
+        label = 0
+    elif given and (value.lower() in dictionary or STAND_IN.fullmatch(value)):
         label = 0
-    elif ISSUED.fullmatch(value) or credential and assigned:
+    elif ISSUED.fullmatch(value) or given and _mixed(value) and (len(value) >= 16 or any(map(str.isdigit, value)) and " " not in value):
         label = 1
     kinds = [*map(_kind, value)]
     counts = Counter(value)
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(value) - 1)
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(len(value) - 1, 1)
     numbers = [math.log(len(value)), changes, kinds.count(0) / len(value), entropy, covered(value, dictionary, longest)]
     return label, numbers + [float(x) for x in (not SAMPLES.isdisjoint(path), not GENERATED.isdisjoint(path), credential, digest, sample, assigned)]
 

@@ -47,10 +47,33 @@ def test_several_secrets_in_a_text_and_no_labels(spark):
     assert secret_scan.find_secrets(docs.limit(0), PATH).count() == 0
 
 
-def test_a_name_is_not_part_of_its_value():
-    value = "24be" * 10  # made up for the test
-    for text in (f"API_TOKEN={value}", f"https://host.example/x?api_key={value}&b=2"):
-        assert value in [text[a:b] for a, b in secret_scan.candidates(text)]
+def test_values_of_credentials_are_candidates_whatever_their_form():
+    # All values are made up for the test.
+    token = "24be" * 10
+    texts = {
+        "password: S3cr3t!42 and more": "S3cr3t!42",
+        "passwd = 'correct horse'": "correct horse",
+        '{"db_password": "sunshine"}': "sunshine",
+        "pwd=80215534.": "80215534",
+        f"export API_TOKEN={token}\n": token,
+        f"https://host.example/x?a=1&api_key={token}&b=2": token,
+        "AWS_ACCESS_KEY_ID=AKIA" + "Q7" * 8: "AKIA" + "Q7" * 8,
+        "see " + "aB3" * 7 + "== here": "aB3" * 7 + "==",
+    }
+    for text, value in texts.items():
+        assert value in [text[a:b] for a, b in secret_scan.candidates(text)], text
+    for text in ("password: S3cr3t!42", f"API_TOKEN={token}", f"?api_key={token}&b=2", "AWS_ACCESS_KEY_ID=AKIA" + "Q7" * 8):
+        *_, (start, end) = secret_scan.candidates(text)
+        assert secret_scan.describe(text, start, end, set(), frozenset(), 0)[0] == 1, text
+
+
+def test_short_and_unquoted_secrets_are_masked(spark):
+    rows = documents(random.Random(7))
+    # Made up for the test.
+    rows += [(500, "The password: S3cr3t!42 is new.", 0, "x"), (501, "pwd=80215534", 0, "x"), (502, "API_TOKEN=" + "24be" * 10, 0, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int, source string")
+    clean = {r.doc_id: r.text for r in secret_scan.without_secrets(docs, secret_scan.find_secrets(docs, PATH)).collect()}
+    assert [clean[i] for i in (500, 501, 502)] == ["The password: [secret] is new.", "pwd=[secret]", "API_TOKEN=[secret]"]
 
 
 def test_forest_judges_by_looks_where_words_do_not_tell():
