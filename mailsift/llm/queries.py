@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailsift.llm import decontamination, fingerprints, html_text, lm_scores, near_duplicates, packing, personal_data, secret_scan, token_counts, toxicity
+from mailsift.llm import collocations, decontamination, fingerprints, html_text, lexical_search, lm_scores, near_duplicates, nearest_vectors, packing, personal_data, secret_scan, token_counts, toxicity
 from mailsift.tables import read_table
 
 
@@ -68,3 +69,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the article text of every web page."""
     return html_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mine the 2000 strongest phrases of each language of the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=100, top=2000)
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item and return its ten best."""
+    return lexical_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=10)
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, top=20)
