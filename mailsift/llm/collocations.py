@@ -60,7 +60,7 @@ def word_relation(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for piece in (text.as_py() or b"").translate(PIECE_BYTES).split(b"\n"):
-                    own = [w for w in piece.split(b" ") if w]
+                    own = piece.split()
                     if not own:
                         continue
                     if lang not in open_rows:
