@@ -19,11 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.storage import stored
+from mailsift.llm.storage import SMALL_ROW_GROUPS, stored
 
 LONGEST = 5
 # Words of a row of a relation, about.
-ROW_WORDS = 1 << 16
+ROW_WORDS = 1 << 15
 # Words that a task holds before it writes out what it has of every language.
 HELD_WORDS = 1 << 20
 # Bits of the filter by which occurrences are kept; its size is the same for every corpus.
@@ -135,12 +135,12 @@ def mine_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFram
     Returns stored tables with ``lang``, ``phrase``, ``n`` and ``size`` (its words), and with
     ``lang`` and ``total``. Phrases and languages are UTF-8 bytes.
     """
-    relation = stored(word_relation(docs), "phrase-occurrences")
+    relation = stored(word_relation(docs), "phrase-occurrences", **SMALL_ROW_GROUPS)
     totals = relation.groupBy("lang").agg(F.sum(F.size("groups")).alias("total"))
     found = frequent = stored(frequent_phrases(relation, least), "frequent-phrases")
     found = found.withColumn("size", F.lit(1))
     for size in range(2, LONGEST + 1):
-        relation = stored(extended(relation, frequent), "phrase-occurrences")
+        relation = stored(extended(relation, frequent), "phrase-occurrences", **SMALL_ROW_GROUPS)
         frequent = stored(frequent_phrases(relation, least), "frequent-phrases")
         found = found.union(frequent.withColumn("size", F.lit(size)))
     return found, stored(totals, "language-words")
