@@ -3,7 +3,7 @@
 A relation lists where each phrase of one length occurs, sorted by place, and is stored.
 Merging it with itself on adjacent places gives the phrases that are a word longer: two
 neighbours share all but their outer words. The phrases are counted in groups, and only
-occurrences of frequent ones are extended to the next length.
+occurrences of frequent ones are kept and extended to the next length.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +34,15 @@ FILTER_BITS = 1 << 27
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\x0a\x0b\x0c\x0d" else 32 if b == 9 else b for b in range(256))
 
 # Places rise within a row, so the differences between them are stored. ``groups`` says which of
-# the row's ``phrases`` occurs at each place; ``ends`` has the last word of each phrase.
-RELATION = pa.schema({"lang": pa.binary(), "phrases": pa.list_(pa.binary()), "ends": pa.list_(pa.binary()), "counts": pa.list_(pa.int32()), "steps": pa.list_(pa.int32()), "groups": pa.list_(pa.int32())})
-RELATION_DDL = "lang binary, phrases array<binary>, ends array<binary>, counts array<int>, steps array<int>, groups array<int>"
+# the row's ``phrases`` occurs at each place. A phrase has a hash (``keys``) and a last word (``ends``).
+RELATION = pa.schema({"lang": pa.binary(), "phrases": pa.list_(pa.binary()), "ends": pa.list_(pa.binary()), "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "steps": pa.list_(pa.int32()), "groups": pa.list_(pa.int32())})
+RELATION_DDL = "lang binary, phrases array<binary>, ends array<binary>, keys array<bigint>, counts array<int>, steps array<int>, groups array<int>"
 
 
-def relation_row(lang: bytes, phrases: pa.Array, ends: pa.Array, counts: np.ndarray, places: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+def relation_row(lang: bytes, phrases: pa.Array, ends: pa.Array, keys: np.ndarray, places: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    numbers = (pa.array(x, pa.int32()) for x in (counts, np.diff(places, prepend=0), groups))
-    return pa.RecordBatch.from_arrays([pa.array([lang], pa.binary()), *map(whole, (phrases, ends, *numbers))], schema=RELATION)
+    numbers = (pa.array(x, pa.int32()) for x in (np.bincount(groups, minlength=len(keys)), np.diff(places, prepend=0), groups))
+    return pa.RecordBatch.from_arrays([pa.array([lang], pa.binary()), *map(whole, (phrases, ends, pa.array(keys.view(np.int64)), *numbers))], schema=RELATION)
 
 
 def word_relation(docs: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def word_relation(docs: DataFrame) -> DataFrame:
             ids, groups, lengths = open_rows.pop(lang)
             names = pa.array([*ids], pa.binary())
             places = np.arange(len(groups)) + np.repeat(np.arange(len(lengths)), lengths)
-            return relation_row(lang, names, names, np.bincount(groups), places, np.array(groups, np.int32))
+            seed = xxhash.xxh64_intdigest(lang, 42)
+            keys = np.array([xxhash.xxh64_intdigest(w, seed) for w in ids], np.uint64)
+            return relation_row(lang, names, names, keys, places, np.array(groups))
 
         held = 0
         for batch in batches:
@@ -87,46 +90,74 @@ def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
     return each.groupBy("lang", "phrase").agg(F.sum("counts").alias("n")).filter(F.col("n") >= least)
 
 
-def phrase_filter(frequent: DataFrame) -> np.ndarray:
-    """A bit for each hash of a frequent phrase, in 64-bit words."""
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each 64-bit ``key``, in 64-bit words."""
     words = FILTER_BITS // 64
-    hashed = F.xxhash64("lang", "phrase")
-    marks = frequent.groupBy(F.shiftrightunsigned(hashed, 64 - words.bit_length() + 1).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(xxhash64(lang, phrase) & 63 as int))")).alias("bits")).toArrow()
+    marks = keys.groupBy(F.shiftrightunsigned("key", 65 - words.bit_length()).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(words, np.uint64)
     bits[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def extended(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The relation of phrases a word longer, from the occurrences of frequent phrases.
+def in_filter(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bits[keys >> np.uint64(65 - len(bits).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+class LongerPhrases:
+    """The phrases a word longer than those of a relation's row, from occurrences that pass a filter.
+
+    ``left`` and ``right`` are the neighbouring phrases that make up each of them; ``groups``
+    says which occurs at each of ``places``.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, row: int, bits: np.ndarray):
+        keys, steps, groups = (batch.column(c)[row].values.to_numpy() for c in ("keys", "steps", "groups"))
+        keys = keys.view(np.uint64)
+        places, kept = np.cumsum(steps, dtype=np.int64), in_filter(keys, bits)[groups]
+        places, groups = places[kept], groups[kept].astype(np.int64)
+        at = np.flatnonzero(places[1:] == places[:-1] + 1)
+        pairs, self.groups = np.unique(groups[at] << 32 | groups[at + 1], return_inverse=True)
+        self.places, self.left, self.right = places[at], pairs >> 32, pairs & 0xFFFFFFFF
+        mixed = keys[self.left] * np.uint64(0x9E3779B97F4A7C15) + keys[self.right]
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        self.keys = mixed ^ mixed >> np.uint64(32)
+
+
+def frequent_keys(relation: DataFrame, bits: Broadcast, least: int) -> DataFrame:
+    """The ``key`` of every phrase, a word longer than those of ``relation``, that occurs ``least`` times or more."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                longer = LongerPhrases(batch, row, bits.value)
+                yield pa.RecordBatch.from_arrays([pa.array(longer.keys.view(np.int64)), pa.array(np.bincount(longer.groups, minlength=len(longer.keys)))], names=["key", "n"])
+
+    each = relation.select("keys", "steps", "groups").mapInArrow(counted, "key bigint, n bigint")
+    return each.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+
+
+def extended(relation: DataFrame, bits: Broadcast, longer_bits: Broadcast) -> DataFrame:
+    """The relation of phrases a word longer, without those that are surely rare.
 
     Occurrences are matched with the frequent phrases through a filter of fixed size that every
-    task gets. It may let a rare phrase pass, which costs a little work: counts stay exact.
+    task gets. It may let a rare phrase pass, which costs a little work: phrases are counted
+    again by their words.
     """
-    bits = relation.sparkSession.sparkContext.broadcast(phrase_filter(frequent))
-    shift = 64 - (FILTER_BITS // 64).bit_length() + 1
 
-    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = bits.value
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                lang = batch.column("lang")[i].as_py()
-                phrases, ends, steps, groups = (batch.column(c)[i].values for c in ("phrases", "ends", "steps", "groups"))
-                seed = xxhash.xxh64_intdigest(lang, 42)
-                hashes = np.array([xxhash.xxh64_intdigest(p, seed) for p in phrases.to_pylist()], np.uint64)
-                passed = (marks[hashes >> np.uint64(shift)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
-                places, groups = np.cumsum(steps.to_numpy(), dtype=np.int64), groups.to_numpy()
-                kept = passed[groups]
-                places, groups = places[kept], groups[kept].astype(np.int64)
-                at = np.flatnonzero(places[1:] == places[:-1] + 1)
-                if not len(at):
+            for row in range(batch.num_rows):
+                longer = LongerPhrases(batch, row, bits.value)
+                frequent = in_filter(longer.keys, longer_bits.value)
+                if not frequent.any():
                     continue
-                pairs, own, counts = np.unique(groups[at] << 32 | groups[at + 1], return_inverse=True, return_counts=True)
-                last = ends.take(pa.array(pairs & 0xFFFFFFFF))
-                names = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), last, b" ")
-                yield relation_row(lang, names, last, counts, places[at], own)
+                phrases, ends = (batch.column(c)[row].values for c in ("phrases", "ends"))
+                last = ends.take(pa.array(longer.right[frequent]))
+                names = pc.binary_join_element_wise(phrases.take(pa.array(longer.left[frequent])), last, b" ")
+                kept = frequent[longer.groups]
+                yield relation_row(batch.column("lang")[row].as_py(), names, last, longer.keys[frequent], longer.places[kept], (np.cumsum(frequent) - 1)[longer.groups[kept]])
 
-    return relation.mapInArrow(longer, RELATION_DDL)
+    return relation.mapInArrow(extend, RELATION_DDL)
 
 
 def mine_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -135,14 +166,16 @@ def mine_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFram
     Returns stored tables with ``lang``, ``phrase``, ``n`` and ``size`` (its words), and with
     ``lang`` and ``total``. Phrases and languages are UTF-8 bytes.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     relation = stored(word_relation(docs), "phrase-occurrences", **SMALL_ROW_GROUPS)
     totals = relation.groupBy("lang").agg(F.sum(F.size("groups")).alias("total"))
-    found = frequent = stored(frequent_phrases(relation, least), "frequent-phrases")
-    found = found.withColumn("size", F.lit(1))
+    found = stored(frequent_phrases(relation, least), "frequent-phrases").withColumn("size", F.lit(1))
+    bits = share(key_filter(found.select(F.xxhash64("lang", "phrase").alias("key"))))
     for size in range(2, LONGEST + 1):
-        relation = stored(extended(relation, frequent), "phrase-occurrences", **SMALL_ROW_GROUPS)
-        frequent = stored(frequent_phrases(relation, least), "frequent-phrases")
-        found = found.union(frequent.withColumn("size", F.lit(size)))
+        longer_bits = share(key_filter(frequent_keys(relation, bits, least)))
+        relation = stored(extended(relation, bits, longer_bits), "phrase-occurrences", **SMALL_ROW_GROUPS)
+        found = found.union(stored(frequent_phrases(relation, least), "frequent-phrases").withColumn("size", F.lit(size)))
+        bits = longer_bits
     return found, stored(totals, "language-words")
 
 
