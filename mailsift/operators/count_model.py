@@ -210,24 +210,27 @@ def score_word_lists(
     score their log priors; ``null_when`` marks rows that get null counts,
     scores and prediction. A header value that is missing makes the scores null. The words are exploded, looked up with one left
     join on the (trimmed) word plus ``model_key`` columns, and summed back per
-    key; carried columns travel with the words, so the rows are not joined
-    back a second time. They depend on the key, and grouping by them too keeps
-    text out of the aggregation buffer. When the rows arrive partitioned by the
+    key. Carried columns travel with the first word of their row only, so a
+    shuffle grows with the words, not with words times text, and the rows are
+    not joined back a second time. When the rows arrive partitioned by the
     key and the model is broadcast, the sum needs no shuffle at all. Otherwise
     adaptive execution splits the partitions of very frequent words.
     """
     params = header if isinstance(header, ScoreTerms) else ScoreTerms.of(header)
-    carry = [c for c in dict.fromkeys([*carry, *model_key]) if c not in key]
+    carry = [c for c in dict.fromkeys(carry) if c not in key and c not in model_key]
+    fixed = [*key, *(c for c in model_key if c not in key)]
     flag = [null_when.alias("_unscored")] if null_when is not None else []
-    exploded = rows.select(*key, *carry, *flag, F.explode_outer(words).alias("_word"))
+    exploded = rows.select(*fixed, *carry, *flag, F.posexplode_outer(words).alias("_pos", "_word"))
+    once = [F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col(c)).alias(c) for c in carry]
     lookup = T.trim_control("_word") if trim_lookup else F.col("_word")
-    exploded = exploded.withColumn("token", lookup)
+    exploded = exploded.select(*fixed, *once, *(["_unscored"] if flag else []), "_word", lookup.alias("token"))
     model = terms.select("token", *model_key, F.col("spam_count").alias("_s"), F.col("ham_count").alias("_h"))
     joined = exploded.join(model, ["token", *model_key], "left")
-    summed = joined.groupBy(*key, *carry, *(["_unscored"] if flag else [])).agg(
+    summed = joined.groupBy(*fixed).agg(
         F.count("_word").cast("int").alias("n_tokens"),
         F.coalesce(F.sum(F.log1p(F.coalesce("_s", F.lit(0)))), F.lit(0.0)).alias("_ls"),
         F.coalesce(F.sum(F.log1p(F.coalesce("_h", F.lit(0)))), F.lit(0.0)).alias("_lh"),
+        *(F.any_value(c, F.lit(True)).alias(c) for c in [*carry, *(["_unscored"] if flag else [])]),
     )
     n = F.col("n_tokens")
     log_spam = params.log_prior_spam + F.col("_ls") - n * params.log_den_spam
@@ -236,7 +239,7 @@ def score_word_lists(
         scored = ~F.col("_unscored")
         n, log_spam, log_ham = F.when(scored, n), F.when(scored, log_spam), F.when(scored, log_ham)
     return classify(summed.select(
-        *key, *carry, n.cast("int").alias("n_tokens"), log_spam.cast("double").alias("log_spam"), log_ham.cast("double").alias("log_ham")
+        *fixed, *carry, n.cast("int").alias("n_tokens"), log_spam.cast("double").alias("log_spam"), log_ham.cast("double").alias("log_ham")
     ))
 
 
