@@ -170,10 +170,10 @@ def model_text_lines(model: CountModel, header: CountHeader | None = None) -> Da
 def save_count_model_text(model: CountModel, path: str, header: CountHeader | None = None) -> None:
     """Write the model as the one text file ``path``, replacing an earlier one.
 
-    The layout is a single ordered file, so one task sorts and writes all lines.
+    The layout is a single ordered file. Ranges of words are sorted and written side by
+    side, then joined in order, so no task handles the whole vocabulary.
     """
-    lines = model_text_lines(model, header)
-    write_single_file(lines.repartition(1).sortWithinPartitions("_section", "_pos", "_token").select("line"), path)
+    write_single_file(model_text_lines(model, header).orderBy("_section", "_pos", "_token").select("line"), path)
 
 
 def save_count_model_tables(model: CountModel, path: str) -> None:

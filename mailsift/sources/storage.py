@@ -15,21 +15,41 @@ def _status(spark: SparkSession, path: str):
 
 
 def write_single_file(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame of one partition as one text file at ``path``.
+    """Write a one-column DataFrame as one text file at ``path``, partition after partition.
 
-    An earlier file there is replaced in one step, so readers see the old or the new one.
+    The partitions are written side by side. Their files are then joined in order: by the file
+    system itself where it can (as HDFS does, without moving data), otherwise by copying one after
+    the other. An earlier file at ``path`` is replaced in one step, so readers see the old or the
+    new one.
     """
     fs, target = _status(lines.sparkSession, path)
-    jvm = lines.sparkSession.sparkContext._jvm
-    parts = f"{path}.parts-{uuid.uuid4().hex}"
-    lines.write.text(parts)
-    (part,) = [s.getPath() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{parts}/part-*"))]
+    context = lines.sparkSession.sparkContext
+    jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    folder = f"{path}.parts-{uuid.uuid4().hex}"
+    lines.write.text(folder)
+    parts = [s.getPath() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")) if s.getLen()]
+    parts.sort(key=lambda p: int(p.getName().split("-")[1]))
+    joined = jvm.org.apache.hadoop.fs.Path(f"{folder}/joined")
+    if parts and fs.hasPathCapability(parts[0], "fs.capability.paths.concat"):
+        rest = context._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        for i, part in enumerate(parts[1:]):
+            rest[i] = part
+        if len(rest):
+            fs.concat(parts[0], rest)
+        joined = parts[0]
+    else:
+        out = fs.create(joined)
+        for part in parts:
+            source = fs.open(part)
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            source.close()
+        out.close()
     rename = jvm.org.apache.hadoop.fs.Options.Rename
-    options = lines.sparkSession.sparkContext._gateway.new_array(rename, 1)
+    options = context._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), lines.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    context.rename(context.makeQualified(part), context.makeQualified(target), options)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)  # made above
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    files.rename(files.makeQualified(joined), files.makeQualified(target), options)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)  # made above
 
 
 def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:

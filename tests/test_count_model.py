@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +197,24 @@ def test_line_numbers_are_exact_across_file_splits(spark, scratch):
     assert got == list(enumerate(expected))
 
 
+def test_text_model_joins_its_parallel_parts_in_order(spark, scratch):
+    words = [f"{c}{i}" for i in range(700) for c in ("a", "Z", "é", "日", "\U0001f600", "~")]
+    terms = spark.createDataFrame([(w, i, 2 * i) for i, w in enumerate(words)] + [("", 5, 5)], "token string, spam_count long, ham_count long")
+    header = cm.CountHeader(0.25, 0.75, 1, 2, 3)
+    body = [f"{w};{i};{2 * i}" for w, i in sorted((w, i) for i, w in enumerate(words))]
+    expected = "".join(f"{line}\n" for line in ["0.25", "0.75", "1", "2", "3", *body])
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all partitions apart
+    try:
+        for _ in range(2):  # the second run replaces the file
+            model_text.save_count_model_text(cm.CountModel(terms, None), f"{scratch}/model.txt", header)
+            with open(f"{scratch}/model.txt", encoding="utf-8") as file:
+                assert file.read() == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert not [name for name in os.listdir(scratch) if "parts" in name]
+
+
 def shuffled_bytes(df):
     """Bytes that all exchanges of a finished plan received."""
     df.collect()
