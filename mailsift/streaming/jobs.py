@@ -7,8 +7,9 @@ job resumes where it left off:
 * ``ingest_corpus``: corpus listing rows -> messages table (append, file sink,
   exactly once through the sink's commit log).
 * ``merge_term_counts``: corpus listing rows -> a stored term-count table
-  kept current by upserts; each micro-batch writes a new snapshot derived
-  from the previous one, so a replayed batch rewrites the same snapshot.
+  kept current by upserts; each micro-batch writes the buckets of words that
+  it changes, on top of the snapshot before it, so a replayed batch rewrites
+  the same buckets.
 * ``classify_incoming``: deliveries -> verdicts table, each delivery once.
 * ``windowed_spam_counts``: deliveries -> hourly counts.
 
@@ -23,16 +24,15 @@ the last ``lateness`` of event time, and rows later than that are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsift.functions.text import decode_utf8
+from mailsift.functions.text import decode_utf8, trim_control
 from mailsift.operators import count_model as cm
 from mailsift.operators.subjects import tokenize, training_subjects
 from mailsift.plans.count_jobs import PREDICTION_COLUMNS, classification_subject, score_classification_subjects
 from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_columns, message_candidates
-from mailsift.sources.model_text import HEADER_COLUMNS, TERM_COLUMNS
 from mailsift.sources.storage import delete_folder, is_directory, numbered_folders
 
 # A bounded-state choice for ``lateness``: a 3-day lateness bound plus a day of
@@ -91,69 +91,98 @@ def read_messages_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- term-count upserts
+#
+# A store keeps words in buckets by hash, terms and vocabulary alike. Snapshot ``version=n``
+# holds the buckets that batch n changed and a manifest: for every bucket, the version that
+# has it and its three sizes. The model header is the sum of the sizes.
+
+MANIFEST_SCHEMA = "bucket int, buckets int, held_by long, spam_types long, ham_types long, vocab_size long"
+TERMS_SCHEMA = "token string, spam_count bigint, ham_count bigint"
 
 
 def _latest_version(spark: SparkSession, store: str, below: int = 1 << 62) -> int | None:
-    """The newest complete snapshot before ``below``. The header is written last, so it marks a snapshot as complete."""
-    return max((v for v in numbered_folders(spark, f"{store}/header", "version=") if v < below), default=None)
+    """The newest complete snapshot before ``below``. The manifest is written last, so it marks a snapshot as complete."""
+    return max((v for v in numbered_folders(spark, f"{store}/manifest", "version=") if v < below), default=None)
+
+
+def _manifest(spark: SparkSession, store: str, version: int | None) -> dict[int, Row]:
+    """The manifest's row of each bucket that has words; never more rows than the store has buckets."""
+    if version is None:
+        return {}
+    return {r.bucket: r for r in spark.read.parquet(f"{store}/manifest/version={version}").collect()}
 
 
-def _version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/version={version}")
+def _buckets(spark: SparkSession, store: str, part: str, schema: str, held_by: dict[int, int]) -> DataFrame:
+    """The rows of the given buckets, each from the version that holds it."""
+    folders = [f"{store}/{part}/version={version}/bucket={bucket}" for bucket, version in held_by.items()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str, batch_id: int) -> None:
-    """Merge one batch of listing rows into the stored model (terms, vocabulary, header).
+def _bucket(buckets: int) -> Column:
+    """The bucket of ``token``; its untrimmed forms share it, so one manifest serves both tables."""
+    return F.pmod(F.xxhash64(trim_control("token")), F.lit(buckets)).cast("int").alias("bucket")
 
-    Snapshot ``version=batch_id`` is built from the newest snapshot before
-    it, so replaying a batch after a failure rewrites the same snapshot and
-    adds nothing twice. The batch's words are kept while both tables are written,
-    so its mail is parsed once.
+
+def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str, batch_id: int, buckets: int = 64) -> list[str]:
+    """Merge one batch of listing rows into the stored model; returns the folders it made obsolete.
+
+    Only the buckets of the batch's words are read and written again. Snapshot
+    ``version=batch_id`` builds on the newest snapshot before it, so replaying a batch after a
+    failure rewrites the same snapshot and adds nothing twice. The batch's words are kept while
+    both tables are written, so its mail is parsed once. ``buckets`` counts for a new store;
+    a stored model keeps the number it was made with.
     """
     spark = batch.sparkSession
+    previous = _latest_version(spark, store, batch_id)
+    manifest = _manifest(spark, store, previous)
+    buckets = next((r.buckets for r in manifest.values()), buckets)
     entries = corpus_entries(message_candidates(batch), corpus_dirs).where(F.col("kind") == "message")
     messages = entries.select("msg_id", decode_utf8("content").alias("raw"), "label")
     tokens = tokenize(training_subjects(messages)).persist()
-    delta_terms = cm.count_terms(tokens)
-    delta_vocab = cm.build_vocabulary(tokens)
-    previous = _latest_version(spark, store, batch_id)
-    if previous is None:
-        terms, vocab = delta_terms, delta_vocab
-    else:
-        old_terms = _version(spark, f"{store}/terms", previous).select(*TERM_COLUMNS)
-        old_vocab = _version(spark, f"{store}/vocabulary", previous).select("token")
-        terms = (
-            old_terms.unionByName(delta_terms)
-            .groupBy("token")
-            .agg(F.sum("spam_count").cast("long").alias("spam_count"), F.sum("ham_count").cast("long").alias("ham_count"))
-        )
-        vocab = old_vocab.unionByName(delta_vocab).distinct()
-    terms.write.mode("overwrite").parquet(f"{store}/terms/version={batch_id}")
-    vocab.write.mode("overwrite").parquet(f"{store}/vocabulary/version={batch_id}")
+    touched = sorted(r.bucket for r in tokens.select(_bucket(buckets)).distinct().collect())
+    held_by = {b: manifest[b].held_by for b in touched if b in manifest}
+
+    old_terms = _buckets(spark, store, "terms", TERMS_SCHEMA, held_by)
+    terms = old_terms.unionByName(cm.count_terms(tokens)).withColumn("bucket", _bucket(buckets)).repartition("bucket")
+    terms = terms.groupBy("bucket", "token").agg(F.sum("spam_count").alias("spam_count"), F.sum("ham_count").alias("ham_count"))
+    old_vocabulary = _buckets(spark, store, "vocabulary", "token string", held_by)
+    vocabulary = old_vocabulary.unionByName(cm.build_vocabulary(tokens)).withColumn("bucket", _bucket(buckets)).repartition("bucket").distinct()
+    for part, rows in (("terms", terms), ("vocabulary", vocabulary)):
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{part}/version={batch_id}")
     tokens.unpersist()
-    stored_terms = _version(spark, f"{store}/terms", batch_id)
-    stored_vocab = _version(spark, f"{store}/vocabulary", batch_id)
-    header = cm.class_priors(cm.vocabulary_sizes(stored_terms, stored_vocab))
-    header.write.mode("overwrite").parquet(f"{store}/header/version={batch_id}")
+
+    changed = {}
+    if touched:
+        now = {b: batch_id for b in touched}
+        words = _buckets(spark, store, "terms", TERMS_SCHEMA, now).select(_bucket(buckets), (F.col("spam_count") > 0).alias("s"), (F.col("ham_count") > 0).alias("h"), F.lit(False).alias("v"))
+        forms = _buckets(spark, store, "vocabulary", "token string", now).select(_bucket(buckets), F.lit(False).alias("s"), F.lit(False).alias("h"), F.lit(True).alias("v"))
+        sizes = words.unionByName(forms).groupBy("bucket").agg(*(F.count_if(c).alias(c) for c in "shv")).collect()
+        changed = {r.bucket: (r.bucket, buckets, batch_id, r.s, r.h, r.v) for r in sizes}
+    rows = [tuple(r) for b, r in manifest.items() if b not in changed] + [*changed.values()]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/version={batch_id}")
+    return [f"{store}/{part}/version={version}/bucket={b}" for b, version in held_by.items() for part in ("terms", "vocabulary")]
 
 
 def merge_term_counts(
-    listing: DataFrame, corpus_dirs: DataFrame, store: str, checkpoint: str, available_now: bool = True
+    listing: DataFrame, corpus_dirs: DataFrame, store: str, checkpoint: str, available_now: bool = True, buckets: int = 64
 ) -> StreamingQuery:
     """Keep a stored count model current from a stream of corpus listing rows.
 
-    Of the snapshots that this run writes, the last KEPT_SNAPSHOTS stay, so that readers
-    of a recent one can finish. Snapshots of earlier runs are left as they are.
+    Of the snapshots that this run writes, the last KEPT_SNAPSHOTS stay readable, so that
+    readers of a recent one can finish. Folders of earlier runs are left as they are.
     """
-    written: list[int] = []
+    written: list[tuple[int, list[str]]] = []
+    made: set[int] = set()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_term_counts(batch, corpus_dirs, store, batch_id)
-        written.append(batch_id)
+        written.append((batch_id, merge_batch_term_counts(batch, corpus_dirs, store, batch_id, buckets)))
+        made.add(batch_id)
         if len(written) > KEPT_SNAPSHOTS:
-            old = written.pop(0)
-            for part in ("header", "terms", "vocabulary"):  # the header first: without it, the snapshot isn't chosen
-                delete_folder(batch.sparkSession, f"{store}/{part}/version={old}")
+            old, _ = written.pop(0)
+            delete_folder(batch.sparkSession, f"{store}/manifest/version={old}")  # without it, the snapshot isn't chosen
+            for folder in written[0][1]:  # replaced by the oldest snapshot that stays
+                if int(folder.split("version=")[1].split("/")[0]) in made:
+                    delete_folder(batch.sparkSession, folder)
 
     return _run(listing.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
 
@@ -163,10 +192,9 @@ def read_current_model(spark: SparkSession, store: str) -> cm.CountModel:
     latest = _latest_version(spark, store)
     if latest is None:
         raise FileNotFoundError(f"no term-count snapshot under {store}")
-    return cm.CountModel(
-        _version(spark, f"{store}/terms", latest).select(*TERM_COLUMNS),
-        _version(spark, f"{store}/header", latest).select(*HEADER_COLUMNS),
-    )
+    manifest = _manifest(spark, store, latest)
+    sizes = spark.read.parquet(f"{store}/manifest/version={latest}").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("spam_types", "ham_types", "vocab_size")))
+    return cm.CountModel(_buckets(spark, store, "terms", TERMS_SCHEMA, {b: r.held_by for b, r in manifest.items()}), cm.class_priors(sizes))
 
 
 # ---------------------------------------------------------------- incoming mail

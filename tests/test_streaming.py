@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,7 +75,7 @@ def test_term_merge_matches_batch_counts_and_replay_is_harmless(spark, scratch,
     assert model.terms.exceptAll(want).count() == 0 and want.exceptAll(model.terms).count() == 0
     # Replaying the last batch rewrites the same snapshot.
     last = spark.read.parquet(*[f"{source}/mail_files-2.parquet"])
-    latest = max(r.version for r in spark.read.parquet(f"{store}/terms").select("version").distinct().collect())
+    latest = max(r.version for r in spark.read.parquet(f"{store}/manifest").select("version").distinct().collect())
     jobs.merge_batch_term_counts(last, dirs, store, latest)
     again = jobs.read_current_model(spark, store).terms
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
@@ -82,6 +84,42 @@ def test_term_merge_matches_batch_counts_and_replay_is_harmless(spark, scratch,
     assert (header.spam_types, header.ham_types, header.vocab_size) == (batch_header.spam_types, batch_header.ham_types, batch_header.vocab_size)
 
 
+def test_small_batches_leave_most_buckets_alone(spark, scratch, data_dir):
+    tables_dir, store = f"{data_dir}/sf0.001", f"{scratch}/store"
+    dirs, files = tables.corpus_dirs(spark, tables_dir), tables.mail_files(spark, tables_dir)
+    few = files.where("not is_dir and length > 0").orderBy("file_id").limit(3).persist()
+    jobs.merge_batch_term_counts(files.join(few, "file_id", "left_anti"), dirs, store, 0, buckets=200)
+    first = {r.bucket: r for r in spark.read.parquet(f"{store}/manifest/version=0").collect()}
+    replaced = jobs.merge_batch_term_counts(few, dirs, store, 1)
+    second = {r.bucket: r for r in spark.read.parquet(f"{store}/manifest/version=1").collect()}
+    untouched = [b for b, r in second.items() if r.held_by == 0]
+    assert len(untouched) > len(second) / 2 and all(first[b] == second[b] for b in untouched)
+    assert len(replaced) == 2 * len([b for b, r in second.items() if r.held_by == 1 and b in first])
+    for _ in range(2):
+        got, want = jobs.read_current_model(spark, store), catalog.count_terms(spark, tables_dir)
+        assert got.terms.exceptAll(want).count() == 0 and want.exceptAll(got.terms).count() == 0
+        assert got.header.first() == catalog.class_priors(spark, tables_dir).select(got.header.columns).first()
+        jobs.merge_batch_term_counts(few, dirs, store, 1)  # a replay
+    # A batch without messages keeps the model, and later batches build on it.
+    assert jobs.merge_batch_term_counts(few.limit(0), dirs, store, 2) == []
+    assert jobs.read_current_model(spark, store).terms.exceptAll(want).count() == 0
+
+
+def test_replaced_snapshots_go_while_recent_ones_stay_readable(spark, scratch, data_dir):
+    tables_dir, store, source = f"{data_dir}/sf0.001", f"{scratch}/store", f"{scratch}/mail/mail_files.parquet"
+    tables.mail_files(spark, tables_dir).repartition(6).write.parquet(source)
+    stream = jobs.stream_parquet_table(spark, f"{scratch}/mail", "mail_files", max_files_per_trigger=1)
+    jobs.merge_term_counts(stream, tables.corpus_dirs(spark, tables_dir), store, f"{scratch}/ckpt", buckets=8).awaitTermination()
+    versions = jobs.numbered_folders(spark, f"{store}/manifest", "version=")
+    assert versions == [3, 4, 5]
+    want = catalog.count_terms(spark, tables_dir)
+    assert want.exceptAll(jobs.read_current_model(spark, store).terms).count() == 0
+    for version in versions:  # every folder that a manifest names is there
+        held_by = {r.bucket: r.held_by for r in spark.read.parquet(f"{store}/manifest/version={version}").collect()}
+        assert jobs._buckets(spark, store, "terms", jobs.TERMS_SCHEMA, held_by).count() > 0
+    assert not os.path.exists(f"{store}/terms/version=0/bucket=0")
+
+
 def test_classification_stream_drops_redeliveries_across_batches(spark, data_dir, scratch):
     tables_dir = f"{data_dir}/odd"
     incoming = tables.incoming_mail(spark, tables_dir)
