@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +34,17 @@ def approx_distinct_subjects(subjects: DataFrame, rsd: float = 0.01) -> DataFram
 def frequent_terms(tokens: DataFrame, support: float = 0.01, error: float = 0.005) -> DataFrame:
     """Trimmed words occurring in at least ``support`` of all word occurrences.
 
-    Counts are exact: a distributed partial aggregation holds one row per
-    distinct word and never gathers rows in one task. Words are reported when
-    their count reaches ``support - error / 2`` of the total m, so every word
-    with at least ``support * m`` is reported and none with fewer than
-    ``(support - error) * m``.
+    Each task keeps a frequent-items sketch of fixed size, so the aggregation ships one small
+    sketch per task instead of every distinct word. A sketch that tracks n words is wrong by at
+    most 3.5 / n of all occurrences m, here a quarter of ``error``. Words are reported when their
+    estimate reaches ``support - error / 2`` of m, so every word with at least ``support * m``
+    is reported and none with fewer than ``(support - error) * m``. Without words there are no rows.
     """
-    counts = tokens.select(T.trim_control("token").alias("token")).groupBy("token").agg(
-        F.count("*").alias("approx_count")
+    least = support - error / 2
+    # At most 1 / (least - error / 4) words can have an estimate that large.
+    reported, tracked = math.ceil(1 / (least - error / 4)), math.ceil(4 * 3.5 / error)
+    found = tokens.select(T.trim_control("token").alias("token")).agg(
+        F.expr(f"approx_top_k(token, {reported}, {max(tracked, reported)})").alias("top"), F.count("*").alias("m")
     )
-    m = tokens.count()
-    threshold = (support - error / 2.0) * m
-    return counts.where(F.col("approx_count") >= F.lit(threshold))
+    each = found.select("m", F.inline("top")).where(F.col("count") >= least * F.col("m"))
+    return each.select(F.col("item").alias("token"), F.col("count").alias("approx_count"))

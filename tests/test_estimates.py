@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailsift.operators.approx import frequent_terms
 from mailsift.plans import catalog
 
 
@@ -36,3 +38,23 @@ def test_frequent_words_meet_the_bounds(spark, data_dir):
     assert all(t in reported for t, n in exact.items() if n >= 0.01 * m)
     assert all(exact[t] >= 0.005 * m for t in reported)
     assert all(abs(reported[t] - exact[t]) <= 0.005 * m for t in reported)
+
+
+def test_frequent_words_among_very_many_rare_ones(spark):
+    # 60,000 distinct words, far more than a sketch tracks, and a few frequent ones around the limits.
+    shares = {"a": 0.3, "b": 0.05, "c": 0.0101, "d": 0.0049, " e\t": 0.02}
+    m = 100_000
+    words = spark.range(60_000).select(F.concat(F.lit("rare"), F.col("id")).alias("token"))
+    for word, share in shares.items():
+        words = words.union(spark.range(int(share * m)).select(F.lit(word)))
+    m = words.count()
+    exact = {word.strip(): int(share * 100_000) for word, share in shares.items()}
+    found = {r.token: r.approx_count for r in frequent_terms(words.repartition(7)).collect()}
+    assert {w for w, n in exact.items() if n >= 0.01 * m} <= set(found) <= {w for w, n in exact.items() if n >= 0.005 * m}
+    assert all(abs(n - exact[w]) <= 0.005 * m for w, n in found.items())
+    assert frequent_terms(words.limit(0)).count() == 0
+
+
+def test_frequent_words_shuffle_a_sketch_not_the_words(spark, data_dir):
+    plan = catalog.approx_top_terms(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition" in plan and "Exchange hashpartitioning" not in plan
