@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
+from mailsift.operators.ranks import exact_percentiles
 
 HOUR_MICROS = 3_600_000_000
 
@@ -29,14 +30,12 @@ def verdict_latency(deliveries: DataFrame, writes: DataFrame) -> DataFrame:
     """
     first = writes.where("written_at is not null").groupBy("delivery_id").agg(F.min("written_at").alias("written_at"))
     timed = deliveries.select("delivery_id", "arrived_at").join(first, "delivery_id", "left")
-    lag = (F.unix_micros("written_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
-    return timed.select(utc_hour("arrived_at").alias("hour"), lag.alias("lag")).groupBy("hour").agg(
-        F.count("*").alias("n_messages"),
-        F.count("lag").alias("n_timed"),
-        F.expr("percentile_disc(0.5) within group (order by lag)").alias("p50_lag"),
-        F.expr("percentile_disc(0.95) within group (order by lag)").alias("p95_lag"),
-        F.max("lag").alias("max_lag"),
-    )
+    lags = timed.select(utc_hour("arrived_at").alias("hour"), (F.unix_micros("written_at") - F.unix_micros("arrived_at")).alias("lag"))
+    hours = lags.groupBy("hour").agg(F.count("*").alias("n_messages"), F.count("lag").alias("n_timed"), F.max("lag").alias("max"))
+    # Lags are first counted by the second or so (2 ** 20 microseconds), then exactly.
+    found = exact_percentiles(lags, "hour", "lag", (50, 95), open_bits=(20, 0)).groupBy("hour").agg(*(F.max(F.when(F.col("percent") == p, F.col("lag"))).alias(f"p{p}") for p in (50, 95)))
+    seconds = [(F.col(c) / F.lit(1_000_000.0)).alias(f"{c}_lag") for c in ("p50", "p95", "max")]
+    return hours.join(found, "hour", "left").select("hour", "n_messages", "n_timed", *seconds)
 
 
 def campaigns(deliveries: DataFrame, max_gap_hours: int = 24) -> DataFrame:

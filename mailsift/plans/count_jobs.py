@@ -119,20 +119,25 @@ def score_classification_subjects(
     return scored
 
 
+def incoming_subjects(incoming_mail: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``delivery_id``, classification ``subject`` and carried columns of each delivery, once.
+
+    The subject is taken from each row before redeliveries are dropped, so
+    the de-duplicating shuffle carries a subject line, not a whole message.
+    """
+    return drop_redeliveries(incoming_columns(incoming_mail).select("delivery_id", classification_subject().alias("subject"), *carry))
+
+
 def predict_with_counts(
     incoming_mail: DataFrame, model: CountModel, header: CountHeader | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Classify each incoming delivery once with a count model.
 
-    The subject is taken from each row before redeliveries are dropped, so
-    the de-duplicating shuffle carries a subject line, not a whole message.
     One row per distinct delivery_id; messages without a 'Subject:' line keep
     their row with nulls. ``carry`` names extra columns of the messages
     (such as ``arrived_at`` or ``mailbox``) to keep.
     """
-    msgs = incoming_columns(incoming_mail).select("delivery_id", classification_subject().alias("subject"), *carry)
-    msgs = drop_redeliveries(msgs)
-    scored = score_classification_subjects(msgs, model, header, carry=carry)
+    scored = score_classification_subjects(incoming_subjects(incoming_mail, carry), model, header, carry=carry)
     return scored.select(*PREDICTION_COLUMNS, *carry)
 
 

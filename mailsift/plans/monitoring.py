@@ -77,9 +77,10 @@ def add_predictions(predictions: DataFrame, table: str) -> None:
 def backfill_missing_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify the deliveries whose verdict was never stored and add them to a predictions table."""
     written = tables.read_table(spark, tables_dir, "verdict_writes").select("delivery_id")
-    missing = tables.incoming_mail(spark, tables_dir).join(written, "delivery_id", "left_anti")
+    missing = count_jobs.incoming_subjects(tables.incoming_mail(spark, tables_dir)).join(written, "delivery_id", "left_anti")
     table = new_run_folder(spark, "backfilled_predictions")
-    add_predictions(count_jobs.predict_with_counts(missing, catalog.legacy_count_model(spark, tables_dir)), table)
+    scored = count_jobs.score_classification_subjects(missing, catalog.legacy_count_model(spark, tables_dir))
+    add_predictions(scored.select(*count_jobs.PREDICTION_COLUMNS), table)
     return spark.read.parquet(table)
 
 
@@ -164,7 +165,7 @@ class StoredCountModel:
 
     @staticmethod
     def _counts(subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
-        tokens = sj.tokenize(subjects)
+        tokens = sj.tokenize(subjects).persist()  # both tables are written from one pass over the mail
         return cm.count_terms(tokens), tokens.groupBy("token").agg(F.count("*").alias("n"))
 
     def build(self, subjects: DataFrame) -> StoredCountModel:

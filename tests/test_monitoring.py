@@ -13,6 +13,7 @@ from helpers import subject_messages
 from mailsift.operators import count_model as cm
 from mailsift.operators import hashed_model as hm
 from mailsift.operators import monitoring
+from mailsift.operators.ranks import exact_percentiles
 from mailsift.operators.subjects import training_subjects
 from mailsift.plans import monitoring as jobs
 
@@ -134,3 +135,36 @@ def test_logistic_weights_are_at_the_minimum(spark):
     slope = [sum(e * own.count(b) for e, (own, _) in zip(error, seen)) / len(rows) + 0.01 * weights[b] for b in range(100)]
     assert abs(sum(error)) < 1e-5 and max(map(abs, slope)) < 1e-5
     assert jobs.fit_logistic(table.where("label = 1")).collect() == [(-1, float("inf"))]
+
+
+def test_percentiles_of_groups_match_sorting(spark):
+    rng = random.Random(9)
+    groups = {"wide": [rng.randint(-(2**62), 2**62) for _ in range(301)], "narrow": [rng.randint(-3, 3) for _ in range(500)], "one": [7], "same": [-5] * 40, "none": [None] * 3}
+    rows = [(g, v) for g, values in groups.items() for v in values]
+    table = spark.createDataFrame(rows, "g string, v bigint")
+    got = {(r.g, r.percent): r.v for r in exact_percentiles(table, "g", "v", (1, 50, 95, 100)).collect()}
+    assert got == {(g, p): sorted(v)[-(-len(v) * p // 100) - 1] for g, v in groups.items() if g != "none" for p in (1, 50, 95, 100)}
+
+
+def test_no_task_gathers_the_lags_of_an_hour(spark, data_dir):
+    plan = jobs.stream_verdict_latency(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "percentile" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_backfill_shuffles_subjects_not_messages(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "add_predictions", lambda predictions, table: (plans.append(predictions), predictions.write.parquet(table)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.backfill_missing_verdicts(spark, f"{data_dir}/sf0.001")
+        plan = plans[0]._jdf.queryExecution().executedPlan()
+        nodes, exchanged = [plan.initialPlan()], []
+        while nodes:
+            node = nodes.pop()
+            if "Exchange" in node.nodeName():
+                exchanged.append(node.output().toString())
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert exchanged and not any("content" in columns or "raw" in columns for columns in exchanged)
