@@ -13,11 +13,11 @@ job resumes where it left off:
 * ``classify_incoming``: deliveries -> verdicts table, each delivery once.
 * ``windowed_spam_counts``: deliveries -> hourly counts.
 
-Deliveries are de-duplicated on delivery_id with the ids kept in the state
-store (RocksDB at scale, see ``config.RECOMMENDED_CONF``), so a repeat is
-dropped however late it comes and no first delivery is ever dropped,
-whatever the order in which files arrive. With ``lateness`` given, the state
-is bounded instead: redeliveries repeat their ``arrived_at``, so
+Each delivery counts once, however late a repeat comes and whatever the order in
+which files arrive. The verdicts already stored say which deliveries are known:
+they lie in folders by ranges of ids, and a batch looks into the folders of its
+own ids. So the stream keeps no state. With ``lateness`` given, repeats are
+dropped in the stream's state instead: redeliveries repeat their ``arrived_at``, so
 de-duplicating on (delivery_id, arrived_at) behind a watermark keeps only
 the last ``lateness`` of event time, and rows later than that are dropped.
 """
@@ -33,11 +33,13 @@ from mailsift.operators import count_model as cm
 from mailsift.operators.subjects import tokenize, training_subjects
 from mailsift.plans.count_jobs import PREDICTION_COLUMNS, classification_subject, score_classification_subjects
 from mailsift.sources.corpus import MESSAGE_COLUMNS, corpus_entries, incoming_columns, message_candidates
-from mailsift.sources.storage import delete_folder, is_directory, numbered_folders
+from mailsift.sources.storage import delete_folder, is_directory, numbered_folders, path_exists
 
 # A bounded-state choice for ``lateness``: a 3-day lateness bound plus a day of
 # slack, so a row exactly at the bound is never taken as late.
 BOUNDED_LATENESS = "4 days"
+# Delivery ids of one folder of a verdict table.
+RANGE_IDS = 1_000_000
 KEPT_SNAPSHOTS = 3
 
 
@@ -123,7 +125,7 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(trim_control("token")), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str, batch_id: int, buckets: int = 64) -> list[str]:
+def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str, batch_id: int, buckets: int = 32) -> list[str]:
     """Merge one batch of listing rows into the stored model; returns the folders it made obsolete.
 
     Only the buckets of the batch's words are read and written again. Snapshot
@@ -153,9 +155,9 @@ def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str
 
     changed = {}
     if touched:
-        now = {b: batch_id for b in touched}
-        words = _buckets(spark, store, "terms", TERMS_SCHEMA, now).select(_bucket(buckets), (F.col("spam_count") > 0).alias("s"), (F.col("ham_count") > 0).alias("h"), F.lit(False).alias("v"))
-        forms = _buckets(spark, store, "vocabulary", "token string", now).select(_bucket(buckets), F.lit(False).alias("s"), F.lit(False).alias("h"), F.lit(True).alias("v"))
+        written = lambda part, schema: spark.read.schema(f"{schema}, bucket int").parquet(f"{store}/{part}/version={batch_id}")
+        words = written("terms", TERMS_SCHEMA).select("bucket", (F.col("spam_count") > 0).alias("s"), (F.col("ham_count") > 0).alias("h"), F.lit(False).alias("v"))
+        forms = written("vocabulary", "token string").select("bucket", F.lit(False).alias("s"), F.lit(False).alias("h"), F.lit(True).alias("v"))
         sizes = words.unionByName(forms).groupBy("bucket").agg(*(F.count_if(c).alias(c) for c in "shv")).collect()
         changed = {r.bucket: (r.bucket, buckets, batch_id, r.s, r.h, r.v) for r in sizes}
     rows = [tuple(r) for b, r in manifest.items() if b not in changed] + [*changed.values()]
@@ -164,7 +166,7 @@ def merge_batch_term_counts(batch: DataFrame, corpus_dirs: DataFrame, store: str
 
 
 def merge_term_counts(
-    listing: DataFrame, corpus_dirs: DataFrame, store: str, checkpoint: str, available_now: bool = True, buckets: int = 64
+    listing: DataFrame, corpus_dirs: DataFrame, store: str, checkpoint: str, available_now: bool = True, buckets: int = 32
 ) -> StreamingQuery:
     """Keep a stored count model current from a stream of corpus listing rows.
 
@@ -200,22 +202,44 @@ def read_current_model(spark: SparkSession, store: str) -> cm.CountModel:
 # ---------------------------------------------------------------- incoming mail
 
 
-def distinct_deliveries(incoming: DataFrame, lateness: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Streaming deliveries with their classification subject, each delivery once.
+def streamed_subjects(incoming: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Streaming deliveries with their classification subject, cut from the raw message.
 
-    The subject is cut from the raw message before the stateful step, so the
-    state store keeps keys, not messages. Without ``lateness`` every id is
-    remembered; with it, state older than the watermark is dropped (see the
-    module notes).
+    With ``lateness`` each delivery comes once, by state that is dropped behind the watermark
+    (see the module notes). The state holds keys, not messages.
     """
-    rows = incoming_columns(incoming).select(
-        "delivery_id", "arrived_at", classification_subject().alias("subject"), *carry
-    )
+    rows = incoming_columns(incoming).select("delivery_id", "arrived_at", classification_subject().alias("subject"))
     if lateness is None:
-        return rows.dropDuplicates(["delivery_id"])
+        return rows
     return rows.withWatermark("arrived_at", lateness).dropDuplicates(["delivery_id", "arrived_at"])
 
 
+def _id_range() -> Column:
+    return F.coalesce(F.expr(f"delivery_id div {RANGE_IDS}"), F.lit(0)).alias("id_range")
+
+
+def new_deliveries(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """The batch's deliveries that no earlier batch stored under ``table_path``, each once.
+
+    What this batch stored before a failure doesn't count, so a replay gives the same rows.
+    """
+    spark = batch.sparkSession
+    ranges = [r.id_range for r in batch.select(_id_range()).distinct().collect()]  # a range has RANGE_IDS ids
+    folders = [f for f in (f"{table_path}/id_range={r}" for r in ranges) if path_exists(spark, f)]
+    batch = batch.dropDuplicates(["delivery_id"])
+    if not folders:
+        return batch
+    stored = spark.read.schema("delivery_id bigint, batch_id bigint").option("basePath", table_path).parquet(*folders)
+    known = stored.where(F.col("batch_id") < batch_id).select(F.col("delivery_id").alias("_known"))
+    return batch.join(known, F.col("delivery_id").eqNullSafe(F.col("_known")), "left_anti")
+
+
+def store_deliveries(rows: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store a batch's rows by id range; a replayed batch replaces its own rows."""
+    placed = rows.withColumns({"id_range": _id_range(), "batch_id": F.lit(batch_id).cast("long")})
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "batch_id").parquet(table_path)
+
+
 def classify_incoming(
     incoming: DataFrame, model: cm.CountModel, table_path: str, checkpoint: str,
     lateness: str | None = None, available_now: bool = True,
@@ -223,7 +247,7 @@ def classify_incoming(
     """Classify each delivery once and append its verdict to a table.
 
     Each micro-batch is scored with the batch plan of the count predict job
-    and written to its own ``batch_id=`` folder, replaced on replay, so a
+    and written to its own ``batch_id=`` folders, replaced on replay, so a
     restart neither repeats nor loses verdicts. The model's term table is
     kept in memory and disk for the life of the stream instead of being
     rebuilt from its source in every micro-batch.
@@ -232,10 +256,12 @@ def classify_incoming(
     header = model.header_values()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if lateness is None:
+            batch = new_deliveries(batch, table_path, batch_id)
         scored = score_classification_subjects(batch, model, header)
-        scored.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        store_deliveries(scored.select(*PREDICTION_COLUMNS), table_path, batch_id)
 
-    writer = distinct_deliveries(incoming, lateness).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = streamed_subjects(incoming, lateness).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -251,12 +277,16 @@ def windowed_spam_counts(
 
     Each batch writes its partial counts per hour window to its own
     ``batch_id=`` folder (replaced on replay); ``read_windowed_counts`` adds
-    them up. Late rows land in their own hour whatever batch brings them.
+    them up. Late rows land in their own hour whatever batch brings them. The ids
+    counted are stored beside the counts, so that repeats are known.
     """
     model = cm.persist_model(model)
     header = model.header_values()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if lateness is None:
+            batch = new_deliveries(batch, f"{table_path}/deliveries", batch_id).persist()
+            store_deliveries(batch.select("delivery_id"), f"{table_path}/deliveries", batch_id)
         scored = score_classification_subjects(batch, model, header, carry=("arrived_at",))
         pred = F.col("prediction")
         partial = scored.groupBy(F.window("arrived_at", "1 hour").alias("w")).agg(
@@ -266,14 +296,15 @@ def windowed_spam_counts(
             F.count_if(pred.isNull()).alias("n_unscored"),
         )
         partial = partial.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages", "n_spam", "n_ham", "n_unscored")
-        partial.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        partial.write.mode("overwrite").parquet(f"{table_path}/counts/batch_id={batch_id}")
+        batch.unpersist()
 
-    writer = distinct_deliveries(incoming, lateness).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = streamed_subjects(incoming, lateness).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def read_windowed_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    partials = spark.read.parquet(table_path)
+    partials = spark.read.parquet(f"{table_path}/counts")
     return partials.groupBy("window_start", "window_end").agg(
         *(F.sum(c).cast("long").alias(c) for c in ("n_messages", "n_spam", "n_ham", "n_unscored"))
     )

@@ -144,6 +144,28 @@ def test_classification_stream_drops_redeliveries_across_batches(spark, data_dir
     assert got.select(*key).exceptAll(want.select(*key)).count() == 0
 
 
+def test_known_deliveries_are_looked_up_by_id_range_without_state(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "RANGE_IDS", 5)
+    tables_dir, source = f"{data_dir}/sf0.001", f"{scratch}/mail/incoming_mail.parquet"
+    incoming = tables.incoming_mail(spark, tables_dir)
+    # Every delivery comes three times, in batches that mix all ids.
+    incoming.union(incoming).union(incoming).repartition(5).write.parquet(source)
+    model, out, ckpt = catalog.legacy_count_model(spark, tables_dir), f"{scratch}/verdicts", f"{scratch}/ckpt"
+    stream = lambda: jobs.stream_parquet_table(spark, f"{scratch}/mail", "incoming_mail", max_files_per_trigger=2)
+    jobs.classify_incoming(stream(), model, out, ckpt).awaitTermination()
+    want = count_jobs.predict_with_counts(incoming, model).select("delivery_id", "subject", "prediction")
+    got = jobs.read_verdicts(spark, out).select("delivery_id", "subject", "prediction")
+    assert got.count() == want.count() and want.exceptAll(got).count() == 0
+    assert not os.path.exists(f"{ckpt}/state") and len([f for f in os.listdir(out) if f.startswith("id_range=")]) > 2
+    # A stop after the last batch's rows were stored, but before it was marked as done: it runs again.
+    last = max(int(f) for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{scratch}/undone{name}")
+    jobs.classify_incoming(stream(), model, out, ckpt).awaitTermination()
+    again = jobs.read_verdicts(spark, out).select("delivery_id", "subject", "prediction")
+    assert again.count() == want.count() and want.exceptAll(again).count() == 0
+
+
 def test_windowed_counts_equal_batch_counts(spark, data_dir, scratch):
     tables_dir = f"{data_dir}/odd"
     model = catalog.legacy_count_model(spark, tables_dir)
