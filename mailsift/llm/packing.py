@@ -7,7 +7,9 @@ A tournament tree over the sequences' free room finds that sequence in log(n) st
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,23 +23,32 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Documents of a group, on average. A task holds the last, partial sequence of each of them.
 GROUP_DOCUMENTS = 16_384
-# Distinct words whose ids a task remembers.
+# Distinct words whose ids a worker remembers.
 CACHED_WORDS = 1_000_000
 
 
+# What the tokenizer treats on its own within an ASCII word: endings after an apostrophe, letters, single digits, other signs.
+PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+", re.IGNORECASE)
+
+
 class WordTokenizer:
     """Token ids of whole texts, for a tokenizer that ignores case and treats each word on its own.
 
-    Words are separated by white space.
+    Words are separated by white space. The tokenizer splits them into parts, letters apart from
+    signs, and marks the last token of each part by ``</w>``.
 
-    Each distinct word is tokenized once; its ids are kept as little-endian 32-bit integers.
+    Each distinct word, and each distinct part of an ASCII word, is tokenized once; its ids are
+    kept as little-endian 32-bit integers.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[bytes, bytes] = {}
-        # Stands between words that are tokenized together; words that hold it go alone.
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Stands between words that aren't ASCII; words that hold it go alone.
         self.mark = "\x00"
         (self.mark_id,) = self._encode(self.mark)
 
@@ -45,18 +56,30 @@ class WordTokenizer:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return encoded.ids
 
+    def _keep(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer joins or drops words")
+        data = ids.tobytes()
+        self.ids.update((w, data[4 * i : 4 * j]) for w, i, j in zip(words, starts.tolist(), ends.tolist()))
+
     def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"\x00" not in w and b"<|" not in w]
+        split = {w: PARTS.findall(w) for w in words if w.isascii() and b"<|" not in w}
+        parts = [p for p in {p for own in split.values() for p in own} if p not in self.ids]
+        for at in range(0, len(parts), 4096):
+            some = parts[at : at + 4096]
+            ids = np.array(self._encode(b" ".join(some).decode()), "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            self._keep(some, ids, np.r_[0, ends[:-1]], ends)
+        self.ids.update((w, b"".join([self.ids[p] for p in own])) for w, own in split.items() if len(own) > 1)
+        plain = [w for w in words if w not in split and b"\x00" not in w and b"<|" not in w]
         for at in range(0, len(plain), 4096):
             some = plain[at : at + 4096]
             ids = np.array(self._encode(f" {self.mark} ".join(w.decode() for w in some)), "<u4")
             ends = np.r_[np.flatnonzero(ids == self.mark_id), len(ids)]
-            if len(ends) != len(some):
-                raise ValueError("the tokenizer joins words across white space")
-            data = ids.tobytes()
-            self.ids.update((w, data[4 * i : 4 * j]) for w, i, j in zip(some, np.r_[0, ends[:-1] + 1].tolist(), ends.tolist()))
-        for w in set(words).difference(plain):
-            self.ids[w] = np.array(self._encode(w.decode()), "<u4").tobytes()
+            self._keep(some, ids, np.r_[0, ends[:-1] + 1], ends)
+        for w in words:
+            if w not in self.ids:
+                self.ids[w] = np.array(self._encode(w.decode()), "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian 32-bit integers."""
@@ -79,6 +102,12 @@ class WordTokenizer:
         return list(map(b"".join, found))
 
 
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, which keeps its words from task to task."""
+    return WordTokenizer(path)
+
+
 def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length and its offset there. Lengths must be 1 to ``capacity``; ties keep their order."""
     leaves = 1 << max(0, len(lengths) - 1).bit_length()
@@ -120,7 +149,7 @@ def pack(docs: DataFrame, tokenizer_path: str, seed: int = 0, id_col: str = "doc
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        group, tokenizer = TaskContext.get().partitionId(), WordTokenizer(tokenizer_path)
+        group, tokenizer = TaskContext.get().partitionId(), word_tokenizer(tokenizer_path)
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
         table = lambda columns: pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
         used, rest = 0, []

@@ -14,7 +14,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_every_token_has_one_place(spark):
     rng = random.Random(1)
-    odd = ["Don't stop", "ΑΣ ΣΑΣ.", "é ́e", "a\x00b \x00", "x <|endoftext|> y<|", "12 345", "a b c", "İ", "\U0001f600!"]
+    odd = ["Don't stop", "we'LL've 'sss ..'s x'dx a1b22c '' \x1f\x7f", "(it's)", "l'été's", "ΑΣ ΣΑΣ.", "é ́e", "a\x00b \x00", "x <|endoftext|> y<|", "12 345", "a b c", "İ", "\U0001f600!"]
     texts = [None, "", "  ", *odd, "word, " * 5000, *(" ".join(rng.choices(odd, k=rng.randint(1, 300))) for _ in range(60))]
     rows = [(i, t, 0) for i, t in enumerate(texts)]
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id bigint, text string, length int"), PATH).collect()
