@@ -75,6 +75,51 @@ def test_every_repeated_word_has_its_learned_probability(spark):
     docs = spark.createDataFrame([*training, *enumerate(words[::10])], "doc_id bigint, text string")
     scores = [r.score for r in lm_scores.lm_scores(docs, F.col("doc_id") < 0, PATH).collect() if r.doc_id >= 0]
     assert len(scores) == len(words[::10]) and max(scores) - min(scores) < 0.1
+    # Each of over 50,000 words may also begin others: longer words are likelier than without them.
+    longer = [(i, f"{w}ing") for i, w in enumerate(words[::500])] + [(1000 + i, f"{w[::-1]}ing") for i, w in enumerate(words[::500])]
+    docs = spark.createDataFrame([*training, *longer], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in lm_scores.lm_scores(docs, F.col("doc_id") < 0, PATH).collect()}
+    assert all(score[i] > score[1000 + i] + 3 for i in range(len(words[::500])))
+
+
+def test_scores_equal_a_sum_over_all_segmentations(spark, monkeypatch):
+    """From end to end: pieces learned and words scored by enumeration, with words that begin others."""
+    public, byte_score = load_subwords(PATH)
+    rng = random.Random(8)
+    stems = ["qu", "quz", "quzx", "vlo", "vlok", "w"]
+    words = ["".join(rng.choices(stems, k=rng.randint(1, 3))) for _ in range(150)]
+    texts = [" ".join(rng.choices(words, k=12)) for _ in range(25)]
+    training, held_out = texts[:18], texts[18:]
+    counts = Counter(w for t in training for w in t.split())
+    begins = {WORD_START + w: math.log(n / (counts.total() + len(training))) for w, n in counts.items() if n > 1 and WORD_START + w not in public}
+
+    def ways(text, scores, start=0):
+        """Score and pieces of each segmentation; ``begins`` only stand at the start."""
+        if start == len(text):
+            return [(0.0, [])]
+        found = []
+        for end in range(start + 1, len(text) + 1):
+            piece = text[start:end]
+            score = scores.get(piece) if piece in public or start == 0 else None
+            if score is not None:
+                found += [(score + s, [piece, *p]) for s, p in ways(text, scores, end)]
+        return found
+
+    used = Counter(p for w in counts for p in max(ways(WORD_START + w, public | begins))[1])
+    total = math.log(sum(n - 1 for n in counts.values()) + used.total() + len(training) + 0.5 * (len(public) + len(begins) + 257))
+    learned = {p: math.log(used[p] + 0.5) - total for p in public | begins}
+
+    def word_score(w):
+        p = sum(math.exp(s) for s, _ in ways(WORD_START + w, learned))
+        return math.log10(p + max(0, counts[w] - 1) / math.exp(total))
+
+    end = (math.log(len(training) + 0.5) - total) / math.log(10)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    for _ in range(2):
+        got = {r.doc_id: r.score for r in lm_scores.lm_scores(docs, F.col("doc_id") < 18, PATH).collect()}
+        assert all(math.isclose(got[18 + i], end + sum(map(word_score, t.split())), rel_tol=1e-9) for i, t in enumerate(held_out))
+        monkeypatch.setattr(lm_scores, "RANGE_WORDS", 4)  # many ranges, whose first words begin with words before them
+        monkeypatch.setattr(lm_scores, "SAMPLED_WORDS", 2)
 
 
 def test_held_out_text_is_likelier_than_its_letters_shuffled(spark):
