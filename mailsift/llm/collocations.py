@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.llm.key_filters import in_filter, key_filter
 from mailsift.llm.storage import SMALL_ROW_GROUPS, stored
 
 LONGEST = 5
@@ -27,8 +28,6 @@ LONGEST = 5
 ROW_WORDS = 1 << 15
 # Words that a task holds before it writes out what it has of every language.
 HELD_WORDS = 1 << 20
-# Bits of the filter by which occurrences are kept; its size is the same for every corpus.
-FILTER_BITS = 1 << 27
 
 # A-Z count as a-z, a tab as a space, and marks and line ends that close a piece as a line feed.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\x0a\x0b\x0c\x0d" else 32 if b == 9 else b for b in range(256))
@@ -90,19 +89,6 @@ def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
     return each.groupBy("lang", "phrase").agg(F.sum("counts").alias("n")).filter(F.col("n") >= least)
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit for each 64-bit ``key``, in 64-bit words."""
-    words = FILTER_BITS // 64
-    marks = keys.groupBy(F.shiftrightunsigned("key", 65 - words.bit_length()).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(words, np.uint64)
-    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
-def in_filter(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return (bits[keys >> np.uint64(65 - len(bits).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 class LongerPhrases:
     """The phrases a word longer than those of a relation's row, from occurrences that pass a filter.
 

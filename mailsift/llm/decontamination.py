@@ -14,9 +14,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.key_filters import in_filter, key_filter
 from mailsift.llm.storage import stored
 
 WINDOW_WORDS = 10
@@ -37,8 +39,26 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-def build_index(docs: DataFrame, words: set[bytes] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The stored postings of all documents, or of just the given ``words``.
+class WordIds(dict):
+    """Numbers words in the order in which they come; those that surely aren't asked for get -1."""
+
+    def __init__(self, asked: np.ndarray):
+        self.asked, self.words = asked, []
+
+    def __missing__(self, word: bytes) -> int:
+        number = -1
+        if in_filter(np.array([xxhash.xxh64_intdigest(word, 42)], np.uint64), self.asked)[0]:
+            number = len(self.words)
+            self.words.append(word)
+        self[word] = number
+        return number
+
+
+def build_index(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The stored postings of all documents, for the words of ``items``.
+
+    Words are matched with those of the items through a filter of fixed size, so that every
+    benchmark gets the same kind of index. Some other words may be in it too.
 
     A row has a ``block``, a ``word`` and the ``positions`` of the word in the block, rising.
     Documents follow each other in a block, PROXIMITY + 1 positions apart, so no match spans two.
@@ -47,24 +67,29 @@ def build_index(docs: DataFrame, words: set[bytes] | None = None, id_col: str =
     """
     gap = PROXIMITY + 1
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {w for text in batch.column(0).to_pylist() for w in words_of(text)}
+            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh64_intdigest(w, 42) for w in words], pa.uint64()).view(pa.int64())], names=["key"])
+
+    asked = docs.sparkSession.sparkContext.broadcast(key_filter(items.select("text").mapInArrow(hashed, "key bigint")))
+
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         blocks = count(TaskContext.get().partitionId() << 32)
-        ids: defaultdict[bytes, int] = defaultdict(count().__next__)
-        if words is not None:
-            ids = {w: i for i, w in enumerate(sorted(words))}
+        ids = WordIds(asked.value)
         found, docs_in, starts, at = [], [], [], 0
 
         def block() -> Iterator[pa.RecordBatch]:
             number = next(blocks)
             term, place = (np.concatenate([x[i] for x in found]) for i in (0, 1))
-            if len(ids) < 1 << 16:
+            if len(ids.words) < 1 << 16:
                 term = term.astype(np.uint16)  # sorted by radix
             order = np.argsort(term, kind="stable")
             term, place = term[order], place[order]
             begins = np.flatnonzero(np.r_[True, term[1:] != term[:-1]]) if len(term) else np.empty(0, np.int64)
-            names = [*ids]
+            names = ids.words
             lists = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(term)], pa.int32()), pa.array(place, pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array([number] * len(begins), pa.int64()), pa.array([names[i] for i in term[begins].tolist()], pa.binary()), lists, pa.nulls(len(begins), pa.list_(pa.int64()))], names=["block", "word", "positions", "doc_ids"])
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.nulls(1, pa.binary()), pa.array([[*starts, at]], pa.list_(pa.int32())), pa.array([docs_in], pa.list_(pa.int64()))], names=["block", "word", "positions", "doc_ids"])
@@ -72,7 +97,7 @@ def build_index(docs: DataFrame, words: set[bytes] | None = None, id_col: str =
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = words_of(text.as_py())
-                term = np.fromiter(map(ids.__getitem__, own) if words is None else (ids.get(w, -1) for w in own), np.int32, len(own))
+                term = np.fromiter(map(ids.__getitem__, own), np.int32, len(own))
                 known = np.flatnonzero(term >= 0)
                 found.append((term[known], (known + at).astype(np.int32)))
                 docs_in.append(doc)
@@ -81,8 +106,7 @@ def build_index(docs: DataFrame, words: set[bytes] | None = None, id_col: str =
                 if at >= BLOCK_WORDS:
                     yield from block()
                     found, docs_in, starts, at = [], [], [], 0
-                    if words is None:
-                        ids = defaultdict(count().__next__)
+                    ids = WordIds(asked.value)
         if docs_in:
             yield from block()
 
@@ -93,7 +117,7 @@ def build_index(docs: DataFrame, words: set[bytes] | None = None, id_col: str =
 def occurrences(postings: dict[bytes, np.ndarray], phrase: list[bytes], slack: int = 0) -> np.ndarray:
     """Where ``phrase`` starts, if each of its words may be up to ``slack`` positions from its place.
 
-    Places are told by the phrase's rarest word, so with slack they may be that much off.
+    With slack, a place is that of the phrase's rarest word, which surely lies in the document.
     """
     lists = sorted(((postings.get(w), i) for i, w in enumerate(phrase)), key=lambda x: 0 if x[0] is None else len(x[0]))
     if lists[0][0] is None:
@@ -106,7 +130,7 @@ def occurrences(postings: dict[bytes, np.ndarray], phrase: list[bytes], slack: i
         starts = starts[near]
         if not len(starts):
             break
-    return starts
+    return starts + lists[0][1] if slack else starts
 
 
 def windows_of(words: list[bytes], size: int = WINDOW_WORDS) -> list[list[bytes]]:
@@ -140,7 +164,7 @@ def find_items(index: DataFrame, items: list[tuple[str | None, bytes]]) -> DataF
                 if not len(close):
                     continue
                 for doc in np.unique(np.searchsorted(begins, close, side="right") - 1).tolist():
-                    near[max(doc, 0)].add(item)
+                    near[doc].add(item)
                 starts = occurrences(postings, window)
                 for start, doc in zip(starts.tolist(), (np.searchsorted(begins, starts, side="right") - 1).tolist()):
                     exact[doc].add(item)
@@ -177,10 +201,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id")
     total = asked.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // (4 * SEARCHED_WORDS) + 1  # a word and its space take four bytes or so at least
     part = lambda k: [(r[0], bytes(r[1])) for r in asked.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).collect()]
-    items = part(0)
-    # Postings that no search will ask for aren't stored; of a benchmark in parts, all words may be asked for.
-    index = build_index(docs, {w for _, text in items for w in words_of(text)} if parts == 1 else None, id_col)
-    found = find_items(index, items)
+    index = build_index(docs, asked, id_col)
+    found = find_items(index, part(0))
     for k in range(1, parts):
         found = found.union(find_items(index, part(k)))
     merged = found.groupBy("block", "ordinal").agg(*(F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("items", "near_items", "hits")))

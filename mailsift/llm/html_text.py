@@ -37,12 +37,16 @@ ENDS |= {
 }
 # Elements, and names in class, id or role, that never hold the article's own text.
 ASIDE = frozenset("head script style noscript template iframe svg canvas object nav aside footer form button select textarea input dialog menu".split())
-ASIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"""
+NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
     r"footer|masthead|site-header|page-header|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|"
-    r"comments?|replies|disqus|contentinfo|complementary|search)(?![a-z])",
-    re.I,
+    r"comments?|replies|disqus|contentinfo|complementary|search)"
 )
+IN_NAME = r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?"""
+ASIDE_NAMES = re.compile(rf"{IN_NAME}(?<![a-z]){NAMES}(?![a-z])", re.I)
+# Within an article, "related-work" or "share-prices" may well be a section: there the whole name counts, but for what names a widget.
+WIDGETS = r"(?:[-_]+(?:bar|block|box|buttons?|container|form|icons?|links?|list|posts?|articles?|stories|section|signup|slot|unit|widget|wrapper|wrap))"
+ARTICLE_ASIDE_NAMES = re.compile(rf"{IN_NAME}(?<![\w-]){NAMES}{WIDGETS}*(?![\w-])", re.I)
 COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|replies|disqus)(?![a-z])", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that tell where a page's text is, the surest last.
@@ -92,12 +96,15 @@ def parse(html: str) -> Node:
                 node = node.parent
             if node.name in ended and node.parent:
                 here = node.parent
-        aside = name in ASIDE or bool(m[3]) and bool(ASIDE_NAMES.search(m[3]) or HIDDEN.search(m[3])) and name not in ("html", "body", "article", "main")
-        if name == "header":
-            node = here  # a header of the page, not of an article
+        named = bool(m[3]) and ASIDE_NAMES.search(m[3])
+        if named or name == "header":
+            node = here
             while node and node.name not in ("article", "main"):
                 node = node.parent
-            aside = aside or node is None
+            named = named and (node is None or ARTICLE_ASIDE_NAMES.search(m[3]))
+        aside = name in ASIDE or bool(named or m[3] and HIDDEN.search(m[3])) and name not in ("html", "body", "article", "main")
+        if name == "header":
+            aside = aside or node is None  # a header of the page, not of an article
         node = Node(name, here, aside)
         if aside and (name == "form" or name not in ASIDE and name != "header"):
             node.wraps = not HIDDEN.search(m[3])
@@ -226,7 +233,7 @@ def main_text(html: str | None) -> str:
         elif node.name == "br" or node.name in ("td", "th"):
             words.append(" ")
             todo += reversed(node.children)
-        elif not node.aside and not (dense is not None and node.parent is top and node not in dense and 2 * node.link_chars > node.chars):
+        elif not node.aside and not (dense is not None and node.parent is top and node not in dense and node.name not in HEADINGS and 2 * node.link_chars > node.chars):
             if node.name in BLOCKS:
                 end_block()
                 todo.append(None)
@@ -242,7 +249,8 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     styles and reader comments. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined by a line break in page order.
 
-    A null, empty or text-free page has an empty text. Null ids and urls and repeated rows are
+    In a page with several articles and no element around them that is marked as the main one,
+    the text is that of the article with the densest part. A null, empty or text-free page has an empty text. Null ids and urls and repeated rows are
     kept; an empty table gives no rows; other columns are ignored.
     """
 

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from mailsift.llm import collocations
+from mailsift.llm import collocations, key_filters
 
 
 def slow(rows, least, top):
@@ -45,7 +45,7 @@ def test_equals_a_plain_count(spark, monkeypatch):
         assert list(map(tuple, collocations.collocations(table, least=8, top=40).orderBy("lang", "rank").collect())) == slow(rows, 8, 40)
         monkeypatch.setattr(collocations, "ROW_WORDS", 30)
         monkeypatch.setattr(collocations, "HELD_WORDS", 200)
-        monkeypatch.setattr(collocations, "FILTER_BITS", 128)  # lets most rare phrases pass
+        monkeypatch.setattr(key_filters, "FILTER_BITS", 128)  # lets most rare phrases pass
 
 
 def test_large_counts_stay_exact(spark):

@@ -39,7 +39,7 @@ def test_matches_a_search_for_every_window(spark, monkeypatch):
     want = sorted([(d, *slow(t, items)) for d, t in docs], key=str)
     columns = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
     assert sorted(map(tuple, decontamination.contamination(doc_table, item_table).select(columns).collect()), key=str) == want
-    monkeypatch.setattr(decontamination, "SEARCHED_WORDS", 20)  # the benchmark in parts, all words indexed
+    monkeypatch.setattr(decontamination, "SEARCHED_WORDS", 20)  # the benchmark in parts
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", 100)
     assert sorted(map(tuple, decontamination.contamination(doc_table, item_table).select(columns).collect()), key=str) == want
 
@@ -52,6 +52,31 @@ def test_proximity_matches(spark):
     assert {r.doc_id: (r.n_items, r.n_near_items) for r in found.collect()} == {1: (1, 1), 2: (0, 1), 3: (0, 1), 4: (0, 0)}
 
 
+def test_proximity_matches_equal_a_plain_search(spark):
+    """Also at the start and end of documents, where a match must not reach into the neighbour."""
+    rng = random.Random(6)
+    passage = [f"w{i}" for i in range(10)]
+
+    def near(own):
+        # As the index does: from the rarest word's places, every other word within two of its own place.
+        order = sorted(range(10), key=lambda i: (totals[passage[i]], i))
+        return any(all(any(own[p : p + 1] == [passage[i]] for p in range(max(0, at - order[0] + i - 2), at - order[0] + i + 3)) for i in order) for at, w in enumerate(own) if w == passage[order[0]])
+
+    docs = []
+    for i in range(60):
+        own = passage[:]
+        for _ in range(rng.randint(0, 2)):
+            a = rng.randrange(9)
+            own[a], own[a + 1] = own[a + 1], own[a]
+        if rng.random() < 0.3:
+            own[rng.randrange(10)] = "other"
+        docs.append((i, " ".join(["before"] * rng.choice([0, 0, 3]) + own + ["after"] * rng.choice([0, 0, 3]))))
+    totals = {w: sum(t.split().count(w) for _, t in docs) for w in passage}
+    table = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)
+    found = decontamination.contamination(table, spark.createDataFrame([("q", " ".join(passage))], "item_id string, text string"))
+    assert {r.doc_id: r.n_near_items for r in found.collect()} == {i: int(near(t.split())) for i, t in docs}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id bigint, text string")
     items = spark.createDataFrame([("q", "some words")], "item_id string, text string")

@@ -63,3 +63,13 @@ def test_rows(spark):
     got = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, n_chars int")).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, "u", LONG.strip(), len(LONG.strip()))] * 2 + [(2, None, "", 0), (None, "v", "", 0)], key=str)
     assert extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_linked_headings_and_sections_named_like_asides_stay():
+    words = "Plain words of the story go on for a while, as they do in any article. " * 4
+    page = f'<body><ul><li><a href="/">Home</a></ul><div><h1><a href="/s">The story</a></h1><p>{words}</p><p>{words}</p></div></body>'
+    assert main_text(page).startswith("The story\nPlain words")
+    for name in ("related-work", "search-tip", "share-prices"):
+        assert "Kept." in main_text(f'<article><p>{words}</p><section class="{name}"><p>Kept.</p></section></article>')
+    for name in ("related", "share-buttons", "x ad", "newsletter-signup", "related-posts"):
+        assert "Left out." not in main_text(f'<article><p>{words}</p><div class="{name}"><p>Left out.</p></div></article>')
