@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
@@ -243,6 +243,23 @@ def score_word_lists(
     ))
 
 
+def word_weights(scored: DataFrame, key: str, words: Column, model: CountModel, header: CountHeader) -> DataFrame:
+    """How much each distinct word of a scored row spoke for spam, the word that decided most first.
+
+    ``scored`` has the key and a ``prediction``; rows without one are left out. Returns the key,
+    ``token``, ``n`` (its occurrences in the row), ``weight`` (negative for ham; a row's weights and
+    the log priors add up to the difference of its scores) and ``rank``. Words are counted per
+    row before the model is looked up, so a repeated word is looked up once.
+    """
+    counted = scored.where("prediction is not null").select(key, "prediction", F.explode(words).alias("token"))
+    counted = counted.groupBy(key, "prediction", "token").agg(F.count("*").cast("int").alias("n"))
+    spam = F.log1p("spam_count") - _lit_double(header.log_denominator(True))
+    ham = F.log1p("ham_count") - _lit_double(header.log_denominator(False))
+    weighed = lookup_term_counts(counted, model.terms).withColumn("weight", F.round(F.col("n") * (spam - ham), 9))
+    order = Window.partitionBy(key).orderBy(F.when(F.col("prediction") == 1, -F.col("weight")).otherwise(F.col("weight")), "token")
+    return weighed.select(key, "token", "n", "weight", F.row_number().over(order).alias("rank"))
+
+
 def score_subjects(subjects: DataFrame, model: CountModel, header: CountHeader | None = None, key: Sequence[str] = KEY) -> DataFrame:
     """Score training subjects: every word counts, empty ones included, looked up trimmed."""
     h = header or model.header_values()

@@ -364,6 +364,14 @@ def predict_with_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_jobs.predict_with_counts(tables.incoming_mail(spark, tables_dir), legacy_count_model(spark, tables_dir))
 
 
+def explain_incoming_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each classified delivery, what each of its words spoke for, the deciding one first."""
+    model = cm.persist_model(legacy_count_model(spark, tables_dir))
+    header = model.header_values()
+    scored = count_jobs.predict_with_counts(tables.incoming_mail(spark, tables_dir), model, header)
+    return cm.word_weights(scored, "delivery_id", T.classification_words("subject"), model, header)
+
+
 def train_and_predict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count model built from the whole corpus, stored, then used on every incoming delivery."""
     build = _corpus_model(spark, tables_dir)

@@ -384,6 +384,17 @@ _PREDICT_COLUMNS = "delivery_id, subject, n_tokens, log_spam, log_ham, predictio
 PREDICT_WITH_COUNTS_SQL = f"""WITH {_INCOMING.lstrip(chr(10))},{_LEGACY_COUNT.lstrip(chr(10))},{_count_predict('in_subjects', 'legacy_terms', 'legacy_header').lstrip(chr(10))}
 SELECT {_PREDICT_COLUMNS} FROM cpred"""
 
+EXPLAIN_INCOMING_VERDICTS_SQL = f"""WITH {_INCOMING.lstrip(chr(10))},{_LEGACY_COUNT.lstrip(chr(10))},{_count_predict('in_subjects', 'legacy_terms', 'legacy_header').lstrip(chr(10))},
+looked_up AS ({LOOKUP_TERM_COUNTS_SQL}),
+weighed AS (SELECT l.delivery_id, l.token, CAST(count(*) AS INTEGER) AS n, any_value(c.prediction) AS prediction,
+       round(count(*) * (ln((1 + any_value(l.spam_count)) / any_value(h.spam_types + h.vocab_size)::DOUBLE)
+                       - ln((1 + any_value(l.ham_count)) / any_value(h.ham_types + h.vocab_size)::DOUBLE)), 9) AS weight
+  FROM looked_up l JOIN cpred c ON c.delivery_id = l.delivery_id CROSS JOIN legacy_header h
+  WHERE c.prediction IS NOT NULL GROUP BY l.delivery_id, l.token)
+SELECT delivery_id, token, n, weight,
+       CAST(row_number() OVER (PARTITION BY delivery_id ORDER BY CASE WHEN prediction = 1 THEN -weight ELSE weight END, token) AS INTEGER) AS rank
+FROM weighed"""
+
 TRAIN_AND_PREDICT_COUNTS_SQL = f"""WITH {_TOKENS.lstrip()},{_INCOMING.lstrip(chr(10))},{_count_predict('in_subjects', 'terms', 'header').lstrip(chr(10))}
 SELECT {_PREDICT_COLUMNS} FROM cpred"""
 
