@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.key_filters import in_filter, key_filter
+from mailsift.llm.key_filters import key_filter
 from mailsift.llm.storage import stored
 
 WINDOW_WORDS = 10
@@ -44,10 +44,12 @@ class WordIds(dict):
 
     def __init__(self, asked: np.ndarray):
         self.asked, self.words = asked, []
+        self.shift = 65 - len(asked).bit_length()
 
     def __missing__(self, word: bytes) -> int:
         number = -1
-        if in_filter(np.array([xxhash.xxh64_intdigest(word, 42)], np.uint64), self.asked)[0]:
+        key = xxhash.xxh64_intdigest(word, 42)
+        if int(self.asked[key >> self.shift]) >> (key & 63) & 1:
             number = len(self.words)
             self.words.append(word)
         self[word] = number
