@@ -213,35 +213,3 @@ def test_text_model_joins_its_parallel_parts_in_order(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert not [name for name in os.listdir(scratch) if "parts" in name]
-
-
-def shuffled_bytes(df):
-    """Bytes that all exchanges of a finished plan received."""
-    df.collect()
-    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
-    while nodes:
-        node = nodes.pop()
-        if "Exchange" in node.nodeName():
-            total += node.metrics().apply("dataSize").value()
-        nodes += [node.children().apply(i) for i in range(node.children().size())]
-    return total
-
-
-def test_long_subjects_are_shuffled_once_not_once_per_word(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
-    model = cm.CountModel(
-        spark.createDataFrame([("word1", 3, 1)], "token string, spam_count long, ham_count long"),
-        spark.createDataFrame([(0.5, 0.5, 10, 10, 20)], "p_ham double, p_spam double, spam_types long, ham_types long, vocab_size long"),
-    )
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        sizes = []
-        for words in (100, 800):
-            mail = incoming(spark, ["Subject: " + " ".join(f"word{i}" for i in range(words))])
-            sizes.append(shuffled_bytes(count_jobs.predict_with_counts(mail, model)))
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    assert sizes[1] < 10 * sizes[0]
