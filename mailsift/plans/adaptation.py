@@ -20,6 +20,7 @@ from mailsift.operators import calibration
 from mailsift.operators import count_model as cm
 from mailsift.operators import hashed_model as hm
 from mailsift.operators import subjects as sj
+from mailsift.operators.families import subject_families
 from mailsift.operators.metrics import evaluation_summary
 from mailsift.operators.word_rules import spam_word_rules
 from mailsift.plans import catalog, count_jobs, hashed_jobs
@@ -267,3 +268,9 @@ def calibrate_incoming_scores(spark: SparkSession, tables_dir: str) -> DataFrame
 def mine_spam_word_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to three words that together mark spam in the corpus, as candidates for filter rules."""
     return spam_word_rules(sj.training_subjects(catalog.labeled_messages(spark, tables_dir)))
+
+
+def incoming_subject_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming subjects that differ by a few words only, to catch campaigns that vary their wording."""
+    subjects = count_jobs.incoming_subjects(tables.incoming_mail(spark, tables_dir)).where("subject is not null")
+    return subject_families(subjects.groupBy("subject").agg(F.count("*").alias("n_messages")))
