@@ -4,6 +4,7 @@ Queries and candidates are cut into blocks, and each pair of blocks is one matri
 The product is taken on 8-bit codes. A code's rounding error is known, so every product
 comes with a bound: most candidates provably miss a query's best ones. The few that may be
 among them are computed anew from the original numbers, and the best of all blocks are merged.
+A task keeps the best of each query over all blocks of candidates that it goes through.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from mailsift.llm.storage import stored
 
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 512
+# Candidates whose products with a block of queries are taken at once, so that they fit a core's cache.
+CANDIDATE_SPAN = 1024
 # Pairs whose inner products are computed at once.
 EXACT_PAIRS = 1 << 15
 # Products of 8-bit codes summed over so many dimensions are still exact in single precision.
@@ -80,14 +83,12 @@ class Codes:
 
 def product_bounds(queries: Codes, candidates: Codes) -> tuple[np.ndarray, np.ndarray]:
     """The least and the greatest that each inner product can be, in units of the query's peak."""
-    product = np.zeros((len(queries.codes), len(candidates.codes)))
+    scale, product = candidates.peak / 127**2, 0
     for at in range(0, queries.codes.shape[1], EXACT_DIMENSIONS):
         span = slice(at, at + EXACT_DIMENSIONS)
-        product += queries.codes[:, span].astype(np.float32) @ candidates.codes[:, span].astype(np.float32).T
-    product *= candidates.peak / 127**2
-    slack = np.outer(queries.error, candidates.length * candidates.peak)
-    slack += np.outer(queries.rounded_length, candidates.error * candidates.peak)
-    slack += 1e-9 * np.outer(queries.length, candidates.length * candidates.peak)  # for rounding in this arithmetic
+        product += scale * (queries.codes[:, span].astype(np.float32) @ candidates.codes[:, span].astype(np.float32).T)
+    # The errors of both codes, and some more for rounding in this arithmetic.
+    slack = np.c_[queries.error + 1e-9 * queries.length, queries.rounded_length] @ (np.c_[candidates.length, candidates.error].T * candidates.peak)
     return product - slack, product + slack
 
 
@@ -99,6 +100,51 @@ def best_of(row: np.ndarray, score: np.ndarray, ids: np.ndarray, top: int) -> tu
     return row[keep], score[keep], ids[keep]
 
 
+def block_arrays(batch: pa.RecordBatch, row: int, ids: str, vectors: str, dims: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the vectors of a block."""
+    own, data = (batch.column(c)[row].as_buffer() for c in (ids, vectors))
+    return np.frombuffer(own, np.int64), np.frombuffer(data, kind).reshape(-1, dims).astype(np.float64)
+
+
+class BlockSearch:
+    """The best candidates so far of each query of a block."""
+
+    def __init__(self, block: int, ids: np.ndarray, vectors: np.ndarray, top: int):
+        self.block, self.ids, self.vectors, self.top = block, ids.copy(), vectors, top
+        self.codes = Codes(vectors)
+        self.best = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        # What a candidate must reach, in units of the query's peak.
+        self.bar = np.full(len(ids), -np.inf)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        for at in range(0, len(ids), CANDIDATE_SPAN):
+            self.add_span(ids[at : at + CANDIDATE_SPAN], vectors[at : at + CANDIDATE_SPAN])
+
+    def add_span(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        least, greatest = product_bounds(self.codes, Codes(vectors))
+        bar = self.bar
+        if len(ids) > self.top and np.isinf(bar).any():
+            least[self.ids[:, None] == ids] = -np.inf
+            bar = np.maximum(bar, np.partition(least, -self.top, axis=1)[:, -self.top])
+        row, other = np.nonzero(greatest >= bar[:, None])
+        others = self.ids[row] != ids[other]
+        row, other = row[others], other[others]
+        if not len(row):
+            return
+        for at in range(0, len(row), EXACT_PAIRS):
+            r, o = row[at : at + EXACT_PAIRS], other[at : at + EXACT_PAIRS]
+            found = r, (self.vectors[r] * vectors[o]).sum(axis=1), ids[o]
+            self.best = best_of(*(np.r_[x, y] for x, y in zip(self.best, found)), self.top)
+        row, score, _ = self.best
+        found = np.bincount(row, minlength=len(self.ids))
+        full = found == self.top
+        self.bar[full] = score[np.cumsum(found)[full] - 1] / self.codes.peak[full]
+
+    def result(self) -> pa.RecordBatch:
+        row, score, ids = self.best
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(row), self.block)), pa.array(row), pa.array(self.ids[row]), pa.array(ids), pa.array(score)], names=["block", "row", "query_id", "vec_id", "score"])
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``top`` rows with the largest inner product for each row that ``is_query`` marks. Exact.
 
@@ -115,33 +161,30 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20, id_col:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(finite & F.exists("vector", lambda x: x != 0))
     kind = _number_type(rows)
-    slots = rows.count() // CANDIDATE_BLOCK + 1
-    # One partition makes one block of candidates, or a few if lengths differ; each meets every block of queries.
-    candidates = stored(blocks(rows.select("id", "vector").repartition(slots), CANDIDATE_BLOCK), "candidate-blocks")
+    # A partition makes one block of candidates, or a few if lengths differ.
+    spread = rows.select("id", "vector").repartition(rows.count() // CANDIDATE_BLOCK + 1)
+    candidates = stored(blocks(spread, CANDIDATE_BLOCK), "candidate-blocks").select(F.col("dims").alias("c_dims"), F.col("ids").alias("c_ids"), F.col("vectors").alias("c_vectors"))
     queries = stored(blocks(rows.filter("query").select("id", "vector"), QUERY_BLOCK), "query-blocks")
-    candidates = candidates.select(F.shiftright("block", 32).alias("slot"), "dims", F.col("ids").alias("c_ids"), F.col("vectors").alias("c_vectors"))
-    queries = queries.select("block", F.explode(F.expr(f"sequence(0L, {slots - 1}L)")).alias("slot"), "dims", "ids", "vectors")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The blocks of candidates that a block of queries meets in a task come one after the other.
+        search = None
         for batch in batches:
             for pair in range(batch.num_rows):
-                block, dims, ids, data, c_ids, c_data = (batch.column(c)[pair].as_py() for c in ("block", "dims", "ids", "vectors", "c_ids", "c_vectors"))
-                ids, c_ids = np.frombuffer(ids, np.int64), np.frombuffer(c_ids, np.int64)
-                own, others = (np.frombuffer(x, kind).reshape(-1, dims).astype(np.float64) for x in (data, c_data))
-                least, greatest = product_bounds(Codes(own), Codes(others))
-                same = ids[:, None] == c_ids
-                least[same] = greatest[same] = -np.inf
-                bar = np.partition(least, -top, axis=1)[:, -top, None] if len(c_ids) > top else np.full((len(ids), 1), -np.inf)
-                row, other = np.nonzero((greatest >= bar) & ~same)
-                kept = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
-                for at in range(0, len(row), EXACT_PAIRS):
-                    r, o = row[at : at + EXACT_PAIRS], other[at : at + EXACT_PAIRS]
-                    found = r, (own[r] * others[o]).sum(axis=1), c_ids[o]
-                    kept = best_of(*(np.r_[x, y] for x, y in zip(kept, found)), top)
-                r, score, found_ids = kept
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(r), block)), pa.array(r), pa.array(ids[r]), pa.array(found_ids), pa.array(score)], names=["block", "row", "query_id", "vec_id", "score"])
-
-    tiles = queries.join(candidates, ["slot", "dims"])
+                block, dims, c_dims = (batch.column(c)[pair].as_py() for c in ("block", "dims", "c_dims"))
+                if dims != c_dims:
+                    continue
+                if search is None or search.block != block:
+                    if search:
+                        yield search.result()
+                    search = BlockSearch(block, *block_arrays(batch, pair, "ids", "vectors", dims, kind), top)
+                search.add(*block_arrays(batch, pair, "c_ids", "c_vectors", dims, kind))
+        if search:
+            yield search.result()
+
+    # Each task reads its part of both tables from storage. Blocks are large and each is needed many
+    # times, so copies of them must neither be shuffled nor gathered for a broadcast.
+    tiles = queries.hint("shuffle_replicate_nl").crossJoin(candidates)
     best = tiles.mapInArrow(multiply, "block bigint, row bigint, query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("block", "row").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

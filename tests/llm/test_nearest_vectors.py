@@ -55,3 +55,23 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(5, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [1.0, 1.0])], "vec_id bigint, embedding array<double>")
     assert ranked(table, 3) == [(5, 1, 6, 3.0), (5, 1, 6, 3.0)]
     assert ranked(table.limit(1), 3) == ranked(table.limit(0), 3) == []
+
+
+def test_blocks_are_not_copied_for_the_join(spark, capsys):
+    # A block of queries meets every block of candidates; copies of it would fill the driver or the disks.
+    rows = spark.createDataFrame([r for r in vectors() if r[1]], "vec_id bigint, embedding array<double>")
+    nearest_vectors.nearest_vectors(rows, F.col("vec_id") % 5 == 0, 6).explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and "Generate" not in plan and plan.count("Exchange") == 1
+
+
+def test_the_best_are_kept_over_many_blocks(monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "CANDIDATE_SPAN", 16)
+    rng = np.random.default_rng(9)
+    ids, data = np.arange(400), rng.integers(-9, 10, (400, 8)).astype(float)
+    search = nearest_vectors.BlockSearch(0, ids[:30], data[:30], 7)
+    for at in range(0, 400, 50):
+        search.add(ids[at : at + 50], data[at : at + 50])
+    expected = [(q, i) for q in range(30) for i in sorted(set(range(400)) - {q}, key=lambda i: (-(data[q] @ data[i]), i))[:7]]
+    found = search.result()
+    assert list(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist())) == expected
