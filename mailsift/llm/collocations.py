@@ -15,17 +15,16 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.key_filters import in_filter, key_filter
+from mailsift.llm.key_filters import COUNTS_DDL, frequent_keys, in_filter, key_counts, key_filter
 from mailsift.llm.storage import SMALL_ROW_GROUPS, stored
 
 LONGEST = 5
 # Words of a row of a relation, about.
-ROW_WORDS = 1 << 15
+ROW_WORDS = 1 << 16
 # Words that a task holds before it writes out what it has of every language.
 HELD_WORDS = 1 << 20
 
@@ -40,12 +39,15 @@ RELATION_DDL = "lang binary, phrases array<binary>, ends array<binary>, keys arr
 
 def relation_row(lang: bytes, phrases: pa.Array, ends: pa.Array, keys: np.ndarray, places: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    numbers = (pa.array(x, pa.int32()) for x in (np.bincount(groups, minlength=len(keys)), np.diff(places, prepend=0), groups))
+    numbers = (pa.array(x, pa.int32()) for x in (np.bincount(groups, minlength=len(phrases)), np.diff(places, prepend=0), groups))
     return pa.RecordBatch.from_arrays([pa.array([lang], pa.binary()), *map(whole, (phrases, ends, pa.array(keys.view(np.int64)), *numbers))], schema=RELATION)
 
 
 def word_relation(docs: DataFrame) -> DataFrame:
-    """Where each single word occurs. Pieces lie one place apart, so no phrase spans two."""
+    """Where each single word occurs. Pieces lie one place apart, so no phrase spans two.
+
+    ``ends`` and ``keys`` are left empty, as they follow from the words: see ``with_word_keys``.
+    """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_rows: dict[bytes, tuple[defaultdict[bytes, int], list[int], list[int]]] = {}
@@ -54,9 +56,7 @@ def word_relation(docs: DataFrame) -> DataFrame:
             ids, groups, lengths = open_rows.pop(lang)
             names = pa.array([*ids], pa.binary())
             places = np.arange(len(groups)) + np.repeat(np.arange(len(lengths)), lengths)
-            seed = xxhash.xxh64_intdigest(lang, 42)
-            keys = np.array([xxhash.xxh64_intdigest(w, seed) for w in ids], np.uint64)
-            return relation_row(lang, names, names, keys, places, np.array(groups))
+            return relation_row(lang, names, names[:0], np.empty(0, np.uint64), places, np.array(groups))
 
         held = 0
         for batch in batches:
@@ -83,10 +83,37 @@ def word_relation(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(words, RELATION_DDL)
 
 
-def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of every phrase that occurs ``least`` times or more."""
-    each = relation.select("lang", F.inline(F.arrays_zip("phrases", "counts"))).withColumnRenamed("phrases", "phrase")
-    return each.groupBy("lang", "phrase").agg(F.sum("counts").alias("n")).filter(F.col("n") >= least)
+def with_word_keys(words: DataFrame) -> DataFrame:
+    """A stored word relation with what isn't worth its space on disk."""
+    return words.withColumns({"ends": F.col("phrases"), "keys": F.transform("phrases", lambda word: F.xxhash64("lang", word))})
+
+
+def frequent_word_keys(relation: DataFrame, least: int) -> DataFrame:
+    """The ``key`` of every word that occurs ``least`` times or more, and perhaps of a few others."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((batch["keys"][row].values.to_numpy().view(np.uint64), batch["counts"][row].values.to_numpy()) for batch in batches for row in range(batch.num_rows))
+        return key_counts(rows, least)
+
+    return frequent_keys(relation.select("keys", "counts").mapInArrow(counted, COUNTS_DDL), least)
+
+
+def frequent_phrases(relation: DataFrame, bits: Broadcast, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of every phrase that occurs ``least`` times or more.
+
+    ``bits`` is a filter of their keys, so that most rare phrases need not be counted by their words.
+    """
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                phrases, keys, counts = (batch[c][row].values for c in ("phrases", "keys", "counts"))
+                kept = pa.array(in_filter(keys.to_numpy().view(np.uint64), bits.value))
+                phrases = phrases.filter(kept)
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch["lang"][row], len(phrases)), phrases, counts.filter(kept)], names=["lang", "phrase", "n"])
+
+    each = relation.select("lang", "phrases", "keys", "counts").mapInArrow(passing, "lang binary, phrase binary, n int")
+    return each.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 class LongerPhrases:
@@ -109,17 +136,14 @@ class LongerPhrases:
         self.keys = mixed ^ mixed >> np.uint64(32)
 
 
-def frequent_keys(relation: DataFrame, bits: Broadcast, least: int) -> DataFrame:
-    """The ``key`` of every phrase, a word longer than those of ``relation``, that occurs ``least`` times or more."""
+def frequent_longer_keys(relation: DataFrame, bits: Broadcast, least: int) -> DataFrame:
+    """The ``key`` of every phrase, a word longer than those of ``relation``, that occurs ``least`` times or more, and perhaps of a few others."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                longer = LongerPhrases(batch, row, bits.value)
-                yield pa.RecordBatch.from_arrays([pa.array(longer.keys.view(np.int64)), pa.array(np.bincount(longer.groups, minlength=len(longer.keys)))], names=["key", "n"])
+        rows = (LongerPhrases(batch, row, bits.value) for batch in batches for row in range(batch.num_rows))
+        return key_counts(((x.keys, np.bincount(x.groups, minlength=len(x.keys))) for x in rows), least)
 
-    each = relation.select("keys", "steps", "groups").mapInArrow(counted, "key bigint, n bigint")
-    return each.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return frequent_keys(relation.select("keys", "steps", "groups").mapInArrow(counted, COUNTS_DDL), least)
 
 
 def extended(relation: DataFrame, bits: Broadcast, longer_bits: Broadcast) -> DataFrame:
@@ -153,15 +177,19 @@ def mine_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFram
     ``lang`` and ``total``. Phrases and languages are UTF-8 bytes.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    relation = stored(word_relation(docs), "phrase-occurrences", **SMALL_ROW_GROUPS)
+    relation = with_word_keys(stored(word_relation(docs), "phrase-occurrences", compression="zstd", **SMALL_ROW_GROUPS))
     totals = relation.groupBy("lang").agg(F.sum(F.size("groups")).alias("total"))
-    found = stored(frequent_phrases(relation, least), "frequent-phrases").withColumn("size", F.lit(1))
+    bits = share(key_filter(frequent_word_keys(relation, least)))
+    found = stored(frequent_phrases(relation, bits, least), "frequent-phrases").withColumn("size", F.lit(1))
+    bits.destroy()  # a filter takes memory and disk on every machine
     bits = share(key_filter(found.select(F.xxhash64("lang", "phrase").alias("key"))))
     for size in range(2, LONGEST + 1):
-        longer_bits = share(key_filter(frequent_keys(relation, bits, least)))
-        relation = stored(extended(relation, bits, longer_bits), "phrase-occurrences", **SMALL_ROW_GROUPS)
-        found = found.union(stored(frequent_phrases(relation, least), "frequent-phrases").withColumn("size", F.lit(size)))
+        longer_bits = share(key_filter(frequent_longer_keys(relation, bits, least)))
+        relation = stored(extended(relation, bits, longer_bits), "phrase-occurrences", compression="zstd", **SMALL_ROW_GROUPS)
+        bits.destroy()
+        found = found.union(stored(frequent_phrases(relation, longer_bits, least), "frequent-phrases").withColumn("size", F.lit(size)))
         bits = longer_bits
+    bits.destroy()
     return found, stored(totals, "language-words")
 
 

@@ -11,7 +11,7 @@ from mailsift.config import new_run_folder
 SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 4}
 
 
-def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: int | str) -> DataFrame:
     """``df`` written as Parquet in a fresh folder of the shared storage and read back.
 
     Cuts the lineage: a lost executor costs a reread of files, not a

@@ -3,7 +3,11 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
+
+from mailsift.config import storage_root
 from mailsift.llm import collocations, key_filters
 
 
@@ -58,3 +62,26 @@ def test_no_frequent_phrases(spark):
     table = spark.createDataFrame([("en", "just a few words")], "lang string, text string")
     assert collocations.collocations(table).count() == 0
     assert collocations.collocations(table.limit(0), least=1).count() == 0
+
+
+def test_stored_occurrences_are_smaller_than_the_text(spark):
+    rng = random.Random(6)
+    text = " ".join(f"{rng.getrandbits(40):010x}" for _ in range(30000))
+    folder = Path(storage_root(spark).removeprefix("file:")) / "mailsift/phrase-occurrences"
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    collocations.mine_phrases(spark.createDataFrame([("en", text)], "lang string, text string"))
+    assert 0 < size() - before < len(text)
+
+
+def test_frequent_keys_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(key_filters, "HELD_KEYS", 500)
+    keys = np.random.default_rng(3).integers(0, 1 << 64, 900, np.uint64)
+    chunks = [(keys[i % 3 :: i % 4 + 1], np.full(len(keys[i % 3 :: i % 4 + 1]), i + 1)) for i in range(8)]
+    n = Counter()
+    for chunk, counts in chunks:
+        n.update(dict(zip(chunk.tolist(), counts.tolist())))
+    rows = [r for batch in key_filters.key_counts(chunks, 20) for r in batch.to_pylist()]
+    found = key_filters.frequent_keys(spark.createDataFrame([(r["part"], r["steps"], r["counts"]) for r in rows], key_filters.COUNTS_DDL), 20)
+    counted = lambda key: key >> 36 << 36 | key & 63
+    assert sorted(r.key % (1 << 64) for r in found.collect()) == sorted(counted(k) for k, total in n.items() if total >= 20)
