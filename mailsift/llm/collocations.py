@@ -9,17 +9,18 @@ occurrences of frequent ones are kept and extended to the next length.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import compress, count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.key_filters import COUNTS_DDL, frequent_keys, in_filter, key_counts, key_filter
+from mailsift.llm.key_filters import COUNTS_DDL, frequent_keys, from_bytes, in_filter, key_counts, key_filter, to_bytes
 from mailsift.llm.storage import SMALL_ROW_GROUPS, stored
 
 LONGEST = 5
@@ -31,32 +32,66 @@ HELD_WORDS = 1 << 20
 # A-Z count as a-z, a tab as a space, and marks and line ends that close a piece as a line feed.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\x0a\x0b\x0c\x0d" else 32 if b == 9 else b for b in range(256))
 
-# Places rise within a row, so the differences between them are stored. ``groups`` says which of
-# the row's ``phrases`` occurs at each place. A phrase has a hash (``keys``) and a last word (``ends``).
-RELATION = pa.schema({"lang": pa.binary(), "phrases": pa.list_(pa.binary()), "ends": pa.list_(pa.binary()), "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "steps": pa.list_(pa.int32()), "groups": pa.list_(pa.int32())})
-RELATION_DDL = "lang binary, phrases array<binary>, ends array<binary>, keys array<bigint>, counts array<int>, steps array<int>, groups array<int>"
+# A row has ``n`` occurrences of phrases of a language. They are compressed, so that tasks, which
+# get many rows at once, hold no more than one of them at its full size.
+RELATION_DDL = "lang binary, n int, occurrences binary"
 
 
-def relation_row(lang: bytes, phrases: pa.Array, ends: pa.Array, keys: np.ndarray, places: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
-    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    numbers = (pa.array(x, pa.int32()) for x in (np.bincount(groups, minlength=len(phrases)), np.diff(places, prepend=0), groups))
-    return pa.RecordBatch.from_arrays([pa.array([lang], pa.binary()), *map(whole, (phrases, ends, pa.array(keys.view(np.int64)), *numbers))], schema=RELATION)
+def mixed(first: np.ndarray, second: np.ndarray | np.uint64) -> np.ndarray:
+    """A hash of each pair of hashes."""
+    keys = first * np.uint64(0x9E3779B97F4A7C15) + second
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ keys >> np.uint64(32)
 
 
-def word_relation(docs: DataFrame) -> DataFrame:
-    """Where each single word occurs. Pieces lie one place apart, so no phrase spans two.
+def relation_row(lang: bytes, phrases: Iterable[bytes], keys: np.ndarray, places: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """Places rise, so the differences between them are stored. See ``Occurrences`` for the rest."""
+    parts = b"\n".join(phrases), keys.tobytes(), to_bytes(np.diff(places, prepend=0)), to_bytes(groups)
+    parts = pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in parts], names=["phrases", "keys", "steps", "groups"])
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, parts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(parts)
+    columns = [pa.array([lang], pa.binary()), pa.array([len(groups)], pa.int32()), pa.array([packed.getvalue().to_pybytes()], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "n", "occurrences"])
+
 
-    ``ends`` and ``keys`` are left empty, as they follow from the words: see ``with_word_keys``.
+class Occurrences:
+    """A row of a relation, unpacked.
+
+    ``groups`` says which of the row's ``phrases`` occurs at each of ``places``. A phrase has a
+    hash in ``keys``. Those of single words follow from the words and aren't stored.
     """
 
+    def __init__(self, lang: bytes, packed: pa.Buffer):
+        lines, keys, steps, groups = (column[0] for column in pa.ipc.open_stream(packed).read_next_batch().columns)
+        self.lang, self.lines, self.places, self.groups = lang, lines.as_py(), np.cumsum(from_bytes(steps)), from_bytes(groups)
+        self.keys = np.frombuffer(keys.as_py(), np.uint64)
+        if not len(self.keys):
+            self.keys = mixed(hash_array(np.array(self.phrases, object), categorize=False), np.uint64(crc32(lang)))
+
+    @property
+    def phrases(self) -> list[bytes]:
+        return self.lines.split(b"\n")
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.groups, minlength=len(self.keys))
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+    return (Occurrences(lang.as_py(), packed.as_buffer()) for batch in batches for lang, packed in zip(batch["lang"], batch["occurrences"]))
+
+
+def word_relation(docs: DataFrame) -> DataFrame:
+    """Where each single word occurs. Pieces lie one place apart, so no phrase spans two."""
+
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_rows: dict[bytes, tuple[defaultdict[bytes, int], list[int], list[int]]] = {}
 
         def row(lang: bytes) -> pa.RecordBatch:
             ids, groups, lengths = open_rows.pop(lang)
-            names = pa.array([*ids], pa.binary())
             places = np.arange(len(groups)) + np.repeat(np.arange(len(lengths)), lengths)
-            return relation_row(lang, names, names[:0], np.empty(0, np.uint64), places, np.array(groups))
+            return relation_row(lang, ids, np.empty(0, np.uint64), places, np.array(groups))
 
         held = 0
         for batch in batches:
@@ -83,19 +118,13 @@ def word_relation(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(words, RELATION_DDL)
 
 
-def with_word_keys(words: DataFrame) -> DataFrame:
-    """A stored word relation with what isn't worth its space on disk."""
-    return words.withColumns({"ends": F.col("phrases"), "keys": F.transform("phrases", lambda word: F.xxhash64("lang", word))})
-
-
 def frequent_word_keys(relation: DataFrame, least: int) -> DataFrame:
     """The ``key`` of every word that occurs ``least`` times or more, and perhaps of a few others."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((batch["keys"][row].values.to_numpy().view(np.uint64), batch["counts"][row].values.to_numpy()) for batch in batches for row in range(batch.num_rows))
-        return key_counts(rows, least)
+        return key_counts(((x.keys, x.counts) for x in unpacked(batches)), least)
 
-    return frequent_keys(relation.select("keys", "counts").mapInArrow(counted, COUNTS_DDL), least)
+    return frequent_keys(relation.mapInArrow(counted, COUNTS_DDL), least)
 
 
 def frequent_phrases(relation: DataFrame, bits: Broadcast, least: int) -> DataFrame:
@@ -105,14 +134,12 @@ def frequent_phrases(relation: DataFrame, bits: Broadcast, least: int) -> DataFr
     """
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                phrases, keys, counts = (batch[c][row].values for c in ("phrases", "keys", "counts"))
-                kept = pa.array(in_filter(keys.to_numpy().view(np.uint64), bits.value))
-                phrases = phrases.filter(kept)
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch["lang"][row], len(phrases)), phrases, counts.filter(kept)], names=["lang", "phrase", "n"])
+        for x in unpacked(batches):
+            kept = in_filter(x.keys, bits.value)
+            phrases = pa.array(compress(x.phrases, kept), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(x.lang, pa.binary()), len(phrases)), phrases, pa.array(x.counts[kept], pa.int32())], names=["lang", "phrase", "n"])
 
-    each = relation.select("lang", "phrases", "keys", "counts").mapInArrow(passing, "lang binary, phrase binary, n int")
+    each = relation.mapInArrow(passing, "lang binary, phrase binary, n int")
     return each.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
@@ -123,27 +150,23 @@ class LongerPhrases:
     says which occurs at each of ``places``.
     """
 
-    def __init__(self, batch: pa.RecordBatch, row: int, bits: np.ndarray):
-        keys, steps, groups = (batch.column(c)[row].values.to_numpy() for c in ("keys", "steps", "groups"))
-        keys = keys.view(np.uint64)
-        places, kept = np.cumsum(steps, dtype=np.int64), in_filter(keys, bits)[groups]
-        places, groups = places[kept], groups[kept].astype(np.int64)
+    def __init__(self, row: Occurrences, bits: np.ndarray):
+        kept = in_filter(row.keys, bits)[row.groups]
+        places, groups = row.places[kept], row.groups[kept]
         at = np.flatnonzero(places[1:] == places[:-1] + 1)
         pairs, self.groups = np.unique(groups[at] << 32 | groups[at + 1], return_inverse=True)
         self.places, self.left, self.right = places[at], pairs >> 32, pairs & 0xFFFFFFFF
-        mixed = keys[self.left] * np.uint64(0x9E3779B97F4A7C15) + keys[self.right]
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        self.keys = mixed ^ mixed >> np.uint64(32)
+        self.keys = mixed(row.keys[self.left], row.keys[self.right])
 
 
 def frequent_longer_keys(relation: DataFrame, bits: Broadcast, least: int) -> DataFrame:
     """The ``key`` of every phrase, a word longer than those of ``relation``, that occurs ``least`` times or more, and perhaps of a few others."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (LongerPhrases(batch, row, bits.value) for batch in batches for row in range(batch.num_rows))
+        rows = (LongerPhrases(x, bits.value) for x in unpacked(batches))
         return key_counts(((x.keys, np.bincount(x.groups, minlength=len(x.keys))) for x in rows), least)
 
-    return frequent_keys(relation.select("keys", "steps", "groups").mapInArrow(counted, COUNTS_DDL), least)
+    return frequent_keys(relation.mapInArrow(counted, COUNTS_DDL), least)
 
 
 def extended(relation: DataFrame, bits: Broadcast, longer_bits: Broadcast) -> DataFrame:
@@ -155,17 +178,15 @@ def extended(relation: DataFrame, bits: Broadcast, longer_bits: Broadcast) -> Da
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                longer = LongerPhrases(batch, row, bits.value)
-                frequent = in_filter(longer.keys, longer_bits.value)
-                if not frequent.any():
-                    continue
-                phrases, ends = (batch.column(c)[row].values for c in ("phrases", "ends"))
-                last = ends.take(pa.array(longer.right[frequent]))
-                names = pc.binary_join_element_wise(phrases.take(pa.array(longer.left[frequent])), last, b" ")
-                kept = frequent[longer.groups]
-                yield relation_row(batch.column("lang")[row].as_py(), names, last, longer.keys[frequent], longer.places[kept], (np.cumsum(frequent) - 1)[longer.groups[kept]])
+        for x in unpacked(batches):
+            longer = LongerPhrases(x, bits.value)
+            frequent = in_filter(longer.keys, longer_bits.value)
+            if not frequent.any():
+                continue
+            phrases = x.phrases
+            names = [phrases[left] + b" " + phrases[right].rpartition(b" ")[2] for left, right in zip(longer.left[frequent].tolist(), longer.right[frequent].tolist())]
+            kept = frequent[longer.groups]
+            yield relation_row(x.lang, names, longer.keys[frequent], longer.places[kept], (np.cumsum(frequent) - 1)[longer.groups[kept]])
 
     return relation.mapInArrow(extend, RELATION_DDL)
 
@@ -177,16 +198,14 @@ def mine_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFram
     ``lang`` and ``total``. Phrases and languages are UTF-8 bytes.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    relation = with_word_keys(stored(word_relation(docs), "phrase-occurrences", compression="zstd", **SMALL_ROW_GROUPS))
-    totals = relation.groupBy("lang").agg(F.sum(F.size("groups")).alias("total"))
+    relation = stored(word_relation(docs), "phrase-occurrences", **SMALL_ROW_GROUPS)
+    totals = relation.groupBy("lang").agg(F.sum("n").alias("total"))
     bits = share(key_filter(frequent_word_keys(relation, least)))
     found = stored(frequent_phrases(relation, bits, least), "frequent-phrases").withColumn("size", F.lit(1))
-    bits.destroy()  # a filter takes memory and disk on every machine
-    bits = share(key_filter(found.select(F.xxhash64("lang", "phrase").alias("key"))))
     for size in range(2, LONGEST + 1):
         longer_bits = share(key_filter(frequent_longer_keys(relation, bits, least)))
-        relation = stored(extended(relation, bits, longer_bits), "phrase-occurrences", compression="zstd", **SMALL_ROW_GROUPS)
-        bits.destroy()
+        relation = stored(extended(relation, bits, longer_bits), "phrase-occurrences", **SMALL_ROW_GROUPS)
+        bits.destroy()  # a filter takes memory and disk on every machine
         found = found.union(stored(frequent_phrases(relation, longer_bits, least), "frequent-phrases").withColumn("size", F.lit(size)))
         bits = longer_bits
     bits.destroy()

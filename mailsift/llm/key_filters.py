@@ -43,12 +43,12 @@ def _summed(keys: np.ndarray, n: np.ndarray, most: int) -> tuple[np.ndarray, np.
     return keys[starts], np.minimum(np.add.reduceat(n[order], starts), most)
 
 
-def _to_bytes(numbers: np.ndarray) -> bytes:
+def to_bytes(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on, as the higher ones are nearly all zero and compress well."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _from_bytes(data: pa.Scalar) -> np.ndarray:
+def from_bytes(data: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
@@ -60,7 +60,7 @@ def key_counts(found: Iterable[tuple[np.ndarray, np.ndarray]], least: int) -> It
         keys, n = _summed(*map(np.concatenate, zip(*held)), least)
         ends = np.searchsorted(keys, np.arange(PARTS + 1) << width)
         parts = [(part, keys[a:b] - (part << width), n[a:b]) for part, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
-        columns = [pa.array([x[0] for x in parts], pa.int32()), pa.array([_to_bytes(np.diff(x[1], prepend=0)) for x in parts], pa.binary()), pa.array([_to_bytes(x[2]) for x in parts], pa.binary())]
+        columns = [pa.array([x[0] for x in parts], pa.int32()), pa.array([to_bytes(np.diff(x[1], prepend=0)) for x in parts], pa.binary()), pa.array([to_bytes(x[2]) for x in parts], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["part", "steps", "counts"])
 
     held, size = [], 0
@@ -83,8 +83,8 @@ def frequent_keys(counts: DataFrame, least: int) -> DataFrame:
     width = COUNTED_BITS - PARTS.bit_length() + 1
 
     def add_up(part: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.cumsum(_from_bytes(x)) for x in part["steps"]])
-        keys, n = _summed(keys, np.concatenate([_from_bytes(x) for x in part["counts"]]), least)
+        keys = np.concatenate([np.cumsum(from_bytes(x)) for x in part["steps"]])
+        keys, n = _summed(keys, np.concatenate([from_bytes(x) for x in part["counts"]]), least)
         keys = (keys[n >= least] + (part["part"][0].as_py() << width)).astype(np.uint64)
         return pa.table({"key": (keys >> np.uint64(6) << np.uint64(70 - COUNTED_BITS) | keys & np.uint64(63)).view(np.int64)})
 

@@ -74,6 +74,13 @@ def test_stored_occurrences_are_smaller_than_the_text(spark):
     assert 0 < size() - before < len(text)
 
 
+def test_tasks_hold_less_of_occurrences_than_the_text(spark):
+    # Tasks get many rows at once, as they lie here.
+    rng = random.Random(7)
+    text = " ".join(rng.choices(["rain", "wind", "snow", "hail"], k=50000))
+    assert collocations.word_relation(spark.createDataFrame([("en", text)], "lang string, text string")).toArrow().nbytes < len(text)
+
+
 def test_frequent_keys_are_all_found(spark, monkeypatch):
     monkeypatch.setattr(key_filters, "HELD_KEYS", 500)
     keys = np.random.default_rng(3).integers(0, 1 << 64, 900, np.uint64)
